@@ -65,6 +65,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, tuple):
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
@@ -89,9 +91,15 @@ def duck_rows(con, sql):
 
 
 def assert_same_rows(actual, expected, ordered=False):
+    actual = [tuple(_norm(v) for v in r) for r in actual]
+    expected = [tuple(_norm(v) for v in r) for r in expected]
     if not ordered:
         actual = sorted(actual, key=_key)
         expected = sorted(expected, key=_key)
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} rows"
     for a, e in zip(actual, expected):
         assert a == e, f"{a} != {e}"
+
+
+def norm_rows(rows):
+    return [tuple(_norm(v) for v in r) for r in rows]

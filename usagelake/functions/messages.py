@@ -10,7 +10,7 @@ raises inside a task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Fields of a usage message, in the producer's order.
@@ -40,43 +40,47 @@ def encode_usage(trx_id="trx_id", user_id="user_id", event_time="event_time",
     return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
 
 
-def _variant_type(c: Column) -> Column:
-    return F.schema_of_variant(c)
+def _string_field(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def _string_field(v: Column) -> Column:
-    return F.when(_variant_type(v) == "STRING", F.variant_get(v, "$", "string"))
+DECODED_FIELDS = ("trx_id", "user_id", "event_time", "usage_mb", "valid", "reason")
+
 
+def with_decoded_usage(df: DataFrame, value: str = "value") -> DataFrame:
+    """``df`` plus the decoded message fields of its ``value`` bytes.
 
-def decode_usage(value: str | Column) -> Column:
-    """Struct of the decoded message.
+    Added columns: ``trx_id``, ``user_id``, ``event_time`` (text when the
+    JSON value is a string, else NULL), ``usage_mb`` (double when a JSON
+    number, else NULL), ``valid`` (accepted) and ``reason`` (first failed
+    check, NULL when accepted).  A payload that is not valid UTF-8 or not
+    one JSON object gives NULL fields.
 
-    Fields: ``trx_id``, ``user_id``, ``event_time`` (text when the JSON value
-    is a string, else NULL), ``usage_mb`` (double when a JSON number, else
-    NULL), ``valid`` (accepted) and ``reason`` (first failed check, NULL when
-    accepted).  A payload that is not valid UTF-8 or not one JSON object
-    gives NULL fields.
-    """
-    raw = _col(value)
-    text = raw.cast("string")
+    The payload is parsed once: each step is its own projection, and Spark
+    keeps projections apart when merging them would repeat the JSON parse
+    for every field that reads it."""
+    text = F.col(value).cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    safe_text = F.when(utf8, text)
-    parsed = F.from_json(safe_text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    is_object = (utf8 & parsed.isNotNull() & parsed["_corrupt"].isNull()
-                 & safe_text.rlike(r"^\s*\{") & safe_text.rlike(r"\}\s*$"))
-    obj = F.when(is_object, parsed)
-    user = _string_field(obj["user_id"])
-    usage_is_number = F.coalesce(_variant_type(obj["usage_mb"]).rlike(_NUMERIC_TYPES), F.lit(False))
-    usage = F.when(usage_is_number, F.variant_get(obj["usage_mb"], "$", "double"))
-    reason = (F.when(~utf8, F.lit(REASON_UTF8))
-              .when(~is_object, F.lit(REASON_JSON))
-              .when(user.isNull(), F.lit(REASON_USER))
-              .when(~usage_is_number, F.lit(REASON_USAGE)))
-    return F.struct(
+    step1 = df.withColumn("_utf8", utf8).withColumn("_text", F.when(F.col("_utf8"), text))
+    step2 = step1.withColumn("_json", F.from_json("_text", _PARSE_SCHEMA,
+                                                  {"columnNameOfCorruptRecord": "_corrupt"}))
+    j = F.col("_json")
+    is_object = (F.col("_utf8") & j.isNotNull() & j["_corrupt"].isNull()
+                 & F.col("_text").rlike(r"^\s*\{") & F.col("_text").rlike(r"\}\s*$"))
+    step3 = step2.withColumn("_object", is_object).withColumn("_obj", F.when(F.col("_object"), j))
+    obj = F.col("_obj")
+    usage_is_number = F.coalesce(F.schema_of_variant(obj["usage_mb"]).rlike(_NUMERIC_TYPES), F.lit(False))
+    step4 = step3.select(
+        *df.columns, "_utf8", "_object",
         _string_field(obj["trx_id"]).alias("trx_id"),
-        user.alias("user_id"),
+        _string_field(obj["user_id"]).alias("user_id"),
         _string_field(obj["event_time"]).alias("event_time"),
-        usage.alias("usage_mb"),
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
-    )
+        usage_is_number.alias("_number"),
+        F.when(usage_is_number, F.variant_get(obj["usage_mb"], "$", "double")).alias("usage_mb"))
+    reason = (F.when(~F.col("_utf8"), F.lit(REASON_UTF8))
+              .when(~F.col("_object"), F.lit(REASON_JSON))
+              .when(F.col("user_id").isNull(), F.lit(REASON_USER))
+              .when(~F.col("_number"), F.lit(REASON_USAGE)))
+    return (step4.withColumn("reason", reason)
+            .withColumn("valid", F.col("reason").isNull())
+            .drop("_utf8", "_object", "_number"))
