@@ -58,9 +58,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
-            # Materialised: DuckDB prunes Parquet row groups by min/max
-            # statistics that leave NaN out, which loses NaN rows in filters.
-            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

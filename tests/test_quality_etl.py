@@ -52,7 +52,7 @@ def test_salted_run_reports_cleaned_rows(spark, sf_small, tmp_path):
     run = S.run_salted_totals(spark, sf_small, str(tmp_path / "totals"))
     expected = duck(sf_small).execute(
         "SELECT count(*) FROM usage_raw WHERE trx_id IS NOT NULL AND user_id IS NOT NULL "
-        "AND event_time IS NOT NULL AND usage_mb IS NOT NULL AND NOT isnan(usage_mb) AND usage_mb > 0"
+        "AND event_time IS NOT NULL AND usage_mb IS NOT NULL AND CAST(usage_mb AS VARCHAR) NOT IN ('nan', '-nan') AND usage_mb > 0"
     ).fetchone()[0]
     assert run.cleaned_rows == expected
 

@@ -192,7 +192,7 @@ def test_published_messages_decode_back(spark, odd_dir, tmp_path):
     decoded = [decode_by_hand(bytes(r.value)) for r in published.collect()]
     expected = duck(odd_dir).execute(
         "SELECT trx_id, user_id, event_time, usage_mb FROM usage_raw WHERE usage_mb IS NOT NULL "
-        "AND NOT isnan(usage_mb) AND usage_mb > 0 AND event_time IS NOT NULL "
+        "AND CAST(usage_mb AS VARCHAR) NOT IN ('nan', '-nan') AND usage_mb > 0 AND event_time IS NOT NULL "
         "AND NOT contains(event_time, 'FORMAT_SALAH')").fetchall()
     assert sorted(d[:4] for d in decoded if d[4] or d[1] is None) == sorted(expected) or \
         sorted(d[:4] for d in decoded) == sorted(tuple(e) for e in expected)

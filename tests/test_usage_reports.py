@@ -78,7 +78,7 @@ def test_quantiles_within_rank_error(spark, sf_medium):
     con = duck(sf_medium)
     exact = con.execute(
         "WITH c AS (SELECT u.usage_mb, s.plan FROM usage_raw u JOIN subscribers s USING (user_id) "
-        "WHERE usage_mb IS NOT NULL AND NOT isnan(usage_mb) AND usage_mb > 0 AND event_time IS NOT NULL "
+        "WHERE usage_mb IS NOT NULL AND CAST(usage_mb AS VARCHAR) NOT IN ('nan', '-nan') AND usage_mb > 0 AND event_time IS NOT NULL "
         "AND NOT contains(event_time, 'FORMAT_SALAH')) SELECT plan, list(usage_mb ORDER BY usage_mb) FROM c "
         "GROUP BY plan").fetchall()
     assert len(got) == len(exact)
@@ -98,7 +98,7 @@ def test_distinct_users_within_error(spark, sf_medium):
     got = {r.day: r for r in R.approx_distinct_users_per_day(spark, sf_medium).collect()}
     exact = duck(sf_medium).execute(
         "SELECT CAST(strptime(event_time, '%Y-%m-%d %H:%M:%S') AS DATE) d, count(*), count(DISTINCT user_id) "
-        "FROM usage_raw WHERE usage_mb IS NOT NULL AND NOT isnan(usage_mb) AND usage_mb > 0 "
+        "FROM usage_raw WHERE usage_mb IS NOT NULL AND CAST(usage_mb AS VARCHAR) NOT IN ('nan', '-nan') AND usage_mb > 0 "
         "AND user_id IS NOT NULL AND regexp_full_match(event_time, "
         "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
         "AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY d").fetchall()

@@ -18,7 +18,7 @@ DEFECTS = ("null_usage", "nan_usage", "non_positive_usage", "null_event_time",
 DEFECT_SUMMARY_SQL = """WITH flags AS (
   SELECT
     count(*) FILTER (WHERE usage_mb IS NULL) AS null_usage,
-    count(*) FILTER (WHERE isnan(usage_mb)) AS nan_usage,
+    count(*) FILTER (WHERE CAST(usage_mb AS VARCHAR) IN ('nan', '-nan')) AS nan_usage,
     count(*) FILTER (WHERE usage_mb <= 0) AS non_positive_usage,
     count(*) FILTER (WHERE event_time IS NULL) AS null_event_time,
     count(*) FILTER (WHERE contains(event_time, 'FORMAT_SALAH')) AS marker_event_time,

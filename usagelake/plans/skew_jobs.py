@@ -21,7 +21,7 @@ SALT_BUCKETS = 10
 SALTED_MINUTE_TOTALS_SQL = """SELECT event_time, CAST(SUM(CAST(usage_mb AS DECIMAL(18,6))) AS DOUBLE) AS total_usage_mb
 FROM usage_raw
 WHERE trx_id IS NOT NULL AND user_id IS NOT NULL AND event_time IS NOT NULL
-  AND usage_mb IS NOT NULL AND NOT isnan(usage_mb) AND usage_mb > 0
+  AND usage_mb IS NOT NULL AND CAST(usage_mb AS VARCHAR) NOT IN ('nan', '-nan') AND usage_mb > 0
 GROUP BY event_time"""
 
 

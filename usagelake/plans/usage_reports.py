@@ -31,7 +31,7 @@ PREMIUM = "Premium"
 # Shared SQL pieces of the oracles.
 _CLEAN = """clean AS (
   SELECT * FROM usage_raw
-  WHERE usage_mb IS NOT NULL AND NOT isnan(usage_mb) AND usage_mb > 0
+  WHERE usage_mb IS NOT NULL AND CAST(usage_mb AS VARCHAR) NOT IN ('nan', '-nan') AND usage_mb > 0
     AND event_time IS NOT NULL AND NOT contains(event_time, 'FORMAT_SALAH'))"""
 _VALID_TS = ("CASE WHEN regexp_full_match(event_time, "
              "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
@@ -331,7 +331,7 @@ def usage_gb_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USAGE_ALERT_LABELS_SQL = """SELECT trx_id, user_id, usage_mb,
-  CASE WHEN usage_mb > 450 AND NOT isnan(usage_mb) THEN 'ALERT' ELSE 'NORMAL' END AS status
+  CASE WHEN usage_mb > 450 AND CAST(usage_mb AS VARCHAR) NOT IN ('nan', '-nan') THEN 'ALERT' ELSE 'NORMAL' END AS status
 FROM usage_raw WHERE usage_mb IS NOT NULL"""
 
 

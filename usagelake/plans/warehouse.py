@@ -109,7 +109,7 @@ def read_day_fact(spark: SparkSession, table: str) -> DataFrame:
 
 DAILY_BACKFILL_SQL = """WITH clean AS (
   SELECT * FROM usage_raw
-  WHERE usage_mb IS NOT NULL AND NOT isnan(usage_mb) AND usage_mb > 0
+  WHERE usage_mb IS NOT NULL AND CAST(usage_mb AS VARCHAR) NOT IN ('nan', '-nan') AND usage_mb > 0
     AND event_time IS NOT NULL AND NOT contains(event_time, 'FORMAT_SALAH')),
 t AS (SELECT *, CASE WHEN regexp_full_match(event_time,
         '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
@@ -138,7 +138,7 @@ INTERVAL_END = dt.datetime(2026, 3, 9)
 
 INTERVAL_SLICE_SQL = """WITH clean AS (
   SELECT * FROM usage_raw
-  WHERE usage_mb IS NOT NULL AND NOT isnan(usage_mb) AND usage_mb > 0
+  WHERE usage_mb IS NOT NULL AND CAST(usage_mb AS VARCHAR) NOT IN ('nan', '-nan') AND usage_mb > 0
     AND event_time IS NOT NULL AND NOT contains(event_time, 'FORMAT_SALAH')),
 t AS (SELECT *, CASE WHEN regexp_full_match(event_time,
         '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
