@@ -87,6 +87,16 @@ def label(decoded: DataFrame) -> DataFrame:
             .withColumn("message", alert_message("status", "user_id", "usage_mb")))
 
 
+def with_status(decoded: DataFrame) -> DataFrame:
+    """Every decoded message with ``status`` (NULL for rejected messages).
+
+    Aggregations read this instead of :func:`label`: a filter on the
+    decoded ``valid`` flag would be pushed below the decoding projections
+    and repeat the JSON parse inside the filter, while a status that is NULL
+    for rejects lets the aggregates skip them at no extra cost."""
+    return decoded.withColumn("status", F.when(F.col("valid"), alert_status("usage_mb")))
+
+
 def _outcomes(messages: DataFrame) -> DataFrame:
     d = decode_messages(messages)
     valid = F.col("valid")
@@ -136,21 +146,27 @@ def _alert_flag() -> Column:
     return F.col("status") == F.lit(ALERT)
 
 
-def user_alert_counts(labelled: DataFrame) -> DataFrame:
+def user_alert_counts(statused: DataFrame) -> DataFrame:
     """Running per-user counts of accepted and alerting events, with the
-    exact total usage of the alerts (kept as a decimal in the state)."""
+    exact total usage of the alerts (kept as a decimal in the state).
+    Input rows with a NULL ``status`` (rejected messages) are not counted;
+    users seen only in rejects are dropped after the aggregation."""
     alert_usage = F.when(_alert_flag(), F.col("usage_mb").try_cast("decimal(18,6)"))
-    return labelled.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("events"),
+    counts = statused.groupBy("user_id").agg(
+        F.count("status").alias("events"),
         F.count(F.when(_alert_flag(), 1)).alias("alerts"),
         F.sum(alert_usage).alias("alert_usage"))
+    return counts.where(F.col("events") > 0)
 
 
-def daily_status_counts(labelled: DataFrame) -> DataFrame:
-    """Running counts of events per (event day, status); text that is not a
-    valid time gives a NULL day."""
-    return (labelled.withColumn("day", event_day("event_time"))
-            .groupBy("day", "status").agg(F.count(F.lit(1)).alias("events")))
+def daily_status_counts(statused: DataFrame) -> DataFrame:
+    """Running counts of accepted events per (event day, status); text that
+    is not a valid time gives a NULL day."""
+    counts = (statused.withColumn("day", event_day("event_time"))
+              .groupBy("day", "status").agg(F.count("status").alias("events")))
+    # Filtered on the aggregate, not the key, so the filter stays above the
+    # aggregation instead of being pushed into the decoding.
+    return counts.where(F.col("events") > 0)
 
 
 def _upsert_writer(output: str):
@@ -167,13 +183,13 @@ def _start_running(counts: DataFrame, output: str, checkpoint: str,
 
 def start_user_counts(messages: DataFrame, output: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    return _start_running(user_alert_counts(label(decode_messages(messages))),
+    return _start_running(user_alert_counts(with_status(decode_messages(messages))),
                           output, checkpoint, available_now)
 
 
 def start_daily_totals(messages: DataFrame, output: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    return _start_running(daily_status_counts(label(decode_messages(messages))),
+    return _start_running(daily_status_counts(with_status(decode_messages(messages))),
                           output, checkpoint, available_now)
 
 
