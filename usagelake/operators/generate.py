@@ -128,3 +128,25 @@ def inject_defects(usage: DataFrame, seed: int = 7, null_share: float = 0.05,
                 .otherwise(F.col("usage_mb")))
     dirty = usage.withColumn("usage_mb", usage_mb)
     return mark_first_rows(dirty, "trx_id", marked_rows, "event_time", marker)
+
+
+#: Cities and plans of stand-in subscribers.
+CITIES = ("Jakarta", "Bandung", "Surabaya", "Medan", "Makassar")
+PLANS = ("Basic", "Premium", "Pro")
+
+
+def generate_subscribers(spark: SparkSession, n: int, seed: int = 42,
+                         cities: tuple[str, ...] = CITIES, plans: tuple[str, ...] = PLANS,
+                         partitions: int | None = None) -> DataFrame:
+    """``n`` stand-in subscribers ``U00001..``: name ``Subscriber_<i>``, a city
+    and a plan each drawn uniformly from the lists."""
+    rows = spark.range(1, n + 1, numPartitions=partitions or spark.sparkContext.defaultParallelism)
+    key = F.col("id")
+
+    def pick(values: tuple[str, ...], stream: int) -> Column:
+        i = F.floor(uniform(seed, stream, key) * len(values)).cast("int") + 1
+        return F.element_at(F.array(*[F.lit(v) for v in values]), i)
+
+    return rows.select(format_id("U", "id", 5).alias("user_id"),
+                       F.concat(F.lit("Subscriber_"), key.cast("string")).alias("name"),
+                       pick(cities, 21).alias("city"), pick(plans, 22).alias("plan"))

@@ -108,3 +108,23 @@ def stream_publish_usage(spark: SparkSession, data_dir: str, path: str | None =
     return spark.read.parquet(out)
 
 
+
+
+def start_publish_stream(clean_usage_stream: DataFrame, checkpoint: str, path: str | None = None,
+                         bootstrap_servers: str | None = None, topic: str | None = None,
+                         available_now: bool = False):
+    """Continuously publish a stream of clean usage rows as keyless JSON
+    messages, to Kafka when ``bootstrap_servers`` and ``topic`` are given,
+    else as Parquet files under ``path``.  Progress is checkpointed, and a
+    delivery failure stops the query with the error rather than dropping
+    messages."""
+    writer = (usage_messages_of(clean_usage_stream).writeStream
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    if bootstrap_servers and topic:
+        return (writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                .option("topic", topic).start())
+    if not path:
+        raise ValueError("give a path, or Kafka servers and a topic")
+    return writer.format("parquet").option("path", path).start()
