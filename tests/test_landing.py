@@ -125,3 +125,13 @@ def test_late_lines_by_hand(spark, request, which):
             late[row[0]] = (n + 1, min(first, day))
     expected = [(f, business[f], n, d) for f, (n, d) in late.items()]
     assert_same_rows(spark_rows(J.late_landing_lines(spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_rejects_are_the_malformed_lines(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    raw = duck(data_dir).execute("SELECT file_name, line_no, line FROM landing_lines").fetchall()
+    expected = [(f, n, line) for f, n, line in raw
+                if (p := parse_by_hand(f, n, line)) is not None and not p[-1]]
+    got = [r[:3] for r in spark_rows(J.landing_rejects(spark, data_dir))]
+    assert_same_rows(got, expected)

@@ -40,7 +40,7 @@ def defect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Plan: one scan computes the per-row flags, partially aggregated per user
     id so the subscriber lookup joins one row per distinct id; a second
-    aggregation over whole rows counts the copies beyond the first."""
+    aggregation per transaction id counts the copies beyond the first."""
     usage = read_table(spark, data_dir, "usage_raw")
     u, t = F.col("usage_mb"), F.col("event_time")
 
@@ -64,7 +64,9 @@ def defect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
          .alias("null_user_id"),
         F.coalesce(F.sum(F.when(F.col("user_id").isNotNull() & F.col("_known").isNull(), F.col("_rows"))),
                    F.lit(0)).cast("long").alias("unknown_user_id"))
-    copies = (usage.groupBy(*usage.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows with equal trx_id are copies of one record, so copies are counted
+    # per trx_id: the shuffle carries one short key per row, not whole rows.
+    copies = (usage.groupBy("trx_id").agg(F.count(F.lit(1)).alias("_n"))
               .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated_row")))
     # Two one-row results side by side: stack them and take each column's value.
     one = (totals.unionByName(copies, allowMissingColumns=True)
