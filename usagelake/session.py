@@ -15,8 +15,12 @@ from pyspark.sql import SparkSession
 
 #: Settings for large usage tables: adaptive execution re-plans joins and
 #: coalesces or splits shuffle partitions at run time (skewed subscriber ids
-#: are expected), and the parquet reader keeps splits near 128 MiB.
+#: are expected), the parquet reader keeps splits near 128 MiB, and stream
+#: state (one entry per subscriber for the running counts) lives in RocksDB
+#: on local disk instead of the executor heap.
 SCALE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
