@@ -78,6 +78,14 @@ def _empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Group rows of a day into few write tasks before a day-partitioned
+    write.  The rebalance lets adaptive execution split a hot day over
+    several tasks and merge small days, so each day gets a handful of
+    right-sized files instead of one small file per input task."""
+    return rows.hint("rebalance", "day")
+
+
 def replace_days(spark: SparkSession, rows: DataFrame, table: str,
                  first_day: dt.date, last_day: dt.date) -> int:
     """Replace the ``day`` partitions ``first_day..last_day`` of ``table``
@@ -88,8 +96,8 @@ def replace_days(spark: SparkSession, rows: DataFrame, table: str,
     got no rows is overwritten with an empty partition, so a rerun leaves
     the table unchanged and days outside the range are never touched."""
     obs = Observation("days_written")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"),
-                            F.collect_set("day").alias("days"))
+    observed = by_day(rows).observe(obs, F.count(F.lit(1)).alias("rows"),
+                                    F.collect_set("day").alias("days"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
     metrics = obs.get
@@ -230,7 +238,7 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
 
     fact_rows = with_day(good.select(*schemas.USAGE_FACT.fieldNames()))
     obs = Observation("fact_rows")
-    (fact_rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    (by_day(fact_rows).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out.fact))
     out.rows_loaded = int(obs.get["rows"])
 
