@@ -20,7 +20,7 @@ from usagelake.operators import landing as LD
 from usagelake.operators.cleaning import clean_usage, split_valid_times
 from usagelake.plans.landing_jobs import AUDIT_FIRST_DAY, AUDIT_LAST_DAY
 from usagelake.plans.usage_reports import rank_plan_groups
-from usagelake.session import run_dir
+from usagelake.session import run_concurrently, run_dir
 from usagelake.sources import files
 from usagelake.sources.tables import read_table
 
@@ -216,12 +216,16 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
                     f"{root}/dim_subscriber", f"{root}/fact_usage", f"{root}/rejects",
                     f"{root}/mart_top_premium", 0)
     expected = LD.expected_file_names(landing_files, first_day, last_day)
-    LD.audit_files(expected, landing_files, landing_lines).write.mode("overwrite").parquet(out.audit)
-    LD.quarantine_lines(landing_lines, marker).write.mode("overwrite").parquet(out.quarantine)
-
     listed = landing_lines.join(landing_files.select("file_name"), "file_name", "left_semi")
     staging = f"{root}/_parsed"
-    LD.parse_lines(listed).write.mode("overwrite").parquet(staging)
+    # Independent outputs run as concurrent Spark jobs, so small jobs share
+    # the cluster instead of waiting for each other.
+    run_concurrently(
+        lambda: LD.audit_files(expected, landing_files, landing_lines)
+        .write.mode("overwrite").parquet(out.audit),
+        lambda: LD.quarantine_lines(landing_lines, marker).write.mode("overwrite").parquet(out.quarantine),
+        lambda: LD.parse_lines(listed).write.mode("overwrite").parquet(staging),
+        lambda: files.replace_table(subscribers, out.dimension))
     parsed = spark.read.parquet(staging)
 
     unparsed = parsed.where(~F.col("ok")).select(
@@ -229,17 +233,19 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
     usage = parsed.where(F.col("ok")).select("file_name", "line_no", "line",
                                              *schemas.USAGE_RAW.fieldNames())
     clean = clean_usage(usage, marker)
-    files.write_csv(clean.select(*schemas.USAGE_RAW.fieldNames()), out.clean_csv)
-    files.replace_table(subscribers, out.dimension)
-
     good, bad_time = split_valid_times(clean)
     bad = bad_time.select("file_name", "line_no", "line", F.lit("invalid event time").alias("reason"))
-    unparsed.unionByName(bad).write.mode("overwrite").parquet(out.rejects)
-
     fact_rows = with_day(good.select(*schemas.USAGE_FACT.fieldNames()))
     obs = Observation("fact_rows")
-    (by_day(fact_rows).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out.fact))
+
+    def write_fact() -> None:
+        (by_day(fact_rows).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out.fact))
+
+    run_concurrently(
+        lambda: files.write_csv(clean.select(*schemas.USAGE_RAW.fieldNames()), out.clean_csv),
+        lambda: unparsed.unionByName(bad).write.mode("overwrite").parquet(out.rejects),
+        write_fact)
     out.rows_loaded = int(obs.get["rows"])
 
     fact = read_day_fact(spark, out.fact)

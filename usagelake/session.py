@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +75,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/usagelake/{job}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(*jobs: Callable[[], object]) -> list[object]:
+    """Run independent Spark actions from separate threads, so their jobs are
+    scheduled side by side, and return their results in order.  The first
+    failure is raised after all jobs have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    return [f.result() for f in futures]
