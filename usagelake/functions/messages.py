@@ -65,8 +65,11 @@ def with_decoded_usage(df: DataFrame, value: str = "value") -> DataFrame:
     step2 = step1.withColumn("_json", F.from_json("_text", _PARSE_SCHEMA,
                                                   {"columnNameOfCorruptRecord": "_corrupt"}))
     j = F.col("_json")
+    # The parser stops after the first complete value, so text after the
+    # closing brace is caught here: the trimmed payload must end with it.
+    trimmed = F.btrim(F.col("_text"), F.lit(" \t\n\r"))
     is_object = (F.col("_utf8") & j.isNotNull() & j["_corrupt"].isNull()
-                 & F.col("_text").rlike(r"^\s*\{") & F.col("_text").rlike(r"\}\s*$"))
+                 & trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")))
     step3 = step2.withColumn("_object", is_object).withColumn("_obj", F.when(F.col("_object"), j))
     obj = F.col("_obj")
     usage_is_number = F.coalesce(F.schema_of_variant(obj["usage_mb"]).rlike(_NUMERIC_TYPES), F.lit(False))
