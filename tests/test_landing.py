@@ -135,3 +135,30 @@ def test_rejects_are_the_malformed_lines(spark, request, which):
                 if (p := parse_by_hand(f, n, line)) is not None and not p[-1]]
     got = [r[:3] for r in spark_rows(J.landing_rejects(spark, data_dir))]
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_switch_daily_volume_by_hand(spark, request, which):
+    from decimal import Decimal
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    files = {f: (sw, d) for f, sw, d in con.execute(
+        "SELECT file_name, switch_code, business_date FROM landing_files").fetchall()}
+    acc = {}
+    for f, (sw, d) in files.items():
+        acc.setdefault((sw, d), [0, 0, 0, 0, Decimal(0)])[0] += 1
+    for f, n, line in con.execute("SELECT file_name, line_no, line FROM landing_lines").fetchall():
+        if f not in files:
+            continue
+        a = acc[files[f]]
+        a[1] += 1
+        row = parse_by_hand(f, n, line)
+        if row is None or not row[-1]:
+            continue
+        a[2] += 1
+        usage, t = row[5], row[4]
+        if usage is not None and usage == usage and usage > 0 and t is not None and "FORMAT_SALAH" not in t:
+            a[3] += 1
+            a[4] += Decimal(repr(usage)).quantize(Decimal("0.000001"))
+    expected = [(sw, d, a[0], a[1], a[2], a[3], float(a[4])) for (sw, d), a in acc.items()]
+    assert_same_rows(spark_rows(J.switch_daily_volume(spark, data_dir)), expected)
