@@ -82,12 +82,16 @@ def salted_sum(df: DataFrame, key: str, measure: str = "usage_mb", buckets: int
     """Exact sum of ``measure`` per ``key`` in two steps: per salted key,
     then per key.  A hot key is spread over ``buckets`` reducers in the first
     shuffle; the second shuffle moves at most ``buckets`` partial rows per
-    key.  The result equals a plain grouped sum."""
-    salted = add_salt(df, key, buckets, seed)
+    key.  The result equals a plain grouped sum.
+
+    The first step groups by ``(key, salt)``, which is the same grouping as
+    the ``<key>_<salt>`` text (the salt never contains the separator) without
+    building a string per row."""
+    salted = df.withColumn("salt", F.floor(F.rand(seed) * buckets).cast("int"))
     aggs = [F.sum(as_exact(measure)).alias("_sub_total")]
     if rows:
         aggs.append(F.count(F.lit(1)).alias("_sub_rows"))
-    first = salted.groupBy("salted_key", key).agg(*aggs)
+    first = salted.groupBy(key, "salt").agg(*aggs)
     final = [F.sum("_sub_total").cast("double").alias(total)]
     if rows:
         final.append(F.sum("_sub_rows").alias(rows))
