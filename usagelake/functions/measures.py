@@ -38,7 +38,9 @@ def mb_to_gb(c: str | Column, digits: int = 2) -> Column:
 
     Half-even is Python's ``round``: 3200 MB gives 3.12 GB and 128 MB gives
     0.12 GB, where Spark's ``round`` (half-up) would give 3.13 and 0.13.
-    Whole-number input is divided as a decimal, so ties are exact."""
+    Fractional megabytes are divided as doubles, so a quotient within about
+    1e-9 of a tie may round either way; see :func:`mb_to_gb_exact` for
+    whole-number input."""
     c = _col(c)
     return F.bround(c / F.lit(1024.0), digits)
 
