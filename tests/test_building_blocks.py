@@ -90,3 +90,11 @@ def test_publish_stream_to_files(spark, tmp_path):
     J.run_to_end(q)
     values = [bytes(r.value).decode() for r in spark.read.parquet(str(tmp_path / "topic")).collect()]
     assert values == ['{"trx_id":"T1","user_id":"U1","event_time":"2026-03-01 00:00:00","usage_mb":12.5}']
+
+
+def test_command_line_report_and_gated_etl(spark, sf_small, tmp_path, capsys):
+    from usagelake.__main__ import main
+    assert main(["report", "heavy_users_top_k", "--data", sf_small, "--out", str(tmp_path / "heavy")]) == 0
+    assert spark.read.parquet(str(tmp_path / "heavy")).count() == 10
+    assert main(["gated-etl", "--data", sf_small, "--out", str(tmp_path / "gb")]) == 0
+    assert '"job": "gated-etl"' in capsys.readouterr().out
