@@ -50,6 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", required=True)
     p.add_argument("--first-day", type=_day, default=landing_jobs.AUDIT_FIRST_DAY)
     p.add_argument("--last-day", type=_day, default=landing_jobs.AUDIT_LAST_DAY)
+    p.add_argument("--business-date", type=_day, action="append",
+                   help="load only the files of this business day (repeatable)")
 
     p = sub.add_parser("backfill", help="replace the usage fact's day partitions of a date range")
     p.add_argument("--data", required=True)
@@ -80,7 +82,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "daily-load":
         run = warehouse.run_daily_cdr_load(
             spark, read_table(spark, args.data, "landing_files"), read_table(spark, args.data, "landing_lines"),
-            read_table(spark, args.data, "subscribers"), args.out, args.first_day, args.last_day)
+            read_table(spark, args.data, "subscribers"), args.out, args.first_day, args.last_day,
+            business_dates=args.business_date)
         summary = {"job": "daily-load", "rows_loaded": run.rows_loaded, "mart": run.mart}
     elif args.command == "backfill":
         loaded = warehouse.daily_backfill(spark, args.data, args.first_day, args.last_day, target=args.out)

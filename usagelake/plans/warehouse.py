@@ -196,8 +196,11 @@ class DailyLoad:
 def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_lines: DataFrame,
                        subscribers: DataFrame, root: str,
                        first_day: dt.date = AUDIT_FIRST_DAY, last_day: dt.date = AUDIT_LAST_DAY,
-                       marker: str = "FORMAT_SALAH", k: int = 10) -> DailyLoad:
-    """Run the daily batch over every listed landing file.
+                       marker: str = "FORMAT_SALAH", k: int = 10,
+                       business_dates: list[dt.date] | None = None) -> DailyLoad:
+    """Run the daily batch over every listed landing file, or only over the
+    files of ``business_dates`` (a scheduled daily run passes its own day;
+    the fact then replaces just the event days those files hold).
 
     Steps, each writing its own output below ``root``:
 
@@ -215,6 +218,9 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
     out = DailyLoad(root, f"{root}/audit", f"{root}/quarantine", f"{root}/clean_csv",
                     f"{root}/dim_subscriber", f"{root}/fact_usage", f"{root}/rejects",
                     f"{root}/mart_top_premium", 0)
+    if business_dates:
+        landing_files = landing_files.where(F.col("business_date").isin(*business_dates))
+        landing_lines = landing_lines.join(landing_files.select("file_name"), "file_name", "left_semi")
     expected = LD.expected_file_names(landing_files, first_day, last_day)
     listed = landing_lines.join(landing_files.select("file_name"), "file_name", "left_semi")
     staging = f"{root}/_parsed"
