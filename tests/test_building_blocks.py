@@ -41,6 +41,7 @@ def test_generate_subscribers(spark):
 
 
 def test_cleaning_steps_on_odd_values(spark):
+    # Made-up usage rows with deliberately bad values.
     rows = [("T1", None, "2026-03-01 00:00:00", None), ("T2", "U", "2026-03-01 00:00:00", float("nan")),
             ("T3", "U", "2026-03-01 00:00:00", -150.0), ("T4", "U", "2026-03-01 00:00:00", 0.0),
             ("T5", "U", "2026-03-01 00:00:00", 0.01), ("T6", "U", None, 5.0),
@@ -59,6 +60,7 @@ def test_cleaning_steps_on_odd_values(spark):
 
 
 def test_time_parsing_rules(spark):
+    # Made-up event-time texts, most of them deliberately malformed.
     texts = ["2026-03-08 02:30:00", "2026-02-30 10:15:00", "2026-03-07 24:00:00", "2026",
              " 2026-03-05 10:00:00", "2026-03-05T10:00:00", "2026/03/07 10:15:00", "", None,
              "2024-02-29 23:59:59"]

@@ -74,6 +74,7 @@ def test_defect_shares_on_clean_generated_rows(spark, sf_medium):
 
 
 def test_mark_first_rows_with_tied_copies(spark):
+    # Made-up rows with repeated keys at the cut-off.
     rows = [("A", 1)] * 3 + [("B", 2)] * 5 + [("C", 3)] * 2
     df = spark.createDataFrame(rows, "k string, v int").repartition(3)
     out = G.mark_first_rows(df.withColumn("t", F.lit("x")), "k", 6, "t", "M")

@@ -71,6 +71,7 @@ def test_audit_matches_oracle(spark, request, which):
 
 
 def test_audit_missing_empty_and_header_only(spark):
+    # Made-up landing listing: one empty file, one header-only file, one missing.
     files = spark.createDataFrame(
         [("cdr_A_20260301.csv", "A", dt.date(2026, 3, 1), dt.datetime(2026, 3, 2)),
          ("cdr_A_20260302.csv", "A", dt.date(2026, 3, 2), dt.datetime(2026, 3, 3))],

@@ -69,6 +69,7 @@ def test_salted_keys_shape(spark, sf_small):
 
 
 def test_salted_sum_of_one_hot_key(spark):
+    # Made-up rows: one key holds almost all of them.
     from usagelake.operators.aggregates import salted_sum
     rows = [("hot", 1.25)] * 900 + [("cold", 2.5)] * 10 + [(None, 4.0)]
     df = spark.createDataFrame(rows, "k string, v double")
@@ -83,6 +84,7 @@ def test_mb_to_gb_half_even_cases(spark):
 
 
 def test_gated_etl_inline_cases(spark, tmp_path):
+    # Made-up extract batches and records, including an empty batch.
     batches = spark.createDataFrame([(1,), (2,), (3,)], "batch_id long")
     records = spark.createDataFrame(
         [(1, "U001", 1500, "5G"), (1, "U002", 0, "4G"), (1, "U003", 3200, "4G"), (3, "U004", 0, "4G")],
