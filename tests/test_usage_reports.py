@@ -73,8 +73,10 @@ def test_preview_takes_min_n_clean_rows(spark, sf_small):
     assert all(r.usage_mb > 0 and "FORMAT_SALAH" not in r.event_time for r in rows)
 
 
-def test_quantiles_within_rank_error(spark, sf_medium):
-    got = {r.plan: r for r in R.approx_usage_quantiles_by_plan(spark, sf_medium).collect()}
+@pytest.mark.parametrize("max_broadcast_rows", [500_000, 0], ids=["broadcast", "sketch"])
+def test_quantiles_within_rank_error(spark, sf_medium, max_broadcast_rows):
+    got = {r.plan: r for r in R.approx_usage_quantiles_by_plan(
+        spark, sf_medium, max_broadcast_rows=max_broadcast_rows).collect()}
     con = duck(sf_medium)
     exact = con.execute(
         "WITH c AS (SELECT u.usage_mb, s.plan FROM usage_raw u JOIN subscribers s USING (user_id) "

@@ -21,7 +21,7 @@ from usagelake.functions.measures import exact_sum, mb_to_gb
 from usagelake.functions.timefmt import parse_event_time
 from usagelake.operators import aggregates as A
 from usagelake.operators.cleaning import clean_usage as clean_rows
-from usagelake.operators.joins import join_subscribers
+from usagelake.operators.joins import MAX_BROADCAST_ROWS, has_at_most, join_subscribers
 from usagelake.session import run_dir
 from usagelake.sources import files
 from usagelake.sources.tables import read_table
@@ -291,22 +291,53 @@ def usage_with_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("trx_id", "user_id", "event_time", "usage_mb", "network", "name", "city", "plan")
 
 
-def approx_usage_quantiles_by_plan(spark: SparkSession, data_dir: str,
-                                   accuracy: int = 10_000) -> DataFrame:
-    """Per subscriber plan: exact row count and approximate median and 95th
-    percentile of clean record usage.
+QUANTILE_RANKS = (0.5, 0.95)
+
 
-    ``percentile_approx`` keeps a bounded sketch per plan and task, so no
-    plan's rows are ever gathered in one place; with ``accuracy`` 10,000 the
-    rank error is at most 0.01% of the rows."""
-    joined = join_subscribers(clean_rows(_usage(spark, data_dir)), _subscribers(spark, data_dir),
-                              columns=("plan",))
-    q = F.percentile_approx("usage_mb", [0.5, 0.95], accuracy)
+def plan_quantiles_joined(clean: DataFrame, dim: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Quantiles by plan after a row-level join to a dimension small enough
+    to broadcast: ``percentile_approx`` keeps a bounded sketch per plan and
+    task; with ``accuracy`` 10,000 the rank error is at most 0.01%."""
+    joined = clean.join(F.broadcast(dim), "user_id")
+    q = F.percentile_approx("usage_mb", list(QUANTILE_RANKS), accuracy)
     return (joined.groupBy("plan").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
             .select("plan", "rows", F.col("_q")[0].alias("p50_usage_mb"),
                     F.col("_q")[1].alias("p95_usage_mb")))
 
 
+def plan_quantiles_by_sketch(clean: DataFrame, dim: DataFrame, k: int = 1000) -> DataFrame:
+    """Quantiles by plan without joining usage rows: each subscriber's usage
+    is summarised in a KLL sketch (bounded size, partial aggregation keeps
+    a hot subscriber to one sketch per task), the sketches join the
+    dimension one row per subscriber, and are merged per plan.  With
+    ``k`` 1000 the rank error stays near 0.3%, and every quantile returned is
+    a retained usage value."""
+    per_user = clean.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.kll_sketch_agg_double("usage_mb", k).alias("_sketch"))
+    per_plan = per_user.join(dim, "user_id").groupBy("plan").agg(
+        F.sum("_rows").alias("rows"), F.kll_merge_agg_double("_sketch", k).alias("_sketch"))
+    return per_plan.select(
+        "plan", "rows",
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(QUANTILE_RANKS[0])).alias("p50_usage_mb"),
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(QUANTILE_RANKS[1])).alias("p95_usage_mb"))
+
+
+def approx_usage_quantiles_by_plan(spark: SparkSession, data_dir: str,
+                                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Per subscriber plan: exact row count and approximate median and 95th
+    percentile of clean record usage.
+
+    When a bounded count shows the (user id, plan) dimension is small, usage
+    rows join its broadcast copy and ``percentile_approx`` runs per plan;
+    otherwise per-subscriber sketches are merged per plan, so no usage row is
+    shuffled for a join."""
+    clean = clean_rows(_usage(spark, data_dir))
+    dim = _subscribers(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id", "plan")
+    if has_at_most(dim, max_broadcast_rows):
+        return plan_quantiles_joined(clean, dim)
+    return plan_quantiles_by_sketch(clean, dim)
+
+
 def approx_distinct_users_per_day(spark: SparkSession, data_dir: str,
                                   rsd: float = 0.01) -> DataFrame:
     """Per calendar day of valid clean usage: exact rows and an approximate
