@@ -100,3 +100,25 @@ def test_command_line_report_and_gated_etl(spark, sf_small, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "heavy")).count() == 10
     assert main(["gated-etl", "--data", sf_small, "--out", str(tmp_path / "gb")]) == 0
     assert '"job": "gated-etl"' in capsys.readouterr().out
+
+
+def test_audit_and_quarantine_of_text_files(spark, tmp_path):
+    from usagelake.sources.files import audit_text_files, quarantine_text
+    # Made-up landing files: a full one without a final newline, an empty
+    # one, a header-only one, and a name that does not exist.
+    full = tmp_path / "cdr_a.csv"
+    full.write_text("trx_id,user_id,event_time,usage_mb,network\nT1,U1,FORMAT_SALAH_2026,5,4G\n\nT2,U2,x,1,5G")
+    empty = tmp_path / "cdr_b.csv"
+    empty.write_text("")
+    header = tmp_path / "cdr_c.csv"
+    header.write_text("trx_id,user_id,event_time,usage_mb,network\n")
+    missing = tmp_path / "cdr_d.csv"
+    paths = [str(full), str(empty), str(header), str(missing)]
+    got = {r.input: (r.present, r.line_count) for r in audit_text_files(spark, paths).collect()}
+    assert got == {str(full): (True, 4), str(empty): (True, 0), str(header): (True, 1),
+                   str(missing): (False, None)}
+    out = str(tmp_path / "errors")
+    assert quarantine_text(spark, paths[:3], "FORMAT_SALAH", out) == 1
+    assert [r.value for r in spark.read.text(out).collect()] == ["T1,U1,FORMAT_SALAH_2026,5,4G"]
+    assert quarantine_text(spark, paths[:3], "NOT THERE", out) == 0
+    assert spark.read.text(out).count() == 0

@@ -7,6 +7,7 @@ string as ``""``, and zoneless timestamps as ``yyyy-MM-dd HH:mm:ss``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,3 +86,48 @@ def overwrite_partitions_counted(df: DataFrame, path: str, partition_by: list[st
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
        .format(fmt).save(path))
     return int(obs.get["rows"])
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    """True when Spark can resolve ``path``; resolving reads only metadata."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
+
+
+def audit_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """For each expected text file: ``present`` and ``line_count`` (header and
+    blank lines included; 0 for an empty file; NULL when absent).  A last
+    line without a newline counts.  A missing file is reported, never an
+    error.  The expected files must have distinct file names (as the files
+    of one landing folder do).
+
+    Presence is a metadata check per expected path; the lines of all present
+    files are counted in one distributed read grouped by file name."""
+    present = [p for p in paths if _path_exists(spark, p)]
+    expected = spark.createDataFrame(
+        [(p, p.rstrip("/").rsplit("/", 1)[-1], p in present) for p in paths],
+        "input string, _name string, present boolean")
+    if present:
+        counts = (spark.read.text(present).groupBy(F.col("_metadata.file_name").alias("_name"))
+                  .agg(F.count(F.lit(1)).alias("_lines")))
+        expected = expected.join(counts, "_name", "left")
+    else:
+        expected = expected.withColumn("_lines", F.lit(None).cast("long"))
+    return expected.select(
+        "input", "present",
+        F.when(F.col("present"), F.coalesce(F.col("_lines"), F.lit(0))).cast("long").alias("line_count"))
+
+
+def quarantine_text(spark: SparkSession, paths: list[str], marker: str, out: str) -> int:
+    """Copy every line of the text files ``paths`` that contains ``marker``
+    (literal, case-sensitive) to ``out``, replacing the previous output, and
+    return how many lines were copied.  No match writes an empty output."""
+    lines = spark.read.text(paths).where(F.col("value").contains(marker))
+    obs = Observation("quarantined")
+    lines.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").text(out)
+    return int(obs.get["rows"])
