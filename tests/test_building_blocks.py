@@ -122,3 +122,15 @@ def test_audit_and_quarantine_of_text_files(spark, tmp_path):
     assert [r.value for r in spark.read.text(out).collect()] == ["T1,U1,FORMAT_SALAH_2026,5,4G"]
     assert quarantine_text(spark, paths[:3], "NOT THERE", out) == 0
     assert spark.read.text(out).count() == 0
+
+
+def test_landing_text_files_parse(spark, tmp_path):
+    from usagelake.operators.landing import parse_lines
+    from usagelake.sources.files import read_landing_text
+    # Made-up landing file with a header, a quoted comma, a carriage return and junk.
+    (tmp_path / "cdr_x.csv").write_text('trx_id,user_id,event_time,usage_mb,network\n'
+                                        'T1,"U1, x",2026-03-01 10:00:00,5.5,4G\r\njunk\n')
+    rows = parse_lines(read_landing_text(spark, str(tmp_path / "cdr_x.csv"))).collect()
+    got = {r.ok: (r.file_name, r.user_id, r.usage_mb) for r in rows}
+    assert len(rows) == 2
+    assert got == {True: ("cdr_x.csv", "U1, x", 5.5), False: ("cdr_x.csv", None, None)}

@@ -131,3 +131,12 @@ def quarantine_text(spark: SparkSession, paths: list[str], marker: str, out: str
     obs = Observation("quarantined")
     lines.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").text(out)
     return int(obs.get["rows"])
+
+
+def read_landing_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Raw CDR files on storage as landing lines: ``(file_name, line)``, one
+    row per text line, ready for ``operators.landing.parse_lines``.  Each
+    file is read in splits by many tasks; a text read carries no line
+    number, so jobs that need one take it from a line listing instead."""
+    return spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"),
+                                         F.col("value").alias("line"))
