@@ -69,9 +69,18 @@ def load_usage_fact(spark: SparkSession, data_dir: str, target: str | None = Non
     return spark.read.schema(schemas.USAGE_FACT).parquet(f"{root}/fact")
 
 
-def with_day(fact_rows: DataFrame) -> DataFrame:
-    """Add ``day``, the calendar date of the zoneless ``event_time``."""
-    return fact_rows.withColumn("day", F.to_date("event_time")).select(*FACT_COLUMNS)
+def with_day(fact_rows: DataFrame, source_zone: str | None = None,
+             day_zone: str | None = None) -> DataFrame:
+    """Add ``day``, the calendar date of the zoneless ``event_time``.
+
+    Event times are wall-clock values; when they were recorded in
+    ``source_zone`` but days are counted in ``day_zone`` (both IANA names),
+    the time is converted first, so a day keeps its 23 or 25 hours across a
+    daylight-saving change.  The session time zone is never used."""
+    ts = F.col("event_time")
+    if source_zone and day_zone:
+        ts = F.convert_timezone(F.lit(source_zone), F.lit(day_zone), ts)
+    return fact_rows.withColumn("day", F.to_date(ts)).select(*FACT_COLUMNS)
 
 
 def _empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -128,13 +137,16 @@ FROM t WHERE ts IS NOT NULL AND CAST(ts AS DATE) BETWEEN DATE '2026-03-01' AND D
 
 def daily_backfill(spark: SparkSession, data_dir: str,
                    first_day: dt.date = AUDIT_FIRST_DAY, last_day: dt.date = AUDIT_LAST_DAY,
-                   target: str | None = None) -> DataFrame:
+                   target: str | None = None, source_zone: str | None = None,
+                   day_zone: str | None = None) -> DataFrame:
     """Load every day from ``first_day`` to ``last_day`` (inclusive) into day
     partitions of the usage fact, replacing those days; late rows go to
-    their own event day.  Returns the loaded range as stored."""
+    their own event day.  Returns the loaded range as stored.  Days are the
+    calendar dates of the wall-clock event times unless ``source_zone`` and
+    ``day_zone`` say how to convert them (see :func:`with_day`)."""
     table = target or run_dir(spark, "fact_by_day")
     good, _ = split_valid_times(clean_usage(read_table(spark, data_dir, "usage_raw")))
-    rows = with_day(good).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    rows = with_day(good, source_zone, day_zone).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
     replace_days(spark, rows, table, first_day, last_day)
     return read_day_fact(spark, table).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
 
