@@ -134,3 +134,25 @@ def test_landing_text_files_parse(spark, tmp_path):
     got = {r.ok: (r.file_name, r.user_id, r.usage_mb) for r in rows}
     assert len(rows) == 2
     assert got == {True: ("cdr_x.csv", "U1, x", 5.5), False: ("cdr_x.csv", None, None)}
+
+
+def test_csv_round_trip_keeps_strings(spark, tmp_path):
+    from usagelake.sources.files import read_csv, write_csv
+    # Made-up names with the characters CSV writers tend to alter.
+    names = [' outer spaces ', 'comma, inside', 'quote " inside', '""', '', None, 'Ünïcödé – ok',
+             'x' * 5000, 'line\\nlike', "tab\tinside"]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id int, name string")
+    write_csv(df, str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv"), schema=df.schema)
+    assert sorted(back.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
+
+
+def test_strict_time_parse_raises_on_bad_text(spark):
+    import pytest
+    from usagelake.functions.timefmt import parse_event_time_strict
+    good = spark.createDataFrame([("2026-03-08 02:30:00",)], "t string")
+    assert good.select(parse_event_time_strict("t")).first()[0] == dt.datetime(2026, 3, 8, 2, 30)
+    # Made-up impossible date: a warehouse load of unchecked times must fail on it.
+    bad = spark.createDataFrame([("2026-02-30 00:00:00",)], "t string")
+    with pytest.raises(Exception):
+        bad.select(parse_event_time_strict("t")).collect()

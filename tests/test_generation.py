@@ -81,3 +81,11 @@ def test_mark_first_rows_with_tied_copies(spark):
     got = sorted((r.k, r.t) for r in out.collect())
     assert got.count(("A", "M")) == 3 and got.count(("B", "M")) == 3 and got.count(("B", "x")) == 2
     assert got.count(("C", "x")) == 2 and len(got) == 10
+
+
+def test_injected_defects_ignore_partitioning(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/usage_raw.parquet").select("trx_id", "user_id", "event_time", "usage_mb")
+    a = G.inject_defects(raw)
+    b = G.inject_defects(raw.repartition(7, "user_id"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.count() == raw.count()
