@@ -89,8 +89,9 @@ def test_gated_etl_inline_cases(spark, tmp_path):
     records = spark.createDataFrame(
         [(1, "U001", 1500, "5G"), (1, "U002", 0, "4G"), (1, "U003", 3200, "4G"), (3, "U004", 0, "4G")],
         "batch_id long, user_id string, usage_mb long, network string")
-    run = E.run_gated_etl(spark, batches, records, str(tmp_path / "wh"))
+    run = E.run_gated_etl(spark, batches, records, str(tmp_path / "wh"), status_table=str(tmp_path / "st"))
     assert run.rows_loaded == 2 and run.alerts == 1
+    assert spark.read.parquet(str(tmp_path / "st")).where("status = 'ALERT'").first().batch_id == 2
     loaded = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "wh")).collect())
     assert loaded == [(1, "U001", 1.46, "5G"), (1, "U003", 3.12, "4G")]
     status = {r.batch_id: (r.records, r.loaded, r.status) for r in run.status.collect()}

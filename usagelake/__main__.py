@@ -90,7 +90,8 @@ def main(argv: list[str] | None = None) -> int:
         summary = {"job": "backfill", "table": args.out, "rows": loaded.count()}
     elif args.command == "gated-etl":
         run = etl_jobs.run_gated_etl(spark, read_table(spark, args.data, "etl_batches"),
-                                     read_table(spark, args.data, "etl_records"), args.out)
+                                     read_table(spark, args.data, "etl_records"), args.out,
+                                     status_table=f"{args.out}_status")
         summary = {"job": "gated-etl", "alerts": run.alerts, "rows_loaded": run.rows_loaded}
     elif args.command == "report":
         _report(args.name)(spark, args.data).write.mode("overwrite").parquet(args.out)

@@ -94,12 +94,20 @@ class GatedRun:
 
 
 def run_gated_etl(spark: SparkSession, batches: DataFrame, records: DataFrame,
-                  warehouse: str) -> GatedRun:
+                  warehouse: str, status_table: str | None = None) -> GatedRun:
     """Run the gate for every batch, append the transformed rows of non-empty
-    batches to ``warehouse`` and report alerts and rows loaded per batch."""
+    batches to ``warehouse`` and report alerts and rows loaded per batch.
+
+    With ``status_table`` the per-batch status rows (``ALERT`` for an empty
+    batch, ``LOADED`` otherwise, with record and loaded counts) are appended
+    there, which is where alerting picks up empty extracts; an empty batch
+    is a recorded status, never a job failure."""
     status = gate_status(batches, records)
     rows = transform_usage(batch_records(batches, records))
     loaded = files.append_counted(rows, warehouse)
+    if status_table:
+        status.write.mode("append").parquet(status_table)
+        status = spark.read.parquet(status_table)
     alerts = status.where(F.col("status") == ALERT).count()
     return GatedRun(warehouse, status, int(alerts), loaded)
 
@@ -110,7 +118,7 @@ def gated_usage_etl(spark: SparkSession, data_dir: str, warehouse: str | None =
     ``warehouse`` names an existing table)."""
     target = warehouse or run_dir(spark, "gated_usage_etl")
     run_gated_etl(spark, read_table(spark, data_dir, "etl_batches"),
-                  read_table(spark, data_dir, "etl_records"), target)
+                  read_table(spark, data_dir, "etl_records"), target, status_table=f"{target}_status")
     return spark.read.parquet(target)
 
 
