@@ -12,6 +12,7 @@ scaled by their system's factor and loaded together in one write.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from usagelake.sources.tables import read_table
 ALERT = "ALERT"
 LOADED = "LOADED"
 
+log = logging.getLogger(__name__)
+
 _LOADABLE_SQL = "r.usage_mb IS NOT NULL AND r.usage_mb > 0"
 
 
@@ -109,6 +112,9 @@ def run_gated_etl(spark: SparkSession, batches: DataFrame, records: DataFrame,
         status.write.mode("append").parquet(status_table)
         status = spark.read.parquet(status_table)
     alerts = status.where(F.col("status") == ALERT).count()
+    if alerts:
+        log.critical("%d extract batches had no records; nothing was loaded for them", alerts)
+    log.info("gated ETL loaded %d rows into %s", loaded, warehouse)
     return GatedRun(warehouse, status, int(alerts), loaded)
 
 

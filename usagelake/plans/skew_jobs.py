@@ -7,6 +7,7 @@ groups and become the hot keys.  The sum runs in two salted steps (see
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from usagelake.sources.tables import read_table
 
 SALT_BUCKETS = 10
 
+log = logging.getLogger(__name__)
+
 SALTED_MINUTE_TOTALS_SQL = """SELECT event_time, CAST(SUM(CAST(usage_mb AS DECIMAL(18,6))) AS DOUBLE) AS total_usage_mb
 FROM usage_raw
 WHERE trx_id IS NOT NULL AND user_id IS NOT NULL AND event_time IS NOT NULL
@@ -56,6 +59,7 @@ def run_salted_totals(spark: SparkSession, data_dir: str, out_dir: str,
     totals.write.mode("overwrite").parquet(out_dir)
     written = spark.read.parquet(out_dir)
     cleaned = written.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    log.info("salted totals over %d cleaned rows written to %s", cleaned, out_dir)
     return SaltedRun(out_dir, int(cleaned))
 
 

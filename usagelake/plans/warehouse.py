@@ -9,6 +9,7 @@ a slice of one interval reads only the partitions it needs.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +29,8 @@ from usagelake.sources.tables import read_table
 DAY_FACT = T.StructType([T.StructField("day", T.DateType())] + schemas.USAGE_FACT.fields)
 FACT_COLUMNS = [f.name for f in DAY_FACT.fields]
 
+log = logging.getLogger(__name__)
+
 
 # ------------------------------------------------------------- dimension
 
@@ -58,6 +61,7 @@ def append_usage_fact(usage: DataFrame, table: str, rejects: str) -> FactLoad:
     good, bad = split_valid_times(clean_usage(usage))
     written = files.append_counted(good.select(*schemas.USAGE_FACT.fieldNames()), table)
     bad.write.mode("append").parquet(rejects)
+    log.info("appended %d usage rows to %s", written, table)
     return FactLoad(table, rejects, written)
 
 
@@ -265,6 +269,7 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
         lambda: unparsed.unionByName(bad).write.mode("overwrite").parquet(out.rejects),
         write_fact)
     out.rows_loaded = int(obs.get["rows"])
+    log.info("daily load wrote %d fact rows to %s", out.rows_loaded, out.fact)
 
     fact = read_day_fact(spark, out.fact)
     dim = spark.read.schema(schemas.SUBSCRIBERS).parquet(out.dimension)
