@@ -104,14 +104,14 @@ def mark_first_rows(df: DataFrame, order_by: str, k: int, column: str, value: st
     last = firsts[-1]
     take = firsts.count(last)
     marked_value = F.lit(value)
-    below = df.where(key.isNotNull() & (key < F.lit(last))).withColumn(column, marked_value)
-    above = df.where(key.isNull() | (key > F.lit(last)))
+    untied = df.where(key.isNull() | (key != F.lit(last))).withColumn(
+        column, F.when(key < F.lit(last), marked_value).otherwise(F.col(column)))
     tied = df.where(key == F.lit(last)).withColumn("_mid", F.monotonically_increasing_id())
     winners = tied.select("_mid").orderBy("_mid").limit(take).withColumn("_win", F.lit(True))
     tied = (tied.join(F.broadcast(winners), "_mid", "left")
             .withColumn(column, F.when(F.col("_win"), marked_value).otherwise(F.col(column)))
             .drop("_mid", "_win"))
-    return below.unionByName(tied).unionByName(above)
+    return untied.unionByName(tied)
 
 
 def inject_defects(usage: DataFrame, seed: int = 7, null_share: float = 0.05,
