@@ -28,11 +28,6 @@ def exact_sum(c: str | Column) -> Column:
     return F.sum(as_exact(c)).cast("double")
 
 
-def exact_resum(c: str | Column) -> Column:
-    """Aggregate: exact sum of partial sums that are already decimals."""
-    return F.sum(_col(c))
-
-
 def mb_to_gb(c: str | Column, digits: int = 2) -> Column:
     """Megabytes to gigabytes (divide by 1024), rounded half-to-even.
 

@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Fields of a usage message, in the producer's order.
-MESSAGE_FIELDS = ("trx_id", "user_id", "event_time", "usage_mb")
-
 _PARSE_SCHEMA = ("trx_id variant, user_id variant, event_time variant, "
                  "usage_mb variant, _corrupt string")
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
@@ -44,9 +41,6 @@ def _string_field(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-DECODED_FIELDS = ("trx_id", "user_id", "event_time", "usage_mb", "valid", "reason")
-
-
 def with_decoded_usage(df: DataFrame, value: str = "value") -> DataFrame:
     """``df`` plus the decoded message fields of its ``value`` bytes.
 

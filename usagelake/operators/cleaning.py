@@ -43,12 +43,6 @@ def clean_usage(usage: DataFrame, marker: str = P.BAD_ROW_MARKER) -> DataFrame:
     return usage.where(P.clean_usage_condition(marker=marker))
 
 
-def clean_usage_with_time(usage: DataFrame, marker: str = P.BAD_ROW_MARKER) -> DataFrame:
-    """Clean rows plus ``event_ts``: the zoneless timestamp of valid
-    ``yyyy-MM-dd HH:mm:ss`` text, NULL for other text."""
-    return clean_usage(usage, marker).withColumn("event_ts", parse_event_time("event_time"))
-
-
 def clean_for_salted_sum(usage: DataFrame,
                          keys: Sequence[str] = ("trx_id", "user_id", "event_time", "usage_mb"),
                          measure: str = "usage_mb") -> DataFrame:

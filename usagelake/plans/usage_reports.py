@@ -21,7 +21,7 @@ from usagelake.functions.measures import exact_sum, mb_to_gb
 from usagelake.functions.timefmt import parse_event_time
 from usagelake.operators import aggregates as A
 from usagelake.operators.cleaning import clean_usage as clean_rows
-from usagelake.operators.joins import MAX_BROADCAST_ROWS, has_at_most, join_subscribers
+from usagelake.operators.joins import MAX_BROADCAST_ROWS, has_at_most, join_subscribers, without_subscriber
 from usagelake.session import run_dir
 from usagelake.sources import files
 from usagelake.sources.tables import read_table
@@ -274,8 +274,7 @@ def orphan_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean usage whose user id is NULL or matches no subscriber exactly,
     per unmatched id."""
     per_user = A.partial_totals(clean_rows(_usage(spark, data_dir)), ["user_id"])
-    known = _subscribers(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id")
-    orphans = per_user.join(known, "user_id", "left_anti")
+    orphans = without_subscriber(per_user, _subscribers(spark, data_dir))
     return orphans.select("user_id", F.col("_rows").alias("rows"),
                           F.col("_total").cast("double").alias("total_usage_mb"))
 
@@ -384,4 +383,3 @@ def parse_event_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _usage(spark, data_dir).where(F.col("event_time").isNotNull())
     ts = parse_event_time("event_time")
     return rows.select("trx_id", "event_time", ts.alias("event_ts"), ts.isNotNull().alias("valid"))
-

@@ -78,16 +78,6 @@ def append_counted(df: DataFrame, path: str, fmt: str = "parquet",
     return int(obs.get["rows"])
 
 
-def overwrite_partitions_counted(df: DataFrame, path: str, partition_by: list[str],
-                                 fmt: str = "parquet") -> int:
-    """Replace only the partitions present in ``df`` and return rows written."""
-    obs = Observation("rows_written")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-       .format(fmt).save(path))
-    return int(obs.get["rows"])
-
-
 def _path_exists(spark: SparkSession, path: str) -> bool:
     """True when Spark can resolve ``path``; resolving reads only metadata."""
     try:
@@ -129,7 +119,7 @@ def quarantine_text(spark: SparkSession, paths: list[str], marker: str, out: str
     return how many lines were copied.  No match writes an empty output."""
     lines = spark.read.text(paths).where(F.col("value").contains(marker))
     obs = Observation("quarantined")
-    lines.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").text(out)
+    write_text_lines(lines.observe(obs, F.count(F.lit(1)).alias("rows")), out)
     return int(obs.get["rows"])
 
 

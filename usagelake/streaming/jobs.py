@@ -108,8 +108,6 @@ def stream_publish_usage(spark: SparkSession, data_dir: str, path: str | None =
     return spark.read.parquet(out)
 
 
-
-
 def start_publish_stream(clean_usage_stream: DataFrame, checkpoint: str, path: str | None = None,
                          bootstrap_servers: str | None = None, topic: str | None = None,
                          available_now: bool = False):
