@@ -78,22 +78,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "usage_mb", "valid", "reason")
 
 
-def label(decoded: DataFrame) -> DataFrame:
-    """Accepted messages labelled ``ALERT``/``NORMAL`` with a message line."""
-    status = alert_status("usage_mb")
-    return (decoded.where(F.col("valid"))
-            .select("topic_partition", "msg_offset", "trx_id", "user_id", "event_time", "usage_mb",
-                    status.alias("status"))
-            .withColumn("message", alert_message("status", "user_id", "usage_mb")))
-
-
 def with_status(decoded: DataFrame) -> DataFrame:
     """Every decoded message with ``status`` (NULL for rejected messages).
 
-    Aggregations read this instead of :func:`label`: a filter on the
-    decoded ``valid`` flag would be pushed below the decoding projections
-    and repeat the JSON parse inside the filter, while a status that is NULL
-    for rejects lets the aggregates skip them at no extra cost."""
+    Aggregations read this rather than filtering on ``valid``: such a filter
+    would be pushed below the decoding projections and repeat the JSON parse
+    inside it, while a status that is NULL for rejects lets the aggregates
+    skip them at no extra cost."""
     return decoded.withColumn("status", F.when(F.col("valid"), alert_status("usage_mb")))
 
 
