@@ -52,16 +52,25 @@ def test_cleaning_is_one_pushed_filter_without_shuffle(spark, sf_small):
     assert "GreaterThan(usage_mb,0.0)" in pushed and "StringContains(event_time,FORMAT_SALAH)" in pushed
 
 
-def test_flagship_shape(spark, sf_small):
+def test_flagship_shape_with_a_small_dimension(spark, sf_small):
     plan = plan_of(usage_reports.top_premium_mart(spark, sf_small))
     assert nodes(plan, "TakeOrderedAndProject") == 1
-    # One shuffle per aggregation: per subscriber id, then per (name, city, plan).
-    assert nodes(plan, "Exchange") == 2
+    # Usage joins the broadcast Premium subscribers inside each task; the only
+    # shuffle carries partial totals per (name, city, plan).
+    assert nodes(plan, "Exchange") == 1
     assert nodes(plan, "BroadcastHashJoin") == 1
     assert "EqualTo(plan,Premium)" in plan
     assert re.search(r"ReadSchema: struct<user_id:string,event_time:string,usage_mb:double>", plan)
 
 
+def test_flagship_shape_with_a_large_dimension(spark, sf_small):
+    plan = plan_of(usage_reports.top_premium_mart(spark, sf_small, max_broadcast_rows=0))
+    assert nodes(plan, "TakeOrderedAndProject") == 1
+    # Usage is totalled per subscriber id before any join.
+    first_agg_keys = re.findall(r"Keys \[1\]: \[user_id#\d+\]", plan)
+    assert first_agg_keys
+
+
 def test_top_k_per_city_limits_before_the_shuffle(spark, sf_small):
     plan = plan_of(usage_reports.premium_top_by_city(spark, sf_small))
     first_limit = plan.index("WindowGroupLimit")

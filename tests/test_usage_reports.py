@@ -116,3 +116,14 @@ def test_gb_conversion_half_even(spark, sf_medium):
     for r in rows:
         exact = r.usage_mb / 1024
         assert abs(r.usage_gb - round(exact, 2)) < 1e-9 or abs(exact * 100 % 1 - 0.5) < 1e-6
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+def test_rankings_match_oracle_on_both_join_plans(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    for max_rows in (500_000, 0):
+        assert_same_rows(spark_rows(R.top_premium_from_raw(spark, data_dir, max_broadcast_rows=max_rows)),
+                         duck_rows(con, R.TOP_PREMIUM_FROM_RAW_SQL), ordered=True)
+        assert_same_rows(spark_rows(R.premium_top_by_city(spark, data_dir, max_broadcast_rows=max_rows)),
+                         duck_rows(con, R.PREMIUM_TOP_BY_CITY_SQL))

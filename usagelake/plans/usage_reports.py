@@ -93,25 +93,49 @@ ORDER BY total_usage_mb DESC, name ASC NULLS FIRST, city ASC NULLS FIRST
 LIMIT 10"""
 
 
+def totals_by_subscriber_attributes(clean: DataFrame, dim: DataFrame, keys: list[str],
+                                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Exact total usage (``total_usage_mb``) per ``keys``, attributes of the
+    subscriber dimension ``dim`` (which holds ``user_id`` and the keys).
+
+    Two plans, chosen by a bounded row count of ``dim``:
+
+    * small dimension: usage rows join its broadcast copy inside each task
+      and are totalled per group; only partial group totals are shuffled,
+      and a hot subscriber costs nothing extra;
+    * large dimension: usage is totalled per subscriber id first (partial
+      aggregation collapses hot subscribers), the per-subscriber totals join
+      the dimension one row per subscriber, and are totalled per group.
+    """
+    clean = clean.where(F.col("user_id").isNotNull())
+    dim = dim.where(F.col("user_id").isNotNull()).select("user_id", *keys)
+    if has_at_most(dim, max_broadcast_rows):
+        joined = clean.select("user_id", "usage_mb").join(F.broadcast(dim), "user_id")
+        return joined.groupBy(*keys).agg(exact_sum("usage_mb").alias("total_usage_mb"))
+    per_user = A.partial_totals(clean, ["user_id"])
+    return (per_user.join(dim, "user_id").groupBy(*keys)
+            .agg(F.sum("_total").cast("double").alias("total_usage_mb")))
+
+
 def rank_plan_groups(clean: DataFrame, subscribers: DataFrame, plan: str = PREMIUM,
-                     k: int = 10, with_plan: bool = True) -> DataFrame:
+                     k: int = 10, with_plan: bool = True,
+                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The ``k`` (name, city) groups of ``plan`` subscribers with the highest
     exact total usage; namesakes in one city merge, ties go by name then city
-    ascending with NULL first.
-
-    Plan: total per user id (partial aggregation), join the per-user totals
-    to the plan's subscribers, total per group, then a top-k."""
-    per_user = A.partial_totals(clean.where(F.col("user_id").isNotNull()), ["user_id"])
-    dim = subscribers.where((F.col("plan") == F.lit(plan)) & F.col("user_id").isNotNull())
-    joined = per_user.join(dim.select("user_id", "name", "city", "plan"), "user_id")
+    ascending with NULL first.  Totals come from
+    :func:`totals_by_subscriber_attributes`; the top-k keeps at most ``k``
+    rows per task."""
+    dim = subscribers.where(F.col("plan") == F.lit(plan))
     keys = ["name", "city", "plan"] if with_plan else ["name", "city"]
-    groups = joined.groupBy(*keys).agg(F.sum("_total").cast("double").alias("total_usage_mb"))
+    groups = totals_by_subscriber_attributes(clean, dim, keys, max_broadcast_rows)
     return A.top_k(groups, "total_usage_mb", k, ["name", "city"])
 
 
-def top_premium_mart(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_premium_mart(spark: SparkSession, data_dir: str, k: int = 10,
+                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The top-``k`` Premium mart as a lazy DataFrame."""
-    return rank_plan_groups(clean_rows(_usage(spark, data_dir)), _subscribers(spark, data_dir), k=k)
+    return rank_plan_groups(clean_rows(_usage(spark, data_dir)), _subscribers(spark, data_dir), k=k,
+                            max_broadcast_rows=max_broadcast_rows)
 
 
 def export_mart(spark: SparkSession, mart: DataFrame, out_dir: str) -> DataFrame:
@@ -138,10 +162,11 @@ ORDER BY total_usage_mb DESC, name ASC NULLS FIRST, city ASC NULLS FIRST
 LIMIT 10"""
 
 
-def top_premium_from_raw(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_premium_from_raw(spark: SparkSession, data_dir: str, k: int = 10,
+                         max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The same ranking straight from raw usage, without the plan column."""
     return rank_plan_groups(clean_rows(_usage(spark, data_dir)), _subscribers(spark, data_dir),
-                            k=k, with_plan=False)
+                            k=k, with_plan=False, max_broadcast_rows=max_broadcast_rows)
 
 
 HEAVY_USERS_TOP_K_SQL = f"""WITH {_CLEAN}, per_user AS (
@@ -171,14 +196,13 @@ r AS (SELECT city, CAST(row_number() OVER (PARTITION BY city
 SELECT * FROM r WHERE rank <= 3"""
 
 
-def premium_top_by_city(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def premium_top_by_city(spark: SparkSession, data_dir: str, k: int = 3,
+                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Within each city, the ``k`` Premium name groups with the highest total
     clean usage, ranked 1..k (ties by name)."""
-    per_user = A.partial_totals(clean_rows(_usage(spark, data_dir)).where(F.col("user_id").isNotNull()),
-                                ["user_id"])
     dim = _subscribers(spark, data_dir).where(F.col("plan") == F.lit(PREMIUM))
-    groups = (per_user.join(dim.select("user_id", "name", "city"), "user_id")
-              .groupBy("city", "name").agg(F.sum("_total").cast("double").alias("total_usage_mb")))
+    groups = totals_by_subscriber_attributes(clean_rows(_usage(spark, data_dir)), dim, ["city", "name"],
+                                             max_broadcast_rows)
     top = A.top_k_per_group(groups, ["city"], "total_usage_mb", k, ["name"])
     return top.select("city", "rank", "name", "total_usage_mb")
 
