@@ -126,3 +126,15 @@ def test_union_sources_keeps_duplicates(spark):
     b = spark.createDataFrame([(1,)], "x long")
     out = E.union_sources({"api": a, "db": b})
     assert sorted(tuple(r) for r in out.collect()) == [(1, "api"), (1, "api"), (1, "db")]
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+def test_defects_and_orphans_on_both_lookup_plans(spark, request, which):
+    from usagelake.plans import usage_reports as R
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    for max_rows in (500_000, 0):
+        assert_same_rows(spark_rows(Q.defect_summary(spark, data_dir, max_broadcast_rows=max_rows)),
+                         duck_rows(con, Q.DEFECT_SUMMARY_SQL))
+        assert_same_rows(spark_rows(R.orphan_usage(spark, data_dir, max_broadcast_rows=max_rows)),
+                         duck_rows(con, R.ORPHAN_USAGE_SQL))

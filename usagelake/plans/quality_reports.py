@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelake.functions import predicates as P
 from usagelake.functions.timefmt import valid_event_time
 from usagelake.operators import aggregates as A
+from usagelake.operators.joins import MAX_BROADCAST_ROWS, has_at_most
 from usagelake.sources.tables import read_table, row_count
 
 #: Defect names of the quality report, in report order.
@@ -34,43 +35,57 @@ dups AS (SELECT coalesce(sum(n - 1), 0) AS repeated_row FROM (
 UNPIVOT (SELECT * FROM flags, dups) ON COLUMNS(*) INTO NAME defect VALUE rows"""
 
 
-def defect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flag(cond: Column) -> Column:
+    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+
+def _row_defects(usage: DataFrame) -> list:
+    """Per-row defect counts that need no other table."""
+    u, t = F.col("usage_mb"), F.col("event_time")
+    return [_flag(u.isNull()).alias("null_usage"),
+            _flag(F.isnan(u)).alias("nan_usage"),
+            _flag(u <= 0).alias("non_positive_usage"),
+            _flag(t.isNull()).alias("null_event_time"),
+            _flag(P.has_marker(t)).alias("marker_event_time"),
+            _flag(P.free_of_marker(t) & ~valid_event_time(t)).alias("invalid_event_time")]
+
+
+def defect_summary(spark: SparkSession, data_dir: str,
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """How many raw usage rows show each kind of defect (a row counts under
     every defect it has; defects without rows show 0).
 
-    Plan: one scan computes the per-row flags, partially aggregated per user
-    id so the subscriber lookup joins one row per distinct id; a second
-    aggregation per transaction id counts the copies beyond the first."""
+    Plan: with a subscriber list proven small, each row looks its user id up
+    in a broadcast copy and all flags are summed in one global aggregation
+    (no shuffle besides one partial row per task); otherwise the flags are
+    summed per user id first so the lookup joins one row per distinct id.
+    Copies beyond the first are counted per transaction id."""
     usage = read_table(spark, data_dir, "usage_raw")
-    u, t = F.col("usage_mb"), F.col("event_time")
-
-    def flag(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
-
-    per_user = usage.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        flag(u.isNull()).alias("null_usage"),
-        flag(F.isnan(u)).alias("nan_usage"),
-        flag(u <= 0).alias("non_positive_usage"),
-        flag(t.isNull()).alias("null_event_time"),
-        flag(P.has_marker(t)).alias("marker_event_time"),
-        flag(P.free_of_marker(t) & ~valid_event_time(t)).alias("invalid_event_time"))
     known = (read_table(spark, data_dir, "subscribers").where(F.col("user_id").isNotNull())
              .select("user_id").withColumn("_known", F.lit(True)))
-    flagged = per_user.join(known, "user_id", "left")
-    totals = flagged.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in DEFECTS[:6]],
-        F.coalesce(F.sum(F.when(F.col("user_id").isNull(), F.col("_rows"))), F.lit(0)).cast("long")
-         .alias("null_user_id"),
-        F.coalesce(F.sum(F.when(F.col("user_id").isNotNull() & F.col("_known").isNull(), F.col("_rows"))),
-                   F.lit(0)).cast("long").alias("unknown_user_id"))
+    user = F.col("user_id")
+    if has_at_most(known, max_broadcast_rows):
+        looked_up = usage.join(F.broadcast(known), "user_id", "left")
+        totals = looked_up.agg(
+            *_row_defects(looked_up),
+            _flag(user.isNull()).alias("null_user_id"),
+            _flag(user.isNotNull() & F.col("_known").isNull()).alias("unknown_user_id"))
+    else:
+        per_user = usage.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows"), *_row_defects(usage))
+        flagged = per_user.join(known, "user_id", "left")
+        totals = flagged.agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in DEFECTS[:6]],
+            F.coalesce(F.sum(F.when(user.isNull(), F.col("_rows"))), F.lit(0)).cast("long")
+             .alias("null_user_id"),
+            F.coalesce(F.sum(F.when(user.isNotNull() & F.col("_known").isNull(), F.col("_rows"))),
+                       F.lit(0)).cast("long").alias("unknown_user_id"))
     # Rows with equal trx_id are copies of one record, so copies are counted
     # per trx_id: the shuffle carries one short key per row, not whole rows.
     copies = (usage.groupBy("trx_id").agg(F.count(F.lit(1)).alias("_n"))
               .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated_row")))
     # Two one-row results side by side: stack them and take each column's value.
     one = (totals.unionByName(copies, allowMissingColumns=True)
-           .agg(*[F.max(c).alias(c) for c in DEFECTS]))
+           .agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in DEFECTS]))
     stacked = ", ".join(f"'{d}', {d}" for d in DEFECTS)
     return one.selectExpr(f"stack({len(DEFECTS)}, {stacked}) AS (defect, rows)")
 

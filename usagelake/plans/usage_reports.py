@@ -294,11 +294,22 @@ FROM clean WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM subscrib
 GROUP BY user_id"""
 
 
-def orphan_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_usage(spark: SparkSession, data_dir: str,
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Clean usage whose user id is NULL or matches no subscriber exactly,
-    per unmatched id."""
-    per_user = A.partial_totals(clean_rows(_usage(spark, data_dir)), ["user_id"])
-    orphans = without_subscriber(per_user, _subscribers(spark, data_dir))
+    per unmatched id.
+
+    With a subscriber list proven small, usage rows are anti-joined to its
+    broadcast copy inside each task, so only orphan rows reach the shuffle;
+    otherwise usage is totalled per user id first and the per-user totals
+    are anti-joined."""
+    clean = clean_rows(_usage(spark, data_dir))
+    known = _subscribers(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id")
+    if has_at_most(known, max_broadcast_rows):
+        orphans = clean.select("user_id", "usage_mb").join(F.broadcast(known), "user_id", "left_anti")
+        return A.grouped_sum(orphans, ["user_id"])
+    per_user = A.partial_totals(clean, ["user_id"])
+    orphans = without_subscriber(per_user, known)
     return orphans.select("user_id", F.col("_rows").alias("rows"),
                           F.col("_total").cast("double").alias("total_usage_mb"))
 
