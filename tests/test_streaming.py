@@ -198,3 +198,16 @@ def test_published_messages_decode_back(spark, odd_dir, tmp_path):
         sorted(d[:4] for d in decoded) == sorted(tuple(e) for e in expected)
     for r in published.limit(20).collect():
         assert set(json.loads(bytes(r.value).decode("utf-8"))) == {"trx_id", "user_id", "event_time", "usage_mb"}
+
+
+def test_running_counts_with_snapshots_over_many_batches(spark, odd_dir, tmp_path):
+    chunks = _split_source(odd_dir, tmp_path / "src", 7)
+    for path, chunk in chunks:
+        pq.write_table(chunk, path)
+    src = str(tmp_path / "src")
+    q = S.start_user_counts(S.file_source(spark, src, max_files_per_trigger=1), str(tmp_path / "u"),
+                            str(tmp_path / "uc"), snapshot_every=3)
+    J.run_to_end(q)
+    snapshots = sorted(p.name for p in (tmp_path / "u" / "snapshots").iterdir() if p.name.startswith("upto="))
+    assert snapshots == ["upto=2", "upto=5"]
+    assert_same_rows(spark_rows(S.read_user_counts(spark, str(tmp_path / "u"))), _user_counts(duck(odd_dir)))

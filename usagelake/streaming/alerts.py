@@ -15,7 +15,9 @@ Outputs and guarantees:
 * :func:`start_user_counts` and :func:`start_daily_totals` keep running
   counts in the state store and write the rows each micro-batch changed
   (update mode) into a folder per batch id; a replayed batch overwrites its
-  own folder, and readers take each key's row from the latest batch.
+  own folder.  Every few batches the latest row per key is folded into a
+  snapshot, and readers take each key's row from the newest snapshot and
+  the batches after it.
 """
 
 from __future__ import annotations
@@ -160,50 +162,98 @@ def daily_status_counts(statused: DataFrame) -> DataFrame:
     return counts.where(F.col("events") > 0)
 
 
-def _upsert_writer(output: str):
+USER_COUNTS_SCHEMA = "user_id string, events bigint, alerts bigint, alert_usage decimal(28,6)"
+DAILY_TOTALS_SCHEMA = "day date, status string, events bigint"
+USER_KEYS = ["user_id"]
+DAY_KEYS = ["day", "status"]
+
+#: Every this many micro-batches the running counts are folded into a
+#: snapshot, so readers scan one snapshot and the batches after it.
+SNAPSHOT_EVERY = 20
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + ["batch_id"]])
+
+
+def _current_rows(spark: SparkSession, output: str, before: int | None = None) -> DataFrame | None:
+    """The newest snapshot (older than batch ``before`` when given) and the
+    change folders after it (older change folders are pruned by their
+    ``batch_id`` partition), or None."""
+    changes = _read_or_none(spark, f"{output}/changes")
+    snapshots = _read_or_none(spark, f"{output}/snapshots")
+    if snapshots is not None and before is not None:
+        snapshots = snapshots.where(F.col("upto") < before)
+    upto = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None
+    parts = []
+    if upto is not None:
+        parts.append(snapshots.where(F.col("upto") == upto).drop("upto"))
+    if changes is not None:
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") > upto)
+        if before is not None:
+            changes = changes.where(F.col("batch_id") <= before)
+        parts.append(changes)
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def latest_per_key(spark: SparkSession, output: str, keys: list[str], empty_schema: str) -> DataFrame:
+    """Each key's row from the latest micro-batch that changed it (empty when
+    nothing has been written yet).  The read covers one snapshot and the
+    batches after it, so it does not grow with the stream's history."""
+    rows = _current_rows(spark, output)
+    if rows is None:
+        return spark.createDataFrame([], empty_schema)
+    return _latest(rows, keys).drop("batch_id")
+
+
+def _upsert_writer(output: str, keys: list[str], snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        # A replayed batch overwrites its own folder: idempotent output.
+        batch.write.mode("overwrite").parquet(f"{output}/changes/batch_id={batch_id}")
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            # Built from older snapshots only, so a replayed batch never reads
+            # the snapshot folder it is replacing.
+            rows = _current_rows(batch.sparkSession, output, before=batch_id)
+            _latest(rows, keys).write.mode("overwrite").parquet(f"{output}/snapshots/upto={batch_id}")
     return write
 
 
-def _start_running(counts: DataFrame, output: str, checkpoint: str,
-                   available_now: bool) -> StreamingQuery:
+def _start_running(counts: DataFrame, output: str, checkpoint: str, available_now: bool,
+                   keys: list[str], snapshot_every: int) -> StreamingQuery:
     writer = _start(counts, checkpoint, available_now)
-    return writer.outputMode("update").foreachBatch(_upsert_writer(output)).start()
+    return (writer.outputMode("update")
+            .foreachBatch(_upsert_writer(output, keys, snapshot_every)).start())
 
 
 def start_user_counts(messages: DataFrame, output: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     return _start_running(user_alert_counts(with_status(decode_messages(messages))),
-                          output, checkpoint, available_now)
+                          output, checkpoint, available_now, USER_KEYS, snapshot_every)
 
 
 def start_daily_totals(messages: DataFrame, output: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     return _start_running(daily_status_counts(with_status(decode_messages(messages))),
-                          output, checkpoint, available_now)
-
-
-def latest_per_key(spark: SparkSession, output: str, keys: list[str],
-                   empty_schema: str) -> DataFrame:
-    """Each key's row from the latest micro-batch that changed it (an empty
-    result when no micro-batch has written yet)."""
-    try:
-        written = spark.read.parquet(output)
-    except AnalysisException:
-        return spark.createDataFrame([], empty_schema)
-    values = [c for c in written.columns if c not in keys and c != "batch_id"]
-    latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+                          output, checkpoint, available_now, DAY_KEYS, snapshot_every)
 
 
 def read_user_counts(spark: SparkSession, output: str) -> DataFrame:
-    rows = latest_per_key(spark, output, ["user_id"],
-                          "user_id string, events bigint, alerts bigint, alert_usage decimal(28,6)")
+    rows = latest_per_key(spark, output, USER_KEYS, USER_COUNTS_SCHEMA)
     return rows.select("user_id", "events", "alerts",
                        F.coalesce(F.col("alert_usage"), F.lit(0)).cast("double").alias("alert_usage_mb"))
 
 
 def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
-    return latest_per_key(spark, output, ["day", "status"],
-                          "day date, status string, events bigint").select("day", "status", "events")
+    return latest_per_key(spark, output, DAY_KEYS, DAILY_TOTALS_SCHEMA).select("day", "status", "events")
