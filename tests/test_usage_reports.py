@@ -127,3 +127,12 @@ def test_rankings_match_oracle_on_both_join_plans(spark, request, which):
                          duck_rows(con, R.TOP_PREMIUM_FROM_RAW_SQL), ordered=True)
         assert_same_rows(spark_rows(R.premium_top_by_city(spark, data_dir, max_broadcast_rows=max_rows)),
                          duck_rows(con, R.PREMIUM_TOP_BY_CITY_SQL))
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_spark_sql_mart_matches_oracle(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(spark_rows(R.top_plan_groups_sql(spark, data_dir)),
+                     duck_rows(duck(data_dir), R.TOP_PREMIUM_SQL), ordered=True)
+    fewer = spark_rows(R.top_plan_groups_sql(spark, data_dir, plan="Basic", k=3))
+    assert len(fewer) == 3 and all(r[2] == "Basic" for r in fewer)

@@ -24,7 +24,7 @@ from usagelake.operators.cleaning import clean_usage as clean_rows
 from usagelake.operators.joins import MAX_BROADCAST_ROWS, has_at_most, join_subscribers, without_subscriber
 from usagelake.session import run_dir
 from usagelake.sources import files
-from usagelake.sources.tables import read_table
+from usagelake.sources.tables import read_table, register_views
 
 PREMIUM = "Premium"
 
@@ -162,6 +162,30 @@ ORDER BY total_usage_mb DESC, name ASC NULLS FIRST, city ASC NULLS FIRST
 LIMIT 10"""
 
 
+#: The mart as Spark SQL over the registered views, with the plan and the
+#: number of groups as named parameters.
+TOP_PLAN_GROUPS_SPARK_SQL = """
+SELECT s.name, s.city, s.plan,
+       CAST(SUM(CAST(u.usage_mb AS DECIMAL(18,6))) AS DOUBLE) AS total_usage_mb
+FROM usage_raw u JOIN subscribers s ON u.user_id = s.user_id
+WHERE u.usage_mb > 0 AND NOT isnan(u.usage_mb)
+  AND u.event_time IS NOT NULL AND NOT contains(u.event_time, 'FORMAT_SALAH')
+  AND s.plan = :plan
+GROUP BY s.name, s.city, s.plan
+ORDER BY total_usage_mb DESC, s.name ASC NULLS FIRST, s.city ASC NULLS FIRST
+LIMIT :k"""
+
+
+def top_plan_groups_sql(spark: SparkSession, data_dir: str, plan: str = PREMIUM, k: int = 10) -> DataFrame:
+    """The mart through Spark SQL: the tables are registered as views and the
+    query binds ``plan`` and ``k`` as parameters (never spliced into the
+    text).  Catalyst plans it like the DataFrame version: filters pushed into
+    both scans, a size-checked broadcast join, partial aggregation and a
+    top-k."""
+    register_views(spark, data_dir, ["usage_raw", "subscribers"])
+    return spark.sql(TOP_PLAN_GROUPS_SPARK_SQL, args={"plan": plan, "k": k})
+
+
 def top_premium_from_raw(spark: SparkSession, data_dir: str, k: int = 10,
                          max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The same ranking straight from raw usage, without the plan column."""

@@ -27,3 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def row_count(spark: SparkSession, data_dir: str, name: str) -> int:
     """Number of rows of a table; Parquet answers this from file footers."""
     return read_table(spark, data_dir, name).count()
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the tables of ``data_dir`` as temporary views under their own
+    names, for Spark SQL; returns the names registered."""
+    registered = []
+    for name in names or list(schemas.TABLES):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
