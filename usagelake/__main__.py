@@ -86,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
             spark, read_table(spark, args.data, "landing_files"), read_table(spark, args.data, "landing_lines"),
             read_table(spark, args.data, "subscribers"), args.out, args.first_day, args.last_day,
             business_dates=args.business_date)
-        summary = {"job": "daily-load", "rows_loaded": run.rows_loaded, "mart": run.mart}
+        summary = {"job": "daily-load", "rows_loaded": run.rows_loaded, "mart": run.mart_file or run.mart}
     elif args.command == "backfill":
         loaded = warehouse.daily_backfill(spark, args.data, args.first_day, args.last_day, target=args.out)
         summary = {"job": "backfill", "table": args.out, "rows": loaded.count()}

@@ -207,6 +207,7 @@ class DailyLoad:
     rejects: str
     mart: str
     rows_loaded: int
+    mart_file: str = ""
 
 
 def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_lines: DataFrame,
@@ -275,6 +276,7 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
     dim = spark.read.schema(schemas.SUBSCRIBERS).parquet(out.dimension)
     mart = rank_plan_groups(fact, dim, k=k)
     files.write_single_csv(mart, out.mart)
+    out.mart_file = next(iter(spark.read.text(out.mart).inputFiles()), "")
     return out
 
 
