@@ -100,3 +100,40 @@ def test_random_megabytes_round_half_even(spark):
     got = [r[0] for r in df.select(mb_to_gb_exact("mb")).collect()]
     assert got == [round(v / 1024, 2) for v in values]
     assert not any(math.isnan(g) for g in got)
+
+
+def _time_text(rnd: random.Random) -> str:
+    y = rnd.choice([2024, 2026, 999, 12026])
+    mo, d = rnd.randint(0, 13), rnd.randint(0, 32)
+    h, mi, s = rnd.randint(0, 25), rnd.randint(0, 61), rnd.randint(0, 61)
+    text = f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}"
+    roll = rnd.random()
+    if roll < 0.1:
+        text = text.replace(" ", "T")
+    elif roll < 0.2:
+        text = " " + text
+    elif roll < 0.25:
+        text = text[:-3]
+    elif roll < 0.3:
+        text = text.replace("-", "/")
+    return text
+
+
+def test_random_event_times_parse_like_strptime(spark):
+    import datetime as dt
+    import re
+    rnd = random.Random(11)
+    texts = [_time_text(rnd) for _ in range(4000)]
+
+    def by_hand(t):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", t):
+            return None
+        try:
+            return dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+
+    from usagelake.functions.timefmt import parse_event_time
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    got = [(r.id, r[1]) for r in df.select("id", parse_event_time("t")).collect()]
+    assert_same_rows(got, [(i, by_hand(t)) for i, t in enumerate(texts)])
