@@ -156,3 +156,12 @@ def test_strict_time_parse_raises_on_bad_text(spark):
     bad = spark.createDataFrame([("2026-02-30 00:00:00",)], "t string")
     with pytest.raises(Exception):
         bad.select(parse_event_time_strict("t")).collect()
+
+
+def test_command_line_daily_load_for_one_day(spark, sf_small, tmp_path, capsys):
+    from usagelake.__main__ import main
+    out = str(tmp_path / "daily")
+    assert main(["daily-load", "--data", sf_small, "--out", out, "--business-date", "2026-03-05"]) == 0
+    assert '"job": "daily-load"' in capsys.readouterr().out
+    audit = spark.read.parquet(f"{out}/audit").collect()
+    assert audit and all(r.file_name.endswith("_20260305.csv") for r in audit)

@@ -49,10 +49,11 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("daily-load", help="audit, quarantine, parse, clean, load and export the mart")
     p.add_argument("--data", required=True)
     p.add_argument("--out", required=True)
-    p.add_argument("--first-day", type=_day, default=landing_jobs.AUDIT_FIRST_DAY)
-    p.add_argument("--last-day", type=_day, default=landing_jobs.AUDIT_LAST_DAY)
+    p.add_argument("--first-day", type=_day, help="first day the audit expects files for")
+    p.add_argument("--last-day", type=_day, help="last day the audit expects files for")
     p.add_argument("--business-date", type=_day, action="append",
-                   help="load only the files of this business day (repeatable)")
+                   help="load only the files of this business day (repeatable); the audit then expects "
+                        "files for these days unless --first-day/--last-day say otherwise")
 
     p = sub.add_parser("backfill", help="replace the usage fact's day partitions of a date range")
     p.add_argument("--data", required=True)
@@ -82,10 +83,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"usagelake-{args.command}")
 
     if args.command == "daily-load":
+        dates = args.business_date or []
+        first = args.first_day or (min(dates) if dates else landing_jobs.AUDIT_FIRST_DAY)
+        last = args.last_day or (max(dates) if dates else landing_jobs.AUDIT_LAST_DAY)
         run = warehouse.run_daily_cdr_load(
             spark, read_table(spark, args.data, "landing_files"), read_table(spark, args.data, "landing_lines"),
-            read_table(spark, args.data, "subscribers"), args.out, args.first_day, args.last_day,
-            business_dates=args.business_date)
+            read_table(spark, args.data, "subscribers"), args.out, first, last, business_dates=dates or None)
         summary = {"job": "daily-load", "rows_loaded": run.rows_loaded, "mart": run.mart_file or run.mart}
     elif args.command == "backfill":
         loaded = warehouse.daily_backfill(spark, args.data, args.first_day, args.last_day, target=args.out)
