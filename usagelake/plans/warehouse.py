@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 
 # ------------------------------------------------------------- dimension
 
+LOAD_SUBSCRIBER_DIM_SQL = "SELECT user_id, name, city, plan FROM subscribers"
+
+
 def load_subscriber_dim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the subscriber dimension with the current subscribers, values
     unchanged; returns the table as stored."""
@@ -65,6 +68,16 @@ def append_usage_fact(usage: DataFrame, table: str, rejects: str) -> FactLoad:
     return FactLoad(table, rejects, written)
 
 
+LOAD_USAGE_FACT_SQL = """WITH clean AS (
+  SELECT * FROM usage_raw
+  WHERE usage_mb IS NOT NULL AND CAST(usage_mb AS VARCHAR) NOT IN ('nan', '-nan') AND usage_mb > 0
+    AND event_time IS NOT NULL AND NOT contains(event_time, 'FORMAT_SALAH')),
+t AS (SELECT *, CASE WHEN regexp_full_match(event_time,
+        '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+      THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END AS ts FROM clean)
+SELECT trx_id, user_id, ts AS event_time, usage_mb, network FROM t WHERE ts IS NOT NULL"""
+
+
 def load_usage_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append clean usage with parsed times to a usage fact table; returns
     the table (a fresh one unless ``target`` names an existing table)."""
