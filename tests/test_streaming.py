@@ -211,3 +211,31 @@ def test_running_counts_with_snapshots_over_many_batches(spark, odd_dir, tmp_pat
     snapshots = sorted(p.name for p in (tmp_path / "u" / "snapshots").iterdir() if p.name.startswith("upto="))
     assert snapshots == ["upto=2", "upto=5"]
     assert_same_rows(spark_rows(S.read_user_counts(spark, str(tmp_path / "u"))), _user_counts(duck(odd_dir)))
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+def test_message_delivery_lag_by_hand(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    rows = duck(data_dir).execute("SELECT topic_partition, broker_ts, value FROM usage_messages").fetchall()
+    groups = {}
+    for p, broker, v in rows:
+        trx, user, t, usage, valid = decode_by_hand(v)
+        if not valid or t is None or len(t) != 19:
+            continue
+        try:
+            ts = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            continue
+        lag = (broker - ts).total_seconds()
+        groups.setdefault((p, ts.date()), []).append(int(math.floor(lag)) if lag >= 0 else -int(math.floor(-lag)))
+    got = {(r.topic_partition, r.day): r for r in J.message_delivery_lag(spark, data_dir).collect()}
+    assert set(got) == set(groups)
+    for key, lags in groups.items():
+        r = got[key]
+        lags.sort()
+        n = len(lags)
+        assert r.messages == n
+        assert abs(r.late_share - sum(1 for x in lags if x > 3600) / n) < 1e-9
+        for q, v in ((0.5, r.p50_lag_seconds), (0.95, r.p95_lag_seconds)):
+            lo, hi = lags.index(v) + 1, n - lags[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1

@@ -9,9 +9,10 @@ folders resumes after the last processed offset.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from usagelake.functions.messages import encode_usage
-from usagelake.functions.timefmt import format_seconds
+from usagelake.functions.messages import encode_usage, with_decoded_usage
+from usagelake.functions.timefmt import format_seconds, parse_event_time
 from usagelake.operators.cleaning import clean_usage
 from usagelake.session import run_dir
 from usagelake.sources.tables import read_table
@@ -81,6 +82,32 @@ def format_broker_time(spark: SparkSession, data_dir: str) -> DataFrame:
                            format_seconds("broker_ts").alias("broker_time"))
 
 
+def message_delivery_lag(spark: SparkSession, data_dir: str, late_after_seconds: int = 3600,
+                         accuracy: int = 10_000) -> DataFrame:
+    """Per topic partition and event day: accepted messages with a valid
+    event time, the approximate median and 95th percentile of how many
+    seconds the broker stored them after their event time, and the share
+    that arrived more than ``late_after_seconds`` late - how late stream
+    events arrive, for sizing watermarks and alert delays.
+
+    Rejected messages and invalid times are skipped by conditional
+    aggregates (a filter on decoded fields would repeat the JSON parse), and
+    groups left empty are dropped after the aggregation."""
+    messages = read_table(spark, data_dir, "usage_messages").select("topic_partition", "broker_ts", "value")
+    timed = with_decoded_usage(messages).withColumn(
+        "_ts", F.when(F.col("valid"), parse_event_time("event_time")))
+    lag = F.timestamp_diff("SECOND", F.col("_ts"), F.col("broker_ts"))
+    grouped = timed.withColumn("_lag", lag).groupBy("topic_partition", F.to_date("_ts").alias("day")).agg(
+        F.count("_lag").alias("messages"),
+        F.percentile_approx("_lag", [0.5, 0.95], accuracy).alias("_q"),
+        F.avg(F.when(F.col("_lag").isNotNull(), (F.col("_lag") > late_after_seconds).cast("double")))
+         .alias("late_share"))
+    return (grouped.where(F.col("messages") > 0)
+            .select("topic_partition", "day", "messages",
+                    F.col("_q")[0].alias("p50_lag_seconds"), F.col("_q")[1].alias("p95_lag_seconds"),
+                    "late_share"))
+
+
 # ----------------------------------------------------------------- publish
 
 def usage_messages_of(clean: DataFrame) -> DataFrame:
