@@ -136,3 +136,20 @@ def test_spark_sql_mart_matches_oracle(spark, request, which):
                      duck_rows(duck(data_dir), R.TOP_PREMIUM_SQL), ordered=True)
     fewer = spark_rows(R.top_plan_groups_sql(spark, data_dir, plan="Basic", k=3))
     assert len(fewer) == 3 and all(r[2] == "Basic" for r in fewer)
+
+
+def test_usage_tiers_by_plan(spark, sf_medium):
+    rows = R.usage_tiers_by_plan(spark, sf_medium).collect()
+    low, high = rows[0].light_below_mb, rows[0].heavy_above_mb
+    con = duck(sf_medium)
+    per_user = con.execute(
+        "SELECT s.plan, CAST(SUM(CAST(u.usage_mb AS DECIMAL(18,6))) AS DOUBLE) t FROM usage_raw u "
+        "JOIN subscribers s USING (user_id) WHERE u.usage_mb > 0 AND CAST(u.usage_mb AS VARCHAR) NOT IN "
+        "('nan', '-nan') AND u.event_time IS NOT NULL AND NOT contains(u.event_time, 'FORMAT_SALAH') "
+        "GROUP BY u.user_id, s.plan").fetchall()
+    expected = {}
+    for plan, t in per_user:
+        tier = "light" if t < low else "heavy" if t > high else "medium"
+        expected[(plan, tier)] = expected.get((plan, tier), 0) + 1
+    assert {(r.plan, r.tier): r.subscribers for r in rows} == expected
+    assert low <= high

@@ -407,6 +407,33 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str,
                  F.approx_count_distinct("user_id", rsd).alias("users")))
 
 
+def usage_tiers_by_plan(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Subscribers per plan in three usage tiers, to judge whether plans fit
+    how subscribers use them.
+
+    Each subscriber's exact total clean usage is placed against the
+    approximate 1/3 and 2/3 quantiles of all subscribers' totals: ``light``
+    below the first, ``heavy`` above the second, ``medium`` between.  The
+    two cut points are the only values brought to the driver.  One row per
+    (plan, tier) with subscribers, their total usage and the cut points."""
+    clean = clean_rows(_usage(spark, data_dir)).where(F.col("user_id").isNotNull())
+    per_user = A.partial_totals(clean, ["user_id"]).select(
+        "user_id", F.col("_total").cast("double").alias("total_usage_mb"))
+    dim = _subscribers(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id", "plan")
+    subscribed = per_user.join(dim, "user_id")
+    cuts = subscribed.agg(F.percentile_approx("total_usage_mb", [1 / 3, 2 / 3], accuracy)).first()[0]
+    low, high = (cuts or [None, None])
+    total = F.col("total_usage_mb")
+    tier = (F.when(total < F.lit(low), F.lit("light")).when(total > F.lit(high), F.lit("heavy"))
+            .otherwise(F.lit("medium")))
+    tiered = subscribed.withColumn("tier", tier)
+    return (tiered.groupBy("plan", "tier")
+            .agg(F.count(F.lit(1)).alias("subscribers"),
+                 F.sum(F.col("total_usage_mb").cast("decimal(28,6)")).cast("double").alias("total_usage_mb"))
+            .withColumn("light_below_mb", F.lit(low).cast("double"))
+            .withColumn("heavy_above_mb", F.lit(high).cast("double")))
+
+
 # ------------------------------------------------------- per-row derivations
 
 USAGE_GB_CONVERSION_SQL = f"""WITH {_CLEAN}
