@@ -36,7 +36,8 @@ REPORTS = [usage_reports.top_premium_from_raw, usage_reports.heavy_users_top_k,
            usage_reports.approx_usage_quantiles_by_plan, usage_reports.approx_distinct_users_per_day,
            quality_reports.defect_summary, quality_reports.hot_event_times, skew_jobs.salted_minute_totals,
            etl_jobs.daily_network_usage, landing_jobs.parse_landing_lines, landing_jobs.late_landing_lines,
-           stream_jobs.decode_usage_messages]
+           landing_jobs.switch_daily_volume, landing_jobs.audit_landing_files, usage_reports.usage_tiers_by_plan,
+           stream_jobs.decode_usage_messages, stream_jobs.message_delivery_lag]
 
 
 @pytest.mark.parametrize("fn", REPORTS, ids=[f.__name__ for f in REPORTS])
