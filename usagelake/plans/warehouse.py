@@ -293,8 +293,6 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
     return out
 
 
-DAILY_MART_COLUMNS = ("name", "city", "plan", "total_usage_mb")
-
 
 def daily_cdr_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily batch job over the landing files; returns the exported mart
