@@ -165,3 +165,14 @@ def test_command_line_daily_load_for_one_day(spark, sf_small, tmp_path, capsys):
     assert '"job": "daily-load"' in capsys.readouterr().out
     audit = spark.read.parquet(f"{out}/audit").collect()
     assert audit and all(r.file_name.endswith("_20260305.csv") for r in audit)
+
+
+def test_command_line_backfill_is_idempotent(spark, sf_small, tmp_path, capsys):
+    from usagelake.__main__ import main
+    out = str(tmp_path / "fact")
+    args = ["backfill", "--data", sf_small, "--out", out, "--first-day", "2026-03-01", "--last-day", "2026-03-30"]
+    assert main(args) == 0
+    first = spark.read.parquet(out).count()
+    assert main(args) == 0
+    assert spark.read.parquet(out).count() == first > 0
+    assert capsys.readouterr().out.count('"job": "backfill"') == 2
