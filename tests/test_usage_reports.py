@@ -153,3 +153,9 @@ def test_usage_tiers_by_plan(spark, sf_medium):
         expected[(plan, tier)] = expected.get((plan, tier), 0) + 1
     assert {(r.plan, r.tier): r.subscribers for r in rows} == expected
     assert low <= high
+
+
+def test_enrichment_on_both_join_plans(spark, odd_dir):
+    expected = duck_rows(duck(odd_dir), R.USAGE_WITH_SUBSCRIBER_SQL)
+    for max_rows in (500_000, 0):
+        assert_same_rows(spark_rows(R.usage_with_subscriber(spark, odd_dir, max_broadcast_rows=max_rows)), expected)
