@@ -2,9 +2,9 @@
 
 Totals are exact decimal sums (see ``functions.measures``).  Aggregations
 rely on Spark's partial (map-side) aggregation, which collapses a hot key to
-one partial row per task before the shuffle.  Reports that need subscriber
-attributes aggregate usage per subscriber first and join afterwards, so the
-join sees one row per subscriber instead of one per usage record.
+one partial row per task before the shuffle.  ``partial_totals`` keeps
+per-key totals as decimals so they can be joined and re-aggregated (for
+example per subscriber, then per city) without losing exactness.
 """
 
 from __future__ import annotations

@@ -3,9 +3,11 @@
 Every report reads ``usage_raw`` (and ``subscribers`` where it needs
 subscriber attributes) from a data folder, cleans with the same rule and
 aggregates with exact decimal sums.  Reports that group by subscriber
-attributes first total usage per subscriber id (a partial aggregation that
-collapses hot subscribers before any shuffle) and join that much smaller
-result to the dimension.
+attributes join usage to a broadcast copy of the dimension when a bounded
+count proves it small; otherwise, and whenever distinct subscribers are
+counted, they first total usage per subscriber id (a partial aggregation
+that collapses hot subscribers before any shuffle) and join that result to
+the dimension one row per subscriber.
 
 Each ``*_SQL`` constant states the same result in SQL over tables registered
 under their own names; the test suite runs it in DuckDB as an oracle.
