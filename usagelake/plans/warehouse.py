@@ -230,7 +230,9 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
                        business_dates: list[dt.date] | None = None) -> DailyLoad:
     """Run the daily batch over every listed landing file, or only over the
     files of ``business_dates`` (a scheduled daily run passes its own day;
-    the fact then replaces just the event days those files hold).
+    the fact then replaces just the event days those files hold).  The
+    lines may come from a line listing or straight from the CDR text files
+    (``sources.files.read_landing_text``).
 
     Steps, each writing its own output below ``root``:
 
@@ -248,6 +250,9 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
     out = DailyLoad(root, f"{root}/audit", f"{root}/quarantine", f"{root}/clean_csv",
                     f"{root}/dim_subscriber", f"{root}/fact_usage", f"{root}/rejects",
                     f"{root}/mart_top_premium", 0)
+    if "line_no" not in landing_lines.columns:
+        # Lines read straight from text files carry no line number.
+        landing_lines = landing_lines.withColumn("line_no", F.lit(None).cast("long"))
     if business_dates:
         landing_files = landing_files.where(F.col("business_date").isin(*business_dates))
         landing_lines = landing_lines.join(landing_files.select("file_name"), "file_name", "left_semi")
