@@ -176,3 +176,21 @@ def test_command_line_backfill_is_idempotent(spark, sf_small, tmp_path, capsys):
     assert main(args) == 0
     assert spark.read.parquet(out).count() == first > 0
     assert capsys.readouterr().out.count('"job": "backfill"') == 2
+
+
+def test_command_line_daily_load_from_text_files(spark, tmp_path, capsys):
+    from usagelake.__main__ import main
+    # Made-up listing, subscribers and one landing file.
+    data = tmp_path / "data"
+    spark.createDataFrame([("cdr_S1_20260301.csv", "S1", dt.date(2026, 3, 1), dt.datetime(2026, 3, 2))],
+                          "file_name string, switch_code string, business_date date, arrived_at timestamp_ntz") \
+        .write.parquet(str(data / "landing_files.parquet"))
+    spark.createDataFrame([("U1", "Ana", "Kota A", "Premium")], "user_id string, name string, city string, plan string") \
+        .write.parquet(str(data / "subscribers.parquet"))
+    text = tmp_path / "text"
+    text.mkdir()
+    (text / "cdr_S1_20260301.csv").write_text("trx_id,user_id,event_time,usage_mb,network\nT1,U1,2026-03-01 01:00:00,9.5,4G\n")
+    out = str(tmp_path / "run")
+    assert main(["daily-load", "--data", str(data), "--out", out, "--landing-text", str(text),
+                 "--business-date", "2026-03-01"]) == 0
+    assert '"rows_loaded": 1' in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Command line for the scheduled jobs.
 
     python -m usagelake daily-load  --data DIR --out DIR [--first-day D --last-day D]
+                                    [--business-date D] [--landing-text DIR]
     python -m usagelake backfill    --data DIR --out DIR --first-day D --last-day D
     python -m usagelake gated-etl   --data DIR --out DIR
     python -m usagelake report NAME --data DIR --out DIR        (any report, written as Parquet)
@@ -23,6 +24,7 @@ import sys
 from usagelake.plans import (etl_jobs, generation, landing_jobs, quality_reports, skew_jobs,
                              usage_reports, warehouse)
 from usagelake.session import build_session
+from usagelake.sources.files import read_landing_text
 from usagelake.sources.tables import read_table
 from usagelake.streaming import alerts as stream_alerts
 from usagelake.streaming import jobs as stream_jobs
@@ -51,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", required=True)
     p.add_argument("--first-day", type=_day, help="first day the audit expects files for")
     p.add_argument("--last-day", type=_day, help="last day the audit expects files for")
+    p.add_argument("--landing-text", help="read the landing lines from the CDR text files in this folder "
+                                         "instead of the landing_lines table")
     p.add_argument("--business-date", type=_day, action="append",
                    help="load only the files of this business day (repeatable); the audit then expects "
                         "files for these days unless --first-day/--last-day say otherwise")
@@ -86,8 +90,10 @@ def main(argv: list[str] | None = None) -> int:
         dates = args.business_date or []
         first = args.first_day or (min(dates) if dates else landing_jobs.AUDIT_FIRST_DAY)
         last = args.last_day or (max(dates) if dates else landing_jobs.AUDIT_LAST_DAY)
+        lines = (read_landing_text(spark, args.landing_text) if args.landing_text
+                 else read_table(spark, args.data, "landing_lines"))
         run = warehouse.run_daily_cdr_load(
-            spark, read_table(spark, args.data, "landing_files"), read_table(spark, args.data, "landing_lines"),
+            spark, read_table(spark, args.data, "landing_files"), lines,
             read_table(spark, args.data, "subscribers"), args.out, first, last, business_dates=dates or None)
         summary = {"job": "daily-load", "rows_loaded": run.rows_loaded, "mart": run.mart_file or run.mart}
     elif args.command == "backfill":
