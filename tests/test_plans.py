@@ -90,3 +90,10 @@ def test_interval_on_day_fact_prunes_partitions(spark, sf_small, tmp_path):
 def test_decode_parses_json_once(spark, sf_small):
     plan = plan_of(stream_jobs.decode_usage_messages(spark, sf_small))
     assert plan.count("from_json(") == 1
+
+
+def test_line_parse_splits_each_line_once(spark, sf_small):
+    plan = plan_of(landing_jobs.parse_landing_lines(spark, sf_small))
+    # One projection holds the split: the quote-aware form and the plain form
+    # for lines without quotes, each written once.
+    assert plan.count("split(") == 2
