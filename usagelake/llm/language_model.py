@@ -21,12 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelake.llm.packed import blocks_of, documents_of, expand, range_cuts, squeeze
 from usagelake.llm.staging import stage
 from usagelake.llm.textbytes import Texts, mix, row_of, sums_by_row
 from usagelake.sources.tables import read_table
 
-BLOCK_BYTES = 4 << 20
-
 #: One block in so many gives the deleted documents for the weights.
 DELETED_SHARE = 16
 
@@ -65,50 +64,35 @@ def _names(tokens: np.ndarray, ends: np.ndarray, range_bits: int) -> Names:
                  *np.unique(mix(before * np.uint64(3) + tokens) >> unused << unused, return_inverse=True))
 
 
-def _squeeze(values: np.ndarray) -> bytes:
-    """Bytes by significance, so that the shuffle's compression finds the zeros."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _expand(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
-
-
-def _by_range(names: np.ndarray, range_bits: int) -> np.ndarray:
-    """Where each range of names begins and ends in a sorted array."""
-    firsts = np.arange(1, 1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
-    return np.concatenate([[0], np.searchsorted(names, firsts), [len(names)]])
-
-
 def exchange_counts(blocks: DataFrame, range_bits: int) -> DataFrame:
     """Corpus totals for the words and bigrams of every block, in the order of
     their names; block -1 has the number of tokens and of distinct words."""
-    def send(docs: pa.Table) -> pa.Table:
+    def send(block: pa.Table) -> pa.Table:
+        docs = documents_of(block)
         tokens, ends = _tokens(docs.column("text"))
         names = _names(tokens, ends, range_bits)
         learned = np.repeat(~docs.column("held_out").to_numpy(zero_copy_only=False), np.diff(ends))
-        columns = {"range": pa.array(np.arange(1 << range_bits), pa.int32()), "block": pa.array([docs.column("block")[0].as_py()] * (1 << range_bits), pa.int64())}
+        columns = {"range": pa.array(np.arange(1 << range_bits), pa.int32()), "block": pa.array([block.column("block")[0].as_py()] * (1 << range_bits), pa.int64())}
         for kind, known, which in (("words", names.words, names.word_of), ("bigrams", names.bigrams, names.bigram_of)):
             counts = np.bincount(which[learned], minlength=len(known)).astype(np.uint32)
-            cuts = _by_range(known, range_bits)
+            cuts = range_cuts(known, range_bits)
             parts = [(np.diff(known[a:b], prepend=np.uint64(0)), counts[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-            columns[kind] = pa.array([_squeeze(p[0]) for p in parts], pa.binary())
-            columns[f"{kind}_n"] = pa.array([_squeeze(p[1]) for p in parts], pa.binary())
+            columns[kind] = pa.array([squeeze(p[0]) for p in parts], pa.binary())
+            columns[f"{kind}_n"] = pa.array([squeeze(p[1]) for p in parts], pa.binary())
         return pa.table(columns)
 
     def total(rows: pa.Table) -> pa.Table:
         out = {"block": [*rows.column("block").to_pylist(), -1], "range": [rows.column("range")[0].as_py()] * (rows.num_rows + 1)}
         tokens = distinct = 0
         for kind in ("words", "bigrams"):
-            names = [np.cumsum(_expand(x, np.uint64), dtype=np.uint64) for x in rows.column(kind).to_pylist()]
-            counts = np.concatenate([_expand(x, np.uint32) for x in rows.column(f"{kind}_n").to_pylist()])
+            names = [np.cumsum(expand(x, np.uint64), dtype=np.uint64) for x in rows.column(kind).to_pylist()]
+            counts = np.concatenate([expand(x, np.uint32) for x in rows.column(f"{kind}_n").to_pylist()])
             known, which = np.unique(np.concatenate(names), return_inverse=True)
             totals = np.bincount(which, counts, minlength=len(known)).astype(np.uint64)
             if kind == "words":
                 tokens, distinct = int(totals.sum()), int((totals > 0).sum())
             ends = np.cumsum([len(x) for x in names])[:-1]
-            out[kind] = [_squeeze(x) for x in np.split(totals[which], ends)] + [None]
+            out[kind] = [squeeze(x) for x in np.split(totals[which], ends)] + [None]
         n = rows.num_rows
         return pa.table({"block": pa.array(out["block"], pa.int64()), "range": pa.array(out["range"], pa.int32()),
                          "words": pa.array(out["words"], pa.binary()), "bigrams": pa.array(out["bigrams"], pa.binary()),
@@ -180,10 +164,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     compared without ASCII case. Repeated rows are scored and counted each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), "held_out")
-    size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    n_blocks = size // BLOCK_BYTES + 1
+    blocks, n_blocks = blocks_of(docs)
     range_bits = min(max(1, n_blocks.bit_length()), 20)
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
     totals = stage(exchange_counts(blocks, range_bits), "counts")
     tokens, distinct = totals.filter("block = -1").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
@@ -191,10 +173,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
         names_of, ends = _tokens(docs.column("text"))
         names = _names(names_of, ends, range_bits)
         totals = totals.sort_by("range")
-        words, bigrams = (np.concatenate([_expand(x, np.uint64) for x in totals.column(c).to_pylist()]) for c in ("words", "bigrams"))
+        words, bigrams = (np.concatenate([expand(x, np.uint64) for x in totals.column(c).to_pylist()]) for c in ("words", "bigrams"))
         return ends, names, _look_up(names, ends, words, bigrams)
 
     def compare(docs: pa.Table, totals: pa.Table) -> pa.Table:
+        docs = documents_of(docs)
         ends, names, counts = look_up(docs, totals)
         learned = np.repeat(~docs.column("held_out").to_numpy(zero_copy_only=False), np.diff(ends))
         counts = Counts(*((a - b)[learned] for a, b in zip(counts, _own_counts(names, ends))))
@@ -216,6 +199,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     weights = learn_weights(histogram)
 
     def score(docs: pa.Table, totals: pa.Table) -> pa.Table:
+        docs = documents_of(docs)
         ends, _, counts = look_up(docs, totals)
         word, bigram, level = _estimates(counts, tokens, distinct)
         weight = weights[level]
