@@ -9,9 +9,9 @@ verified on their full sets.
 
 Groups of near copies may be large, so a band does not emit all its pairs.
 Documents with equal sets are one node. In each round every node of a band is
-compared with one pivot of the band, and linked nodes merge. Only where a band
-still holds several groups after that, all pairs between these groups are
-compared, so that no link between groups is lost.
+compared with one pivot of the band, and linked nodes merge. Where a band still
+holds several groups after that, the nodes outside the largest are compared
+with all others in blocks, so that no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ REGISTERS = BANDS * ROWS
 #: Rounds with one pivot per band before the remaining groups are compared.
 PIVOT_ROUNDS = 2
 
+#: Nodes per side that one task compares at a time in the last round.
+BLOCK_NODES = 2000
+
 _FACTORS = np.random.default_rng(6).integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: Buckets of 32,768 bits in the filter for documents with candidates (8 MB).
@@ -191,9 +194,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if turn < PIVOT_ROUNDS:
             pairs = (groups.join(mixed.select("band", F.col("pivot.node").alias("a"), F.col("pivot.root").alias("root_a")), "band")
                      .filter("root != root_a").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+            new = stage(_verified(worth_verifying(pairs), sets, percent), "links")
         else:
-            pairs = _between_groups(groups.join(mixed.select("band"), "band"), candidates)
-        new = stage(_verified(worth_verifying(pairs), sets, percent), "links")
+            new = stage(_between_groups(groups, stage(mixed, "mixed-bands"), sets, percent), "links")
         links = new if links is None else links.union(new)
         roots = components(links)
         groups = stage(members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")), "groups")
@@ -205,16 +208,53 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def _between_groups(groups: DataFrame, candidates: DataFrame) -> DataFrame:
-    """All pairs of a band whose nodes belong to different groups, each pair in
-    the first band that it shares only."""
-    bands = F.array(*(F.xxhash64(F.lit(b), *(F.col("registers")[b * ROWS + r] for r in range(ROWS))) for b in range(BANDS)))
-    rows = groups.join(candidates.select("node", bands.alias("bands")), "node")
-    a, b = (rows.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "bands"))) for x in "ab")
-    first = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True)
-    return (a.join(b, (a.band == b.band) & (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
-                   & (F.element_at("bands_a", first.cast("int")) == a.band))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+def _between_groups(members: DataFrame, mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between nodes of different groups that share a band.
+
+    Groups that share bands form a cluster. Its nodes outside the largest group
+    are compared with all its nodes, block by block, inside the tasks; only
+    links leave them.
+    """
+    near = members.join(mixed.select("band", "low"), "band")
+    clusters = components(near.select(F.col("root").alias("a"), F.col("low").alias("b")).distinct())
+    nodes = (near.select("node", "root").distinct()
+             .join(clusters.select(F.col("node").alias("_group"), F.col("root").alias("cluster")), F.col("root") == F.col("_group"), "left")
+             .select("node", "root", F.coalesce("cluster", "root").alias("cluster")))
+    sizes = (nodes.groupBy("cluster", "root").agg(F.count("*").alias("n")).groupBy("cluster")
+             .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("n").alias("n_all"), F.max("n").alias("n_largest"))
+             .withColumn("blocks", F.ceil(F.col("n_all") / BLOCK_NODES).cast("int"))
+             .withColumn("query_blocks", F.ceil((F.col("n_all") - F.col("n_largest")) / BLOCK_NODES).cast("int")))
+    nodes = stage(nodes.join(sizes, "cluster").join(sets, "node"), "mixed-groups")
+
+    def spread(blocks: Column, other: Column, name: str, other_name: str) -> list[Column]:
+        own = F.pmod(F.xxhash64("node"), blocks).cast("int").alias(name)
+        return [own, F.explode(F.sequence(F.lit(0), other - 1)).alias(other_name)]
+
+    queries = (nodes.filter("root != largest")
+               .select("cluster", "node", "root", "shingles", *spread(F.col("query_blocks"), F.col("blocks"), "query_block", "block")))
+    against = nodes.select("cluster", "node", "root", "shingles", *spread(F.col("blocks"), F.col("query_blocks"), "block", "query_block"))
+
+    def compare(queries: pa.Table, against: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in against.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        nodes, roots = (against.column(c).to_numpy() for c in ("node", "root"))
+        items = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        order = np.argsort(items, kind="stable")
+        items, owners = items[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        a, b = [], []
+        for node, root, x in zip(queries.column("node").to_pylist(), queries.column("root").to_pylist(), queries.column("shingles")):
+            x = np.frombuffer(x.as_buffer(), np.uint64)
+            low, high = np.searchsorted(items, x), np.searchsorted(items, x, "right")
+            counts = high - low
+            entry = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+            common = np.bincount(owners[entry], minlength=len(sets))
+            linked = (100 * common >= percent * (len(x) + sizes - common)) & (roots != root)
+            b += nodes[linked].tolist()
+            a += [node] * (len(b) - len(a))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    keys = ("cluster", "query_block", "block")
+    return queries.groupBy(*keys).cogroup(against.groupBy(*keys)).applyInArrow(compare, "a bigint, b bigint")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
