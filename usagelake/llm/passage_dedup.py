@@ -149,9 +149,12 @@ def equal_prefix_groups(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.nd
     begins = np.searchsorted(first, symbols[1:]) + (symbols[1:] == 0)
     boundaries = np.flatnonzero(divided)[1:]
     for _ in range(1, depth):
-        longer = np.concatenate([begin + np.searchsorted(stand, boundaries) for begin, stand in zip(begins, stands)])
-        boundaries = np.unique(longer[~divided[longer]])
-        divided[boundaries] = True
+        found = []
+        for begin, stand in zip(begins, stands):
+            longer = begin + np.searchsorted(stand, boundaries)
+            found.append(np.unique(longer[~divided[longer]]))
+            divided[found[-1]] = True
+        boundaries = np.sort(np.concatenate(found))
         if not len(boundaries):
             break
     return suffixes, divided[:n]
@@ -185,7 +188,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     blocks, n_blocks = blocks_of(docs)
-    range_bits = min(max(1, n_blocks.bit_length()), 20)
+    range_bits = min(n_blocks.bit_length() + 3, 20)
     ranges = np.arange(1 << range_bits)
 
     def rows(block: pa.Table, entries: Entries, extra: dict[str, pa.Array]) -> pa.Table:
