@@ -38,9 +38,10 @@ def _day(text: str) -> dt.date:
 
 def _report(name: str):
     for module in REPORT_MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
+        for known in (f"{name}_report", name):
+            fn = getattr(module, known, None)
+            if callable(fn) and fn.__module__ == module.__name__:
+                return fn
     raise SystemExit(f"unknown report: {name}")
 
 

@@ -22,12 +22,13 @@ def alert_status(usage: str | Column = "usage_mb",
 
 def alert_message(status: str | Column = "status", user_id: str | Column = "user_id",
                   usage: str | Column = "usage_mb") -> Column:
-    """One readable line naming the user and the usage."""
+    """One readable line: who used how much, and for an alert by how much that
+    passes the threshold."""
     s = F.col(status) if isinstance(status, str) else status
     u = F.col(user_id) if isinstance(user_id, str) else user_id
     m = F.col(usage) if isinstance(usage, str) else usage
-    return F.when(s == ALERT, F.format_string("[ALERT] large usage: user %s used %s MB", u, m.cast("string"))) \
-            .otherwise(F.format_string("[NORMAL] usage from %s (%s MB)", u, m.cast("string")))
+    return F.when(s == ALERT, F.format_string("%s is %.2f MB over the limit of %.0f MB", u, m - ALERT_THRESHOLD_MB, F.lit(ALERT_THRESHOLD_MB))) \
+            .otherwise(F.format_string("%s stays within the limit with %.2f MB", u, m))
 
 
 def format_id(prefix: str, number: str | Column, width: int) -> Column:

@@ -2,7 +2,7 @@
 
 Summing doubles gives last digits that depend on row order, so a salted and
 a plain sum, or two runs with different partitioning, could disagree.  Sums
-here convert each value to ``DECIMAL(18,6)`` (rounding to 6 places), add
+here convert each value to ``DECIMAL(28,6)`` (rounding to 6 places), add
 exactly, and return a double, so every plan gives the same figure.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUM_DECIMAL = "decimal(18,6)"
+SUM_DECIMAL = "decimal(28,6)"
 
 
 def _col(c: str | Column) -> Column:
@@ -19,7 +19,7 @@ def _col(c: str | Column) -> Column:
 
 
 def as_exact(c: str | Column) -> Column:
-    """Value as ``DECIMAL(18,6)``; feed this to ``sum`` for exact partials."""
+    """Value as ``DECIMAL(28,6)``; feed this to ``sum`` for exact partials."""
     return _col(c).cast(SUM_DECIMAL)
 
 

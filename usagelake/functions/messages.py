@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PARSE_SCHEMA = ("trx_id variant, user_id variant, event_time variant, "
-                 "usage_mb variant, _corrupt string")
+_PARSE_SCHEMA = "array<struct<trx_id variant, user_id variant, event_time variant, usage_mb variant>>"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 #: Reasons a message is rejected, in the order they are checked.
@@ -56,15 +55,14 @@ def with_decoded_usage(df: DataFrame, value: str = "value") -> DataFrame:
     text = F.col(value).cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
     step1 = df.withColumn("_utf8", utf8).withColumn("_text", F.when(F.col("_utf8"), text))
-    step2 = step1.withColumn("_json", F.from_json("_text", _PARSE_SCHEMA,
-                                                  {"columnNameOfCorruptRecord": "_corrupt"}))
+    # Inside brackets the parser must read to the end, and a second value shows.
+    step2 = step1.withColumn("_json", F.from_json(F.concat(F.lit("["), "_text", F.lit("]")), _PARSE_SCHEMA,
+                                                  {"allowSingleQuotes": "false"}))
     j = F.col("_json")
-    # The parser stops after the first complete value, so text after the
-    # closing brace is caught here: the trimmed payload must end with it.
     trimmed = F.btrim(F.col("_text"), F.lit(" \t\n\r"))
-    is_object = (F.col("_utf8") & j.isNotNull() & j["_corrupt"].isNull()
-                 & trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")))
-    step3 = step2.withColumn("_object", is_object).withColumn("_obj", F.when(F.col("_object"), j))
+    is_object = F.coalesce(F.col("_utf8") & (F.size(j) == 1) & F.get(j, F.lit(0)).isNotNull()
+                 & trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")), F.lit(False))
+    step3 = step2.withColumn("_object", is_object).withColumn("_obj", F.when(F.col("_object"), F.get(j, F.lit(0))))
     obj = F.col("_obj")
     usage_is_number = F.coalesce(F.schema_of_variant(obj["usage_mb"]).rlike(_NUMERIC_TYPES), F.lit(False))
     step4 = step3.select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 #: Event-time text layout: ``yyyy-MM-dd HH:mm:ss``.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:

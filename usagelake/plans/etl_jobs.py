@@ -110,7 +110,6 @@ def run_gated_etl(spark: SparkSession, batches: DataFrame, records: DataFrame,
     loaded = files.append_counted(rows, warehouse)
     if status_table:
         status.write.mode("append").parquet(status_table)
-        status = spark.read.parquet(status_table)
     alerts = status.where(F.col("status") == ALERT).count()
     if alerts:
         log.critical("%d extract batches had no records; nothing was loaded for them", alerts)

@@ -64,11 +64,11 @@ CLEAN_USAGE_SQL = f"WITH {_CLEAN} SELECT * FROM clean"
 def clean_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean usage rows, exported as CSV with one header per part file.
 
-    The export is read back with the same CSV options, so the returned rows
-    are exactly what a consumer of the files sees."""
+    Returns the rows themselves, so texts with line breaks stay whole."""
     out = out_dir or run_dir(spark, "clean_usage")
-    files.write_csv(clean_rows(_usage(spark, data_dir)), out)
-    return files.read_csv(spark, out, schema=_usage(spark, data_dir).schema)
+    clean = clean_rows(_usage(spark, data_dir))
+    files.write_csv(clean, out)
+    return clean
 
 
 CLEAN_ROW_COUNT_SQL = f"WITH {_CLEAN} SELECT count(*) AS rows FROM clean"
@@ -358,17 +358,6 @@ def usage_with_subscriber(spark: SparkSession, data_dir: str,
 QUANTILE_RANKS = (0.5, 0.95)
 
 
-def plan_quantiles_joined(clean: DataFrame, dim: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quantiles by plan after a row-level join to a dimension small enough
-    to broadcast: ``percentile_approx`` keeps a bounded sketch per plan and
-    task; with ``accuracy`` 10,000 the rank error is at most 0.01%."""
-    joined = clean.join(F.broadcast(dim), "user_id")
-    q = F.percentile_approx("usage_mb", list(QUANTILE_RANKS), accuracy)
-    return (joined.groupBy("plan").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
-            .select("plan", "rows", F.col("_q")[0].alias("p50_usage_mb"),
-                    F.col("_q")[1].alias("p95_usage_mb")))
-
-
 def plan_quantiles_by_sketch(clean: DataFrame, dim: DataFrame, k: int = 1000) -> DataFrame:
     """Quantiles by plan without joining usage rows: each subscriber's usage
     is summarised in a KLL sketch (bounded size, partial aggregation keeps
@@ -386,19 +375,14 @@ def plan_quantiles_by_sketch(clean: DataFrame, dim: DataFrame, k: int = 1000) ->
         F.kll_sketch_get_quantile_double("_sketch", F.lit(QUANTILE_RANKS[1])).alias("p95_usage_mb"))
 
 
-def approx_usage_quantiles_by_plan(spark: SparkSession, data_dir: str,
-                                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def approx_usage_quantiles_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subscriber plan: exact row count and approximate median and 95th
     percentile of clean record usage.
 
-    When a bounded count shows the (user id, plan) dimension is small, usage
-    rows join its broadcast copy and ``percentile_approx`` runs per plan;
-    otherwise per-subscriber sketches are merged per plan, so no usage row is
-    shuffled for a join."""
+    Per-subscriber sketches are merged per plan, so no usage row is shuffled
+    for a join, and the result does not depend on the number of subscribers."""
     clean = clean_rows(_usage(spark, data_dir))
     dim = _subscribers(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id", "plan")
-    if has_at_most(dim, max_broadcast_rows):
-        return plan_quantiles_joined(clean, dim)
     return plan_quantiles_by_sketch(clean, dim)
 
 

@@ -138,7 +138,9 @@ def replace_days(spark: SparkSession, rows: DataFrame, table: str,
 
 
 def read_day_fact(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(DAY_FACT).parquet(table).select(*FACT_COLUMNS)
+    """A fact partitioned by day, with or without business dates above them."""
+    schema = T.StructType([*DAY_FACT.fields, T.StructField("business_date", T.DateType())])
+    return spark.read.schema(schema).parquet(table).select(*FACT_COLUMNS)
 
 
 DAILY_BACKFILL_SQL = """WITH clean AS (
@@ -190,7 +192,7 @@ def in_interval(fact_rows: DataFrame, start: dt.datetime, end: dt.datetime,
     fact the matching ``day`` range is added too, so the scan prunes
     partitions."""
     ts = F.col(column)
-    lo, hi = (F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for t in (start, end))
+    lo, hi = (F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz") for t in (start, end))
     cond = (ts >= lo) & (ts < hi)
     if "day" in fact_rows.columns:
         cond = cond & F.col("day").between(F.lit(start.date()), F.lit(end.date()))
@@ -230,7 +232,8 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
                        business_dates: list[dt.date] | None = None) -> DailyLoad:
     """Run the daily batch over every listed landing file, or only over the
     files of ``business_dates`` (a scheduled daily run passes its own day;
-    the fact then replaces just the event days those files hold).  The
+    the fact then replaces just the rows of those files, so late lines of
+    other days stay).  The
     lines may come from a line listing or straight from the CDR text files
     (``sources.files.read_landing_text``).
 
@@ -242,7 +245,8 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
        later steps do not re-read or re-parse the text;
     4. clean usage written as CSV with one header per part file;
     5. subscriber dimension replaced;
-    6. fact rows with valid times written by day, replacing the loaded days;
+    6. fact rows with valid times written by business date and day, replacing
+       the business dates of this run, or everything in a full run;
        unparseable lines and clean rows with invalid times go to rejects;
     7. the top-``k`` Premium mart, from the loaded fact and dimension,
        written as one CSV file in rank order.
@@ -267,27 +271,35 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
         lambda: LD.quarantine_lines(landing_lines, marker).write.mode("overwrite").parquet(out.quarantine),
         lambda: LD.parse_lines(listed).write.mode("overwrite").parquet(staging),
         lambda: files.replace_table(subscribers, out.dimension))
-    parsed = spark.read.parquet(staging)
+    parsed = spark.read.parquet(staging).join(landing_files.select("file_name", "business_date"), "file_name")
 
     unparsed = parsed.where(~F.col("ok")).select(
         "file_name", "line_no", "line", F.lit("malformed line").alias("reason"))
-    usage = parsed.where(F.col("ok")).select("file_name", "line_no", "line",
+    usage = parsed.where(F.col("ok")).select("file_name", "line_no", "line", "business_date",
                                              *schemas.USAGE_RAW.fieldNames())
     clean = clean_usage(usage, marker)
     good, bad_time = split_valid_times(clean)
     bad = bad_time.select("file_name", "line_no", "line", F.lit("invalid event time").alias("reason"))
-    fact_rows = with_day(good.select(*schemas.USAGE_FACT.fieldNames()))
-    obs = Observation("fact_rows")
+    fact_rows = with_day(good.select("business_date", *schemas.USAGE_FACT.fieldNames()))
+    counts = []
+
+    def replace(rows: DataFrame, path: str, *keys: str) -> None:
+        counts.append(Observation())
+        (by_day(rows).observe(counts[-1], F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path))
 
     def write_fact() -> None:
-        (by_day(fact_rows).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out.fact))
+        if not business_dates:
+            replace(fact_rows, out.fact, "business_date", "day")
+        for date in business_dates or []:
+            rows = fact_rows.where(F.col("business_date") == F.lit(date)).drop("business_date")
+            replace(rows, f"{out.fact}/business_date={date}", "day")
 
     run_concurrently(
         lambda: files.write_csv(clean.select(*schemas.USAGE_RAW.fieldNames()), out.clean_csv),
         lambda: unparsed.unionByName(bad).write.mode("overwrite").parquet(out.rejects),
         write_fact)
-    out.rows_loaded = int(obs.get["rows"])
+    out.rows_loaded = sum(int(c.get["rows"]) for c in counts)
     log.info("daily load wrote %d fact rows to %s", out.rows_loaded, out.fact)
 
     fact = read_day_fact(spark, out.fact)
@@ -306,4 +318,4 @@ def daily_cdr_load(spark: SparkSession, data_dir: str, root: str | None = None)
     run = run_daily_cdr_load(spark, read_table(spark, data_dir, "landing_files"),
                              read_table(spark, data_dir, "landing_lines"),
                              read_table(spark, data_dir, "subscribers"), base)
-    return files.read_csv(spark, run.mart, schema=schemas.MART)
+    return files.read_csv(spark, run.mart, schema=schemas.MART, multi_line=True)

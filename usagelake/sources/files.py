@@ -29,10 +29,11 @@ CSV_READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer: bool = False) -> DataFrame:
-    """Read CSV with a header.  With ``schema``, malformed values become NULL;
+             infer: bool = False, multi_line: bool = False) -> DataFrame:
+    """Read CSV with a header; ``multi_line`` allows line breaks inside quoted
+    texts, at the price of one task per file.  With ``schema``, malformed values become NULL;
     ``infer`` samples the data for types instead (one extra pass)."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

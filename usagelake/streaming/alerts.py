@@ -144,7 +144,7 @@ def user_alert_counts(statused: DataFrame) -> DataFrame:
     exact total usage of the alerts (kept as a decimal in the state).
     Input rows with a NULL ``status`` (rejected messages) are not counted;
     users seen only in rejects are dropped after the aggregation."""
-    alert_usage = F.when(_alert_flag(), F.col("usage_mb").try_cast("decimal(18,6)"))
+    alert_usage = F.when(_alert_flag(), F.col("usage_mb").try_cast("decimal(28,6)"))
     counts = statused.groupBy("user_id").agg(
         F.count("status").alias("events"),
         F.count(F.when(_alert_flag(), 1)).alias("alerts"),
@@ -162,7 +162,7 @@ def daily_status_counts(statused: DataFrame) -> DataFrame:
     return counts.where(F.col("events") > 0)
 
 
-USER_COUNTS_SCHEMA = "user_id string, events bigint, alerts bigint, alert_usage decimal(28,6)"
+USER_COUNTS_SCHEMA = "user_id string, events bigint, alerts bigint, alert_usage decimal(38,6)"
 DAILY_TOTALS_SCHEMA = "day date, status string, events bigint"
 USER_KEYS = ["user_id"]
 DAY_KEYS = ["day", "status"]
@@ -175,8 +175,10 @@ SNAPSHOT_EVERY = 20
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
+            return None
+        raise
 
 
 def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:

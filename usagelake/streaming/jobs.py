@@ -20,7 +20,9 @@ from usagelake.streaming import alerts as S
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.file_source(spark, data_dir, file_glob="usage_messages.parquet")
+    # A pattern that matches only its own name: a stream of a path without one
+    # must be a folder, and the table may be a folder of part files or one file.
+    return S.file_source(spark, f"{data_dir.rstrip('/')}/usage_messages.parque[t]")
 
 
 def run_to_end(query) -> None:
