@@ -97,7 +97,7 @@ def with_day(fact_rows: DataFrame, source_zone: str | None = None,
     ts = F.col("event_time")
     if source_zone and day_zone:
         ts = F.convert_timezone(F.lit(source_zone), F.lit(day_zone), ts)
-    return fact_rows.withColumn("day", F.to_date(ts)).select(*FACT_COLUMNS)
+    return fact_rows.withColumn("day", F.to_date(ts)).select(*FACT_COLUMNS, *(c for c in fact_rows.columns if c == "business_date"))
 
 
 def _empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
