@@ -96,4 +96,4 @@ def test_line_parse_splits_each_line_once(spark, sf_small):
     plan = plan_of(landing_jobs.parse_landing_lines(spark, sf_small))
     # One projection holds the split: the quote-aware form and the plain form
     # for lines without quotes, each written once.
-    assert plan.count("split(") == 2
+    assert plan.count("split(") == 1 and plan.count("regexp_extract_all(") == 1
