@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelake.llm.staging import bound_batches
 from usagelake.llm.textbytes import mix, slices, utf8
 from usagelake.sources.tables import read_table
 
@@ -163,6 +164,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     from chance and never match; nor do NULL texts. A repeated row of
     ``docs`` gives the same finding once more in ``windows``.
     """
+    bound_batches(docs)
     found = docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, edits bigint")
     for patterns in benchmark_passes(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(patterns)
@@ -182,6 +184,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, unchanged."""
+    bound_batches(docs)
     for patterns in benchmark_passes(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(patterns)
 

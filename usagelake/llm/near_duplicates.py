@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelake.llm.components import components
-from usagelake.llm.staging import stage
+from usagelake.llm.staging import bound_batches, stage
 from usagelake.llm.textbytes import Texts, mix, row_of, slices
 from usagelake.sources.tables import read_table
 
@@ -169,6 +169,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     words are linked with nothing. A NULL doc_id counts as greater than all
     others; rows that share a doc_id each keep a row of their own.
     """
+    bound_batches(docs)
     signed = stage(signatures(docs, words), "signatures")
     nodes = (signed.filter("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers")))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelake.llm.staging import bound_batches
 from usagelake.llm.textbytes import SPACES, Texts, covered, row_of, run_hashes, slices, sums_by_row
 from usagelake.sources.tables import read_table
 
@@ -141,6 +142,7 @@ def with_repetition(docs: DataFrame, shortest: int = SHORTEST_REPEAT, most_cover
     ``base_failed`` (under 10 words, or over a fifth of the words in repeated
     windows) and ``kept``. NULL and empty texts have no words and fail.
     """
+    bound_batches(docs)
     made = {*_COUNTS, "base_failed", "kept"}
     keep = [c for c in (keep_columns if keep_columns is not None else docs.columns) if c not in made]
     source = docs.select(*keep, *([] if "text" in keep else ["text"]))

@@ -1,4 +1,4 @@
-"""Intermediate tables in the session's shared folder."""
+"""Intermediate tables in the session's shared folder, and batches for Python tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,18 @@ from pyspark.sql import DataFrame
 
 from usagelake.session import run_dir
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Have the session send texts to Python in batches of about 4 MB, unless
+    it names a size itself. Spark's own bound of 10,000 rows lets memory grow
+    with the length of the texts."""
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
 
 def stage(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a table to the shared folder and read it back. This cuts the

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from usagelake.llm import simple8b
+from usagelake.llm.staging import bound_batches
 from usagelake.llm.textbytes import Texts, slices
 from usagelake.session import run_dir
 from usagelake.sources.tables import read_table
@@ -117,6 +118,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     The tokenizer must drop white space, as ``word_bpe_49k.json`` does.
     Repeated rows and ids are all written.
     """
+    bound_batches(docs)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
