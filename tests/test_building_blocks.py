@@ -9,7 +9,9 @@ import datetime as dt
 from usagelake.functions.timefmt import minutes_between_floor, parse_event_time
 from usagelake.operators import cleaning as C
 from usagelake.operators.generate import generate_subscribers
+from usagelake.operators.joins import fits_broadcast
 from usagelake.operators.quality import cached, empty_input_gate, has_rows
+from usagelake.sources.tables import read_table
 from usagelake.streaming import jobs as J
 
 
@@ -29,17 +31,27 @@ def test_cached_reuse_releases(spark):
     assert not df.is_cached
 
 
-def test_generate_subscribers(spark):
-    subs = generate_subscribers(spark, 3000, seed=5, partitions=4)
+def test_generate_subscribers(spark, sf_small):
+    known = read_table(spark, sf_small, "subscribers")
+    subs = generate_subscribers(known, 3000, seed=5, partitions=4)
     rows = subs.collect()
-    assert len(rows) == 3000 and rows[0].user_id.startswith("U")
-    assert {r.city for r in rows} == {"Jakarta", "Bandung", "Surabaya", "Medan", "Makassar"}
-    assert {r.plan for r in rows} == {"Basic", "Premium", "Pro"}
-    again = generate_subscribers(spark, 3000, seed=5, partitions=9)
+    assert len(rows) == 3000
+    for column in ("name", "city", "plan"):
+        assert {r[column] for r in rows} <= {r[0] for r in known.select(column).distinct().collect()}
+    assert {r.plan for r in rows} == {r.plan for r in known.select("plan").distinct().collect()}
+    again = generate_subscribers(known, 3000, seed=5, partitions=9)
     assert subs.exceptAll(again).count() == 0
     assert sorted(r.user_id for r in rows)[:2] == ["U00001", "U00002"]
 
 
+def test_broadcast_is_bounded_by_rows_and_bytes(spark):
+    long_names = spark.range(10).selectExpr("cast(id as string) as user_id", "repeat('n', 1000) as name")
+    assert fits_broadcast(long_names, max_rows=10, max_bytes=10_010)
+    assert not fits_broadcast(long_names, max_rows=10, max_bytes=10_009)
+    assert not fits_broadcast(long_names, max_rows=9)
+    assert fits_broadcast(long_names.limit(0), max_rows=0, max_bytes=0)
+
+
 def test_cleaning_steps_on_odd_values(spark):
     # Made-up usage rows with deliberately bad values.
     rows = [("T1", None, "2026-03-01 00:00:00", None), ("T2", "U", "2026-03-01 00:00:00", float("nan")),

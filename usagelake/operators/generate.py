@@ -130,23 +130,19 @@ def inject_defects(usage: DataFrame, seed: int = 7, null_share: float = 0.05,
     return mark_first_rows(dirty, "trx_id", marked_rows, "event_time", marker)
 
 
-#: Cities and plans of stand-in subscribers.
-CITIES = ("Jakarta", "Bandung", "Surabaya", "Medan", "Makassar")
-PLANS = ("Basic", "Premium", "Pro")
-
-
-def generate_subscribers(spark: SparkSession, n: int, seed: int = 42,
-                         cities: tuple[str, ...] = CITIES, plans: tuple[str, ...] = PLANS,
-                         partitions: int | None = None) -> DataFrame:
-    """``n`` stand-in subscribers ``U00001..``: name ``Subscriber_<i>``, a city
-    and a plan each drawn uniformly from the lists."""
-    rows = spark.range(1, n + 1, numPartitions=partitions or spark.sparkContext.defaultParallelism)
-    key = F.col("id")
-
-    def pick(values: tuple[str, ...], stream: int) -> Column:
-        i = F.floor(uniform(seed, stream, key) * len(values)).cast("int") + 1
-        return F.element_at(F.array(*[F.lit(v) for v in values]), i)
-
-    return rows.select(format_id("U", "id", 5).alias("user_id"),
-                       F.concat(F.lit("Subscriber_"), key.cast("string")).alias("name"),
-                       pick(cities, 21).alias("city"), pick(plans, 22).alias("plan"))
+def generate_subscribers(subscribers: DataFrame, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """``n`` stand-in subscribers ``U00001..`` modelled on existing ones.
+
+    Name, city and plan are each taken from a subscriber drawn at random, so
+    their shares follow the given table while no real row is repeated as
+    such."""
+    spark = subscribers.sparkSession
+    known = dense_index(subscribers.select("user_id", "name", "city", "plan"), "user_id", "_idx")
+    m = known.count()
+    if m == 0:
+        raise ValueError("cannot model subscribers on an empty table")
+    made = spark.range(1, n + 1, numPartitions=partitions or spark.sparkContext.defaultParallelism)
+    for stream, column in enumerate(("name", "city", "plan"), start=21):
+        values = broadcast_if_small(known.select("_idx", column))
+        made = made.withColumn("_idx", F.floor(uniform(seed, stream, F.col("id")) * F.lit(m)).cast("long")).join(values, "_idx").drop("_idx")
+    return made.select(format_id("U", "id", 5).alias("user_id"), "name", "city", "plan")

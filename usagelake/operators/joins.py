@@ -1,7 +1,7 @@
 """Joining usage to the subscriber dimension.
 
 The dimension grows with the subscriber base, so it is broadcast only after
-a bounded row count shows it is small; otherwise Spark shuffles both sides
+a count of its rows and bytes shows it is small; otherwise Spark shuffles both sides
 and adaptive execution splits the partitions of hot subscribers (one
 subscriber may hold a large share of all usage rows).
 """
@@ -13,21 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension broadcast to every task: a subscriber row is well under
-#: 200 bytes, so this bounds a broadcast near 100 MB.
+#: Largest dimension broadcast to every task, in rows and in bytes of text.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 100 << 20
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Each task stops after
-    ``max_rows + 1`` rows, so the check costs at most that much work."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes
+    of text.  One aggregate finds both, so each task sends a single row."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    size = F.coalesce(F.sum(sum(texts, F.lit(0).cast("long"))), F.lit(0))
+    rows, text_bytes = df.agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and text_bytes <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df``
+    """``broadcast(df)`` when it is small (see :func:`fits_broadcast`), else ``df``
     unchanged so the planner falls back to a shuffle join."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def join_subscribers(fact: DataFrame, subscribers: DataFrame,

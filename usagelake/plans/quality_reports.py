@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from usagelake.functions import predicates as P
 from usagelake.functions.timefmt import valid_event_time
 from usagelake.operators import aggregates as A
-from usagelake.operators.joins import MAX_BROADCAST_ROWS, has_at_most
+from usagelake.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
 from usagelake.sources.tables import read_table, row_count
 
 #: Defect names of the quality report, in report order.
@@ -64,7 +64,7 @@ def defect_summary(spark: SparkSession, data_dir: str,
     known = (read_table(spark, data_dir, "subscribers").where(F.col("user_id").isNotNull())
              .select("user_id").withColumn("_known", F.lit(True)))
     user = F.col("user_id")
-    if has_at_most(known, max_broadcast_rows):
+    if fits_broadcast(known, max_broadcast_rows):
         looked_up = usage.join(F.broadcast(known), "user_id", "left")
         totals = looked_up.agg(
             *_row_defects(looked_up),

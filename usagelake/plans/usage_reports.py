@@ -23,7 +23,7 @@ from usagelake.functions.measures import exact_sum, mb_to_gb
 from usagelake.functions.timefmt import parse_event_time
 from usagelake.operators import aggregates as A
 from usagelake.operators.cleaning import clean_usage as clean_rows
-from usagelake.operators.joins import MAX_BROADCAST_ROWS, has_at_most, join_subscribers, without_subscriber
+from usagelake.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_subscribers, without_subscriber
 from usagelake.session import run_dir
 from usagelake.sources import files
 from usagelake.sources.tables import read_table, register_views
@@ -111,7 +111,7 @@ def totals_by_subscriber_attributes(clean: DataFrame, dim: DataFrame, keys: list
     """
     clean = clean.where(F.col("user_id").isNotNull())
     dim = dim.where(F.col("user_id").isNotNull()).select("user_id", *keys)
-    if has_at_most(dim, max_broadcast_rows):
+    if fits_broadcast(dim, max_broadcast_rows):
         joined = clean.select("user_id", "usage_mb").join(F.broadcast(dim), "user_id")
         return joined.groupBy(*keys).agg(exact_sum("usage_mb").alias("total_usage_mb"))
     per_user = A.partial_totals(clean, ["user_id"])
@@ -331,7 +331,7 @@ def orphan_usage(spark: SparkSession, data_dir: str,
     are anti-joined."""
     clean = clean_rows(_usage(spark, data_dir))
     known = _subscribers(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id")
-    if has_at_most(known, max_broadcast_rows):
+    if fits_broadcast(known, max_broadcast_rows):
         orphans = clean.select("user_id", "usage_mb").join(F.broadcast(known), "user_id", "left_anti")
         return A.grouped_sum(orphans, ["user_id"])
     per_user = A.partial_totals(clean, ["user_id"])

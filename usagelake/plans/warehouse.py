@@ -195,7 +195,7 @@ def in_interval(fact_rows: DataFrame, start: dt.datetime, end: dt.datetime,
     lo, hi = (F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz") for t in (start, end))
     cond = (ts >= lo) & (ts < hi)
     if "day" in fact_rows.columns:
-        cond = cond & F.col("day").between(F.lit(start.date()), F.lit(end.date()))
+        cond = cond & F.col("day").between(F.lit(start.date()), F.lit((end - dt.timedelta(microseconds=1)).date()))
     return fact_rows.where(cond)
 
 
@@ -207,6 +207,16 @@ def interval_slice(spark: SparkSession, data_dir: str, start: dt.datetime = INTE
     return in_interval(good, start, end).select(*schemas.USAGE_FACT.fieldNames())
 
 
+def fact_interval_from_table(spark: SparkSession, data_dir: str, start: dt.datetime = INTERVAL_START,
+                             end: dt.datetime = INTERVAL_END, target: str | None = None) -> DataFrame:
+    """Store the usage fact by event day, then read one data interval from
+    it, start included, end excluded; only the interval's days are scanned."""
+    table = target or run_dir(spark, "fact_intervals")
+    good, _ = split_valid_times(clean_usage(read_table(spark, data_dir, "usage_raw")))
+    by_day(with_day(good)).write.mode("overwrite").partitionBy("day").parquet(table)
+    return in_interval(read_day_fact(spark, table), start, end).select(*schemas.USAGE_FACT.fieldNames())
+
+
 # -------------------------------------------------------- daily CDR load
 
 @dataclass
