@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from usagelake.operators.aggregates import salted_sum
 from usagelake.operators.cleaning import clean_usage
 from usagelake.plans import etl_jobs, landing_jobs, quality_reports, skew_jobs, usage_reports
 from usagelake.plans import warehouse as W
@@ -46,6 +47,11 @@ def test_no_python_in_plans(spark, sf_small, fn):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
+def test_salted_sum_has_no_python(spark, sf_small):
+    plan = plan_of(salted_sum(skew_jobs.salted_input(spark, sf_small), "event_time", buckets=10, rows="rows"))
+    assert "HashAggregate" in plan and not [n for n in PYTHON_NODES if n in plan]
+
+
 def test_cleaning_is_one_pushed_filter_without_shuffle(spark, sf_small):
     plan = plan_of(clean_usage(read_table(spark, sf_small, "usage_raw")))
     assert nodes(plan, "Exchange") == 0

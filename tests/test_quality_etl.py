@@ -138,3 +138,9 @@ def test_defects_and_orphans_on_both_lookup_plans(spark, request, which):
                          duck_rows(con, Q.DEFECT_SUMMARY_SQL))
         assert_same_rows(spark_rows(R.orphan_usage(spark, data_dir, max_broadcast_rows=max_rows)),
                          duck_rows(con, R.ORPHAN_USAGE_SQL))
+
+
+def test_salted_query_reports_its_cleaned_rows(spark, sf_small, caplog):
+    with caplog.at_level("INFO", logger="usagelake.plans.skew_jobs"):
+        S.salted_minute_totals(spark, sf_small)
+    assert f"over {S.salted_input(spark, sf_small).count()} cleaned rows" in caplog.text

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from usagelake.operators.aggregates import add_salt, salted_sum
 from usagelake.operators.cleaning import clean_for_salted_sum
+from usagelake.session import run_dir
 from usagelake.sources.tables import read_table
 
 SALT_BUCKETS = 10
@@ -35,9 +36,10 @@ def salted_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def salted_minute_totals(spark: SparkSession, data_dir: str,
                          buckets: int = SALT_BUCKETS) -> DataFrame:
     """Exact total usage per event-time text, computed with a ``buckets``-way
-    salt over rows cleaned without the marker rule."""
-    totals = salted_sum(salted_input(spark, data_dir), "event_time", buckets=buckets)
-    return totals.select("event_time", "total_usage_mb")
+    salt over rows cleaned without the marker rule.  The totals are written
+    to the shared folder and the number of cleaned rows is logged."""
+    run = run_salted_totals(spark, data_dir, run_dir(spark, "salted_totals"), buckets)
+    return spark.read.parquet(run.output).select("event_time", "total_usage_mb")
 
 
 @dataclass
