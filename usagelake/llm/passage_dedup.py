@@ -5,10 +5,12 @@ with a smaller id. Comparing all strings would move the corpus fifty times
 over, so each string is looked up by its anchor, the smallest hash among its
 24-byte substrings: equal strings have equal anchors, and neighbours share one.
 
-1. Blocks of documents send their anchors with a hash of the surrounding text.
-   If all documents with an anchor agree on that text, the smallest id decides.
-2. Where they differ (the ends of a copied passage, edits in a copy), each
-   different surrounding is sent once. Suffixes of these texts are grouped by
+1. Blocks of documents send their anchors with a hash of the surrounding text,
+   the union of the strings that have the anchor. If all documents with an
+   anchor agree on that text, the smallest id decides.
+2. Where they differ (the ends of a copied passage, edits in a copy), equal
+   strings still agree on 13 bytes before or behind the anchor. Each different
+   surrounding that does is sent once. Suffixes of these texts are grouped by
    breadth-first backward extension on their Burrows-Wheeler transform: the
    boundaries between longer common prefixes follow from those between shorter
    ones, and the search stops at 50 bytes. What no boundary divides is equal.
@@ -31,6 +33,7 @@ from usagelake.sources.tables import read_table
 LENGTH = 50
 ANCHOR = 24
 REACH = LENGTH - ANCHOR
+SIDE = REACH // 2
 NAME_BITS = 40
 
 _LAST = np.uint64(2**64 - 1)
@@ -47,9 +50,10 @@ def window_anchors(texts: Texts, range_bits: int) -> tuple[np.ndarray, np.ndarra
     the names of the anchors by place."""
     n = len(texts.data)
     left = np.repeat(texts.ends[1:], np.diff(texts.ends)) - np.arange(n)
-    at = np.flatnonzero(left >= ANCHOR)
     names = np.full(n, _LAST)
-    names[at] = texts.hashes(at, at + ANCHOR)
+    found = texts.hashes_of_length(ANCHOR)
+    names[:len(found)] = found
+    names[left < ANCHOR] = _LAST
     least = names & ~_PLACE | np.arange(n, dtype=np.uint64)
     width = 1
     while width <= REACH:
@@ -65,68 +69,102 @@ class Entries(NamedTuple):
     """The different pairs of anchor and surrounding text in a block."""
     names: np.ndarray  # sorted
     around: np.ndarray
+    sides: np.ndarray  # a byte each for the text before and behind the anchor; 0: too short
     first_doc: np.ndarray  # smallest id that has the pair
     texts: list[bytes]  # only where asked for
 
 
 class Windows(NamedTuple):
-    """The strings of one slice: document row, start, entry, and place in the
-    surrounding text of the anchor."""
+    """The strings of one slice, in runs of neighbours with the same anchor:
+    first start, length and entry of each run."""
     part: pa.RecordBatch
-    texts: Texts
-    starts: np.ndarray
+    data: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+    counts: np.ndarray
     entry: np.ndarray
-    offset: np.ndarray
+
+
+def _side_bytes(texts: Texts, starts: np.ndarray, long_enough: np.ndarray) -> np.ndarray:
+    sides = np.zeros(len(starts), np.uint8)
+    starts = starts[long_enough]
+    sides[long_enough] = np.maximum(texts.hashes(starts, starts + SIDE) >> np.uint64(56), np.uint64(1))
+    return sides
 
 
 def entries_of(docs: pa.Table, range_bits: int, wanted: np.ndarray | None = None) -> tuple[Entries, list[Windows]]:
     """All entries of a block and the strings that belong to them. ``wanted``
     marks the entries whose surrounding text is needed."""
     found, windows, total = [], [], 0
-    for part in slices(docs.to_batches(), "text", SLICE_BYTES):
+    for part in slices(docs.sort_by("doc_id").combine_chunks().to_batches(), "text", SLICE_BYTES):
         texts = Texts(part.column("text"))
         starts, places, names = window_anchors(texts, range_bits)
-        anchors, which = np.unique(places, return_inverse=True)
-        row = np.searchsorted(texts.ends, anchors, "right") - 1
-        low, high = np.maximum(anchors - REACH, texts.ends[row]), np.minimum(anchors + LENGTH, texts.ends[row + 1])
-        around = texts.hashes(low, high) >> np.uint64(32)
-        found.append((names[anchors], around, _ids(part)[row], low, high, np.full(len(anchors), len(windows))))
-        windows.append(Windows(part, texts, starts, which + total, starts - low[which]))
-        total += len(anchors)
-    names, around, ids, low, high, part = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((ids, around, names))
+        new = np.ones(len(places), bool)
+        new[1:] = places[1:] != places[:-1]
+        runs = np.flatnonzero(new)
+        counts = np.diff(np.append(runs, len(places)))
+        low, anchors = starts[runs], places[runs]
+        high = low + counts - 1 + LENGTH
+        around = (texts.hashes(low, high) >> np.uint64(32)).astype(np.uint32)
+        before = _side_bytes(texts, anchors - SIDE, anchors - low >= SIDE)
+        behind = _side_bytes(texts, anchors + ANCHOR, high - anchors - ANCHOR >= SIDE)
+        found.append((names[anchors], around, before.astype(np.uint16) << 8 | behind, _ids(part)[row_of(texts.ends)[low]], low, high, np.full(len(runs), len(windows))))
+        windows.append(Windows(part, texts.data, texts.ends, low, counts, np.arange(total, total + len(runs))))
+        total += len(runs)
+    names, around, sides, ids, low, high, part = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((around, names))  # stable: smaller ids stay in front, NULL last
     new = np.ones(total, bool)
     new[1:] = (names[order[1:]] != names[order[:-1]]) | (around[order[1:]] != around[order[:-1]])
     place = np.empty(total, np.int64)
     place[order] = np.cumsum(new) - 1
     first = order[new]
-    texts = [windows[part[i]].texts.data[low[i]:high[i]].tobytes() for i in first[wanted]] if wanted is not None else []
-    return Entries(names[first], around[first], ids[first], texts), [w._replace(entry=place[w.entry]) for w in windows]
+    texts = [windows[part[i]].data[low[i]:high[i]].tobytes() for i in first[wanted]] if wanted is not None else []
+    return Entries(names[first], around[first], sides[first], ids[first], texts), [w._replace(entry=place[w.entry]) for w in windows]
+
+
+def worth_comparing(names: np.ndarray, around: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Which entries agree with a different one of the same name on the text
+    before or behind the anchor. Two texts with a common string of 50 bytes
+    around the anchor do."""
+    found = np.zeros(len(names), bool)
+    for side in (sides >> 8, sides & 255):
+        at = np.flatnonzero(side)
+        at = at[np.lexsort((around[at], side[at], names[at]))]
+        if not len(at):
+            continue
+        new = np.ones(len(at), bool)
+        new[1:] = (names[at[1:]] != names[at[:-1]]) | (side[at[1:]] != side[at[:-1]])
+        group = np.flatnonzero(new)
+        last = np.append(group[1:], len(at)) - 1
+        found[at] |= (around[at[group]] != around[at[last]])[np.cumsum(new) - 1]
+    return found
 
 
 def _sorted_suffixes(data: np.ndarray, n: int, depth: int) -> np.ndarray:
     """The first n suffixes in the order of their first ``depth`` symbols or
-    more. Only those still tied are sorted again, by seven symbols at a time."""
-    data = np.append(data, np.zeros(7, data.dtype)).astype(np.uint64)
-    suffixes = tied = places = np.arange(n)
-    suffixes = suffixes.copy()
-    group = np.zeros(n, np.int64)
-    for at in range(0, depth, 7):
-        key = np.zeros(len(tied), np.uint64)
-        for k in range(7):
-            key = key * np.uint64(257) + data[tied + at + k]
-        by = np.lexsort((key, group))
-        tied, key, group = tied[by], key[by], group[by]
+    more, by prefix doubling. Only those still tied are sorted again."""
+    padded = np.append(data, np.zeros(7, data.dtype)).astype(np.uint64)
+    key = np.zeros(n, np.uint64)
+    for k in range(7):
+        key = key * np.uint64(257) + padded[k:k + n]
+    suffixes, rank = np.empty(n, np.int64), np.empty(n, np.uint64)
+    tied = places = np.arange(n)
+    length = 7
+    while True:
+        by = np.argsort(key)
+        tied, key = tied[by], key[by]
         suffixes[places] = tied
         new = np.ones(len(tied), bool)
-        new[1:] = (key[1:] != key[:-1]) | (group[1:] != group[:-1])
-        group = places[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
+        new[1:] = key[1:] != key[:-1]
+        rank[tied] = places[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
         again = ~new
         again[:-1] |= ~new[1:]
-        tied, places, group = tied[again], places[again], group[again]
-        if not len(tied):
-            break
-    return suffixes
+        tied, places = tied[again], places[again]
+        if length >= depth or not len(tied):
+            return suffixes
+        # behind the last suffix there are only zeros, as in it
+        key = rank[tied] << np.uint64(32) | rank[np.minimum(tied + length, n - 1)]
+        length *= 2
 
 
 def equal_prefix_groups(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,27 +175,28 @@ def equal_prefix_groups(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.nd
     n = len(data) - depth + 1
     suffixes = _sorted_suffixes(data, n, depth)
     first = data[suffixes]
-    divided = np.ones(n + 1, bool)
-    divided[1:n] = first[1:] != first[:-1]
-
-    # the Burrows-Wheeler transform: the symbol before each suffix
-    transform = np.where(suffixes > 0, data[suffixes - 1], -1)
-    by_symbol = np.argsort(transform, kind="stable")
-    symbols, starts = np.unique(transform[by_symbol], return_index=True)
-    stands = np.split(by_symbol, starts[1:])[1:]
-    # extending by a symbol leads behind all suffixes with smaller ones; the suffix of zeros extends nothing
-    begins = np.searchsorted(first, symbols[1:]) + (symbols[1:] == 0)
-    boundaries = np.flatnonzero(divided)[1:]
+    divided = np.ones(n, bool)
+    divided[1:] = first[1:] != first[:-1]
+
+    # The Burrows-Wheeler transform: the symbol before each suffix. In its stable order, the j-th
+    # row extended by its symbol is row j. The suffix of zeros extends nothing and stays in front.
+    transform = np.where(suffixes > 0, data[suffixes - 1], -1).astype(np.int16)
+    extended = np.argsort(transform, kind="stable")
+    extended[0] = 0
+    waiting = np.flatnonzero(~divided)
+    before, here = extended[waiting - 1], extended[waiting]
+    boundaries = divided
     for _ in range(1, depth):
-        found = []
-        for begin, stand in zip(begins, stands):
-            longer = begin + np.searchsorted(stand, boundaries)
-            found.append(np.unique(longer[~divided[longer]]))
-            divided[found[-1]] = True
-        boundaries = np.sort(np.concatenate(found))
-        if not len(boundaries):
+        # two neighbours differ in one symbol more if a boundary lies between the rows they extend
+        passed = np.cumsum(boundaries, dtype=np.int32)
+        found = passed[here] != passed[before]
+        boundaries = np.zeros(n, bool)
+        boundaries[waiting[found]] = True
+        divided |= boundaries
+        waiting, before, here = waiting[~found], before[~found], here[~found]
+        if not found.any():
             break
-    return suffixes, divided[:n]
+    return suffixes, divided
 
 
 def earlier_windows(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
@@ -188,11 +227,12 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     blocks, n_blocks = blocks_of(docs)
-    range_bits = min(n_blocks.bit_length() + 3, 20)
+    range_bits = min(n_blocks.bit_length() + 1, 20)
     ranges = np.arange(1 << range_bits)
 
-    def rows(block: pa.Table, entries: Entries, extra: dict[str, pa.Array]) -> pa.Table:
-        return pa.table({"range": pa.array(ranges, pa.int32()), "block": pa.array([block.column("block")[0].as_py()] * len(ranges), pa.int64()), **extra})
+    def rows(block: pa.Table, cuts: np.ndarray, extra: dict[str, pa.Array]) -> pa.Table:
+        sent = pa.table({"range": pa.array(ranges, pa.int32()), "block": pa.array([block.column("block")[0].as_py()] * len(ranges), pa.int64()), **extra})
+        return sent.filter(pa.array(np.diff(cuts) > 0))
 
     def pieces(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
         return pa.array([squeeze(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
@@ -203,7 +243,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         steps = np.diff(entries.names, prepend=np.uint64(0))
         inner = cuts[:-1][np.diff(cuts) > 0]
         steps[inner] = entries.names[inner]
-        return rows(block, entries, {"names": pieces(steps, cuts), "around": pieces(entries.around.astype(np.uint32), cuts), "ids": pieces(entries.first_doc, cuts)})
+        return rows(block, cuts, {"names": pieces(steps, cuts), "around": pieces(entries.around, cuts), "sides": pieces(entries.sides, cuts), "ids": pieces(entries.first_doc, cuts)})
 
     def judge_anchors(sent: pa.Table) -> pa.Table:
         """Per entry: 1 if an earlier document has the same surroundings, 2 if
@@ -212,18 +252,22 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         ends = np.cumsum([len(x) for x in names])[:-1]
         names = np.concatenate(names)
         around = np.concatenate([expand(x, np.uint32) for x in sent.column("around").to_pylist()])
+        sides = np.concatenate([expand(x, np.uint16) for x in sent.column("sides").to_pylist()])
         ids = np.concatenate([expand(x, np.int64) for x in sent.column("ids").to_pylist()])
         order = np.lexsort((ids, around, names))
-        new_name, new = np.ones(len(order), bool), np.ones(len(order), bool)
-        new_name[1:] = names[order[1:]] != names[order[:-1]]
-        new[1:] = new_name[1:] | (around[order[1:]] != around[order[:-1]])
+        new = np.ones(len(order), bool)
+        new[1:] = (names[order[1:]] != names[order[:-1]]) | (around[order[1:]] != around[order[:-1]])
         earlier = ids[order] > ids[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-        kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_name)) if len(order) else np.zeros(0, np.int64)
         verdict = np.zeros(len(order), np.uint8)
-        verdict[order] = np.where(earlier, 1, 2 * (kinds[np.cumsum(new_name) - 1] > 1))
+        verdict[order[earlier]] = 1
+        first = order[~earlier]
+        shared = np.zeros(len(first) + 1, bool)
+        shared[1:-1] = names[first[1:]] == names[first[:-1]]
+        first = first[shared[1:] | shared[:-1]]
+        verdict[first[worth_comparing(names[first], around[first], sides[first])]] = 2
         return pa.table({"block": sent.column("block"), "range": sent.column("range"), "verdicts": pa.array([x.tobytes() for x in np.split(verdict, ends)], pa.binary())})
 
-    judged = stage(blocks.groupBy("block").applyInArrow(send_anchors, "range int, block bigint, names binary, around binary, ids binary")
+    judged = stage(blocks.groupBy("block").applyInArrow(send_anchors, "range int, block bigint, names binary, around binary, sides binary, ids binary")
                    .groupBy("range").applyInArrow(judge_anchors, "block bigint, range int, verdicts binary"), "anchors")
 
     def verdicts(judged: pa.Table) -> np.ndarray:
@@ -235,7 +279,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         cuts = range_cuts(entries.names[open_], range_bits)
         texts = [entries.texts[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
         sizes = np.array([len(t) for t in entries.texts], np.uint8)
-        return rows(block, entries, {"texts": pa.array([b"".join(t) for t in texts], pa.binary()), "sizes": pieces(sizes, cuts), "ids": pieces(entries.first_doc[open_], cuts)})
+        return rows(block, cuts, {"texts": pa.array([b"".join(t) for t in texts], pa.binary()), "sizes": pieces(sizes, cuts), "ids": pieces(entries.first_doc[open_], cuts)})
 
     def judge_surroundings(sent: pa.Table) -> pa.Table:
         texts, counts = [], []
@@ -244,7 +288,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
             texts += [data[a:b] for a, b in zip([0, *ends], ends)]
             counts.append(len(ends))
         ids = np.concatenate([expand(x, np.int64) for x in sent.column("ids").to_pylist()])
-        bits = earlier_windows(texts, ids) if texts else np.zeros(0, np.uint64)
+        bits = earlier_windows(texts, ids)
         return pa.table({"block": sent.column("block"), "range": sent.column("range"),
                          "bits": pa.array([squeeze(x) for x in np.split(bits, np.cumsum(counts)[:-1])], pa.binary())})
 
@@ -254,22 +298,26 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     def remove(block: pa.Table, judged: pa.Table) -> pa.Table:
         verdict = verdicts(judged)
         entries, windows = entries_of(documents_of(block), range_bits)
-        bits = np.zeros(len(verdict), np.uint64)
-        bits[verdict == 2] = np.concatenate([expand(x, np.uint64) for x in judged.sort_by("range").column("bits").to_pylist()])
+        bits = np.where(verdict == 1, _LAST, np.uint64(0))
+        compared = [expand(x, np.uint64) for x in judged.sort_by("range").column("bits").to_pylist() if x is not None]
+        bits[verdict == 2] = np.concatenate([np.zeros(0, np.uint64), *compared])
         parts = []
-        for part, texts, starts, entry, offset in windows:
-            ids = _ids(part)[np.searchsorted(texts.ends, starts, "right") - 1]
-            gone = (verdict[entry] == 1) | (entries.first_doc[entry] < ids) | (bits[entry] >> offset.astype(np.uint64) & np.uint64(1)).astype(bool)
-            gone = covered(starts[gone], starts[gone] + LENGTH, len(texts.data))
+        for part, data, ends, low, counts, entry in windows:
+            seen = np.where(entries.first_doc[entry] < _ids(part)[row_of(ends)[low]], _LAST, bits[entry])
+            low, counts, seen = low[seen > 0], counts[seen > 0], seen[seen > 0]
+            offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            gone = (np.repeat(seen, counts) >> offset.astype(np.uint64) & np.uint64(1)).astype(bool)
+            starts = (np.repeat(low, counts) + offset)[gone]
+            gone = covered(starts, starts + LENGTH, len(data))
             first = gone.copy()
-            first[1:] &= ~gone[:-1] | (np.diff(row_of(texts.ends)) > 0)
-            kept = np.append(0, np.cumsum(~gone))[texts.ends]
-            parts.append(pa.table({"doc_id": part.column("doc_id"), "n_bytes": pa.array(np.diff(texts.ends), pa.int64()), "n_removed": pa.array(sums_by_row(gone, texts.ends), pa.int64()),
-                                   "n_spans": pa.array(sums_by_row(first, texts.ends), pa.int64()),
-                                   "kept": pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(kept.astype(np.int32)), pa.py_buffer(texts.data[~gone])])}))
+            first[1:] &= ~gone[:-1] | (np.diff(row_of(ends)) > 0)
+            kept = np.append(0, np.cumsum(~gone))[ends]
+            parts.append(pa.table({"doc_id": part.column("doc_id"), "n_bytes": pa.array(np.diff(ends), pa.int64()), "n_removed": pa.array(sums_by_row(gone, ends), pa.int64()),
+                                   "n_spans": pa.array(sums_by_row(first, ends), pa.int64()),
+                                   "kept": pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(kept.astype(np.int32)), pa.py_buffer(data[~gone])])}))
         return pa.concat_tables(parts)
 
-    both = judged.join(compared, ["block", "range"])
+    both = judged.join(compared, ["block", "range"], "left")
     return blocks.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

@@ -85,15 +85,26 @@ class Texts:
     def __len__(self) -> int:
         return len(self.ends) - 1
 
-    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """64-bit hashes of the substrings [start, stop) in the slice."""
-        power, inverse = _power_tables(len(self.data) + 1)
+    def _running_sums(self) -> np.ndarray:
         if self._sums is None:
+            power = _power_tables(len(self.data) + 1)[0]
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum(_CODES[self.data] * power[:len(self.data)], out=self._sums[1:])
-        h = (self._sums[stops] - self._sums[starts]) * inverse[starts]
+        return self._sums
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """64-bit hashes of the substrings [start, stop) in the slice."""
+        sums, inverse = self._running_sums(), _power_tables(len(self.data) + 1)[1]
+        h = (sums[stops] - sums[starts]) * inverse[starts]
         return mix(h + (stops - starts).astype(np.uint64) * np.uint64(_BASE))
 
+    def hashes_of_length(self, length: int) -> np.ndarray:
+        """The same hashes for all substrings of one length, by start, also
+        those that cross from one row into the next."""
+        sums, inverse = self._running_sums(), _power_tables(len(self.data) + 1)[1]
+        n = max(len(self.data) - length + 1, 0)
+        return mix((sums[length:length + n] - sums[:n]) * inverse[:n] + np.uint64(length * _BASE % 2**64))
+
     def words(self, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and stop of every word (a run of bytes other than ASCII white
         space, within one row), and where each row's words begin and end.
