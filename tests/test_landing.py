@@ -138,6 +138,14 @@ def test_rejects_are_the_malformed_lines(spark, request, which):
     assert_same_rows(got, expected)
 
 
+def test_parsing_writes_the_rejects_with_their_text(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "parsed")
+    J.parse_landing_lines(spark, odd_dir, out)
+    written = spark.read.parquet(out + "/ok=false").select("file_name", "line_no", "line")
+    assert written.count() > 0
+    assert_same_rows(spark_rows(written), [r[:3] for r in spark_rows(J.landing_rejects(spark, odd_dir))])
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_switch_daily_volume_by_hand(spark, request, which):
     from decimal import Decimal

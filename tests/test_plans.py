@@ -11,6 +11,7 @@ import pytest
 
 from usagelake.operators.aggregates import salted_sum
 from usagelake.operators.cleaning import clean_usage
+from usagelake.operators.landing import parse_lines
 from usagelake.plans import etl_jobs, landing_jobs, quality_reports, skew_jobs, usage_reports
 from usagelake.plans import warehouse as W
 from usagelake.sources.tables import read_table
@@ -99,7 +100,8 @@ def test_decode_parses_json_once(spark, sf_small):
 
 
 def test_line_parse_splits_each_line_once(spark, sf_small):
-    plan = plan_of(landing_jobs.parse_landing_lines(spark, sf_small))
+    plan = plan_of(parse_lines(read_table(spark, sf_small, "landing_lines")))
     # One projection holds the split: the quote-aware form and the plain form
     # for lines without quotes, each written once.
     assert plan.count("split(") == 1 and plan.count("regexp_extract_all(") == 1
+    assert not [n for n in PYTHON_NODES if n in plan]

@@ -150,7 +150,9 @@ def test_usage_tiers_by_plan(spark, sf_medium):
         tier = "light" if t < low else "heavy" if t > high else "medium"
         expected[(plan, tier)] = expected.get((plan, tier), 0) + 1
     assert {(r.plan, r.tier): r.subscribers for r in rows} == expected
-    assert low <= high
+    totals = sorted(t for _, t in per_user)
+    for cut, share in ((low, 1 / 3), (high, 2 / 3)):
+        assert abs(sum(t <= cut for t in totals) / len(totals) - share) < 0.001 + 1 / len(totals)
 
 
 def test_enrichment_on_both_join_plans(spark, odd_dir):

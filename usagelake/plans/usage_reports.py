@@ -404,13 +404,16 @@ def usage_tiers_by_plan(spark: SparkSession, data_dir: str, accuracy: int = 10_0
     Each subscriber's exact total clean usage is placed against the
     approximate 1/3 and 2/3 quantiles of all subscribers' totals: ``light``
     below the first, ``heavy`` above the second, ``medium`` between.  The
-    two cut points are the only values brought to the driver.  One row per
+    totals are computed once and stored for both steps; the two cut points
+    are the only values brought to the driver.  One row per
     (plan, tier) with subscribers, their total usage and the cut points."""
     clean = clean_rows(_usage(spark, data_dir)).where(F.col("user_id").isNotNull())
     per_user = A.partial_totals(clean, ["user_id"]).select(
         "user_id", F.col("_total").cast("double").alias("total_usage_mb"))
     dim = _subscribers(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id", "plan")
-    subscribed = per_user.join(dim, "user_id")
+    totals = run_dir(spark, "subscriber-totals")
+    per_user.join(dim, "user_id").write.parquet(totals)
+    subscribed = spark.read.parquet(totals)
     cuts = subscribed.agg(F.percentile_approx("total_usage_mb", [1 / 3, 2 / 3], accuracy)).first()[0]
     low, high = (cuts or [None, None])
     total = F.col("total_usage_mb")
