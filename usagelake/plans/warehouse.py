@@ -118,22 +118,21 @@ def replace_days(spark: SparkSession, rows: DataFrame, table: str,
     with ``rows`` (which must hold whole days and only days in that range).
 
     Days with rows are replaced in one dynamic-overwrite write; the days
-    written are observed during that write, and each day of the range that
-    got no rows is overwritten with an empty partition, so a rerun leaves
-    the table unchanged and days outside the range are never touched."""
+    written are observed during that write. A day of the range that got no
+    rows but still holds some is overwritten with an empty partition, so a
+    rerun leaves the table unchanged and days outside the range are never
+    touched."""
     obs = Observation("days_written")
     observed = by_day(rows).observe(obs, F.count(F.lit(1)).alias("rows"),
                                     F.collect_set("day").alias("days"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
     metrics = obs.get
-    written_days = set(metrics["days"])
+    stored = (read_day_fact(spark, table).where(F.col("day").between(first_day, last_day))
+              .select("day").distinct().collect())
     body = T.StructType([f for f in DAY_FACT.fields if f.name != "day"])
-    day = first_day
-    while day <= last_day:
-        if day not in written_days:
-            _empty_like(spark, body).write.mode("overwrite").parquet(f"{table}/day={day.isoformat()}")
-        day += dt.timedelta(days=1)
+    for day in sorted({r.day for r in stored} - set(metrics["days"])):
+        _empty_like(spark, body).write.mode("overwrite").parquet(f"{table}/day={day.isoformat()}")
     return int(metrics["rows"])
 
 
