@@ -5,7 +5,8 @@ doubling names ever longer runs: the name of a run is made of the names of its
 two halves. Suffixes that share the name of a run of ``min_lines`` lines form
 an interval whose longest common prefix is at least that long. In each interval
 the first copy stays, and what the later ones cover, joined to maximal runs, is
-deleted.
+deleted. Short lines recur by chance and need a repeated neighbour to go; a
+long line is a run by itself.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ from pyspark.sql import functions as F
 from usagelake.llm.staging import stage
 from usagelake.sources.tables import read_table
 
+#: A line of so many words, or of so many characters (not every script divides
+#: words by spaces), is a run by itself.
+LONG_WORDS = 20
+LONG_CHARS = 100
+
 
 def run_names(names: Column, length: int) -> Column:
     """Names of all runs of ``length`` items of an array, by start."""
@@ -29,10 +35,15 @@ def run_names(names: Column, length: int) -> Column:
     return names
 
 
+def is_long(line: Column) -> Column:
+    words = rf"\A[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{LONG_WORDS - 1}}}[^\x20\x09-\x0D]"
+    return (F.length(line) >= LONG_CHARS) | line.rlike(words)
+
+
 def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """``document`` and its ``runs`` (first line and the line behind the last,
-    from 0) of at least ``min_lines`` lines that start earlier elsewhere: in a
-    document with a smaller doc_id, or further up.
+    from 0) of at least ``min_lines`` lines, or of one long line, that start
+    earlier elsewhere: in a document with a smaller doc_id, or further up.
 
     Lines without a word neither count nor divide a run. ``document`` is a
     hash of doc_id and text; rows equal in both are one document.
@@ -41,16 +52,26 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
                      lambda x: x["text"].rlike(r"[^\x20\x09-\x0D]"))
     named = (docs.select("doc_id", document_name(), lines.alias("lines"))
              .select("doc_id", "document", F.transform("lines", lambda x: x["line"]).alias("at"),
-                     F.transform("lines", lambda x: F.xxhash64(x["text"])).alias("names")))
-    runs = stage(named.select("doc_id", "document", "at", F.posexplode(run_names(F.col("names"), min_lines)).alias("start", "name"))
-                 .select("doc_id", "document", "start", "name", F.get("at", F.col("start")).alias("first"),
-                         F.get("at", F.col("start") + min_lines - 1).alias("last")), "line-runs")
+                     F.transform("lines", lambda x: F.xxhash64(x["text"])).alias("names"),
+                     F.transform("lines", lambda x: is_long(x["text"])).alias("long")))
+
+    def run(name: Column, start: Column, length: int) -> Column:
+        return F.struct(name.alias("name"), start.alias("start"), F.lit(length).alias("length"))
+
+    found = F.transform(run_names(F.col("names"), min_lines), lambda name, i: run(name, i, min_lines))
+    if min_lines > 1:
+        alone = F.transform("names", lambda name, i: F.when(F.get("long", i), run(name, i, 1)))
+        found = F.concat(found, F.filter(alone, lambda x: x.isNotNull()))
+    runs = stage(named.select("doc_id", "document", "at", F.inline(found))
+                 .select("doc_id", "document", "start", "length", "name", F.get("at", F.col("start")).alias("first"),
+                         F.get("at", F.col("start") + F.col("length") - 1).alias("last")), "line-runs")
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "document", "start")
     intervals = (runs.groupBy("name").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
                  .filter("kept != latest").drop("latest"))
-    later = runs.join(intervals, "name").filter(place != F.col("kept")).select("document", "start", "first", "last").distinct()
+    later = runs.join(intervals, "name").filter(place != F.col("kept")).select("document", "start", "length", "first", "last").distinct()
     in_order = Window.partitionBy("document").orderBy("start")
-    new = F.coalesce(F.col("start") - F.lag("start").over(in_order) > min_lines, F.lit(True)).cast("int")
+    reached = F.max(F.col("start") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
     return (later.withColumn("new", new).withColumn("run", F.sum("new").over(in_order))
             .groupBy("document", "run").agg(F.min("first").alias("start"), (F.max("last") + 1).alias("stop"))
             .groupBy("document").agg(F.collect_list(F.struct("start", "stop")).alias("runs")))
@@ -61,7 +82,7 @@ def document_name() -> Column:
 
 
 def without_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """The documents with later copies of line runs deleted from ``text``, and
+    """The documents with later copies of line runs and long lines deleted from ``text``, and
     ``removed_lines``. NULL and empty texts stay as they are."""
     repeated = repeated_runs(docs, min_lines)
     lines = F.split("text", "\n")
