@@ -1,12 +1,10 @@
 """Removing runs of lines that occur before, in DataFrame operations only.
 
-Lines are named by hashes, which makes a document a sequence of names. Prefix
-doubling names ever longer runs: the name of a run is made of the names of its
-two halves. Suffixes that share the name of a run of ``min_lines`` lines form
-an interval whose longest common prefix is at least that long. In each interval
-the first copy stays, and what the later ones cover, joined to maximal runs, is
-deleted. Short lines recur by chance and need a repeated neighbour to go; a
-long line is a run by itself.
+Lines are named by hashes, and a run of ``min_lines`` lines by a hash of its
+lines' names. Runs are grouped by name; in each group the first copy stays, and
+what the later ones cover is deleted. Longer repeats consist of repeated runs of
+that length, so they need no comparison of their own. Short lines recur by
+chance and need a repeated neighbour to go; a long line is a run by itself.
 """
 
 from __future__ import annotations
