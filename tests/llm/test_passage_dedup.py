@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from made_texts import SCHEMA, prose
 from usagelake.llm import packed
 from usagelake.llm.passage_dedup import equal_prefix_groups, remove_earlier_passages
+from usagelake.llm.textbytes import Texts
 
 
 def plain_removal(texts):
@@ -54,3 +56,13 @@ def test_empty_and_repeated_ids(spark):
     rows = [(3, "x y" * 30, None, None, None)] * 2 + [(None, "x y" * 30, None, None, None), (None, None, None, None, None)]
     found = remove_earlier_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 90), (3, 0), (3, 0)]
+
+
+def test_surroundings_whose_hashes_agree_in_half_their_bits_stay(spark):
+    # made up for the test: both texts have one anchor and hashes with equal upper halves
+    texts = {n: f"{n:08d} is the number of this notice, kept on fil" for n in (624245, 657680)}
+    found = Texts(pa.array(list(texts.values())))
+    first, second = found.hashes(found.ends[:-1], found.ends[1:]).tolist()
+    assert first >> 32 == second >> 32 and first != second
+    docs = spark.createDataFrame([(d, t, None, None, None) for d, t in texts.items()], SCHEMA)
+    assert [r.n_removed for r in remove_earlier_passages(docs).collect()] == [0, 0]

@@ -5,7 +5,7 @@ with a smaller id. Comparing all strings would move the corpus fifty times
 over, so each string is looked up by its anchor, the smallest hash among its
 24-byte substrings: equal strings have equal anchors, and neighbours share one.
 
-1. Blocks of documents send their anchors with a hash of the surrounding text,
+1. Blocks of documents send their anchors with a 64-bit hash of the surrounding text,
    the union of the strings that have the anchor. If all documents with an
    anchor agree on that text, the smallest id decides.
 2. Where they differ (the ends of a copied passage, edits in a copy), equal
@@ -105,7 +105,7 @@ def entries_of(docs: pa.Table, range_bits: int, wanted: np.ndarray | None = None
         counts = np.diff(np.append(runs, len(places)))
         low, anchors = starts[runs], places[runs]
         high = low + counts - 1 + LENGTH
-        around = (texts.hashes(low, high) >> np.uint64(32)).astype(np.uint32)
+        around = texts.hashes(low, high)
         before = _side_bytes(texts, anchors - SIDE, anchors - low >= SIDE)
         behind = _side_bytes(texts, anchors + ANCHOR, high - anchors - ANCHOR >= SIDE)
         found.append((names[anchors], around, before.astype(np.uint16) << 8 | behind, _ids(part)[row_of(texts.ends)[low]], low, high, np.full(len(runs), len(windows))))
@@ -251,7 +251,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         names = [np.cumsum(expand(x, np.uint64), dtype=np.uint64) for x in sent.column("names").to_pylist()]
         ends = np.cumsum([len(x) for x in names])[:-1]
         names = np.concatenate(names)
-        around = np.concatenate([expand(x, np.uint32) for x in sent.column("around").to_pylist()])
+        around = np.concatenate([expand(x, np.uint64) for x in sent.column("around").to_pylist()])
         sides = np.concatenate([expand(x, np.uint16) for x in sent.column("sides").to_pylist()])
         ids = np.concatenate([expand(x, np.int64) for x in sent.column("ids").to_pylist()])
         order = np.lexsort((ids, around, names))
