@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from made_texts import SCHEMA, prose
-from usagelake.llm import packed
+from usagelake.llm import packed, passage_dedup
 from usagelake.llm.passage_dedup import equal_prefix_groups, remove_earlier_passages
 from usagelake.llm.textbytes import Texts
 
@@ -38,7 +39,9 @@ def test_groups_of_equal_prefixes():
         assert new.tolist() == [i == 0 or prefixes[i] != prefixes[i - 1] for i in range(len(prefixes))]
 
 
-def test_removal_equals_plain_search(spark, odd_documents, monkeypatch):
+@pytest.mark.parametrize("together", [1000, 2])
+def test_removal_equals_plain_search(spark, odd_documents, monkeypatch, together):
+    monkeypatch.setattr(passage_dedup, "MOST_TOGETHER", together)
     monkeypatch.setattr(packed.blocks_of, "__defaults__", (40_000,))
     rng = random.Random(7)
     texts = {r.doc_id: r.text for r in odd_documents.collect()}
@@ -66,3 +69,21 @@ def test_surroundings_whose_hashes_agree_in_half_their_bits_stay(spark):
     assert first >> 32 == second >> 32 and first != second
     docs = spark.createDataFrame([(d, t, None, None, None) for d, t in texts.items()], SCHEMA)
     assert [r.n_removed for r in remove_earlier_passages(docs).collect()] == [0, 0]
+
+
+def test_a_widespread_passage_is_not_compared_in_one_place(spark, monkeypatch):
+    monkeypatch.setattr(packed.blocks_of, "__defaults__", (60_000,))
+    compare = passage_dedup.earlier_windows
+
+    def compare_few(texts, ids):
+        assert len(texts) < 1000
+        return compare(texts, ids)
+
+    monkeypatch.setattr(passage_dedup, "earlier_windows", compare_few)
+    monkeypatch.setattr(passage_dedup, "MOST_TOGETHER", 50, raising=False)
+    rng = random.Random(5)
+    passage = prose(rng, 30)
+    texts = {i * 7 % 3001: prose(rng, 4) + passage + prose(rng, 4) for i in range(3000)}
+    docs = spark.createDataFrame([(d, t, None, None, None) for d, t in texts.items()], SCHEMA).repartition(3)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_earlier_passages(docs).collect()}
+    assert found == plain_removal(texts)

@@ -14,6 +14,9 @@ over, so each string is looked up by its anchor, the smallest hash among its
    breadth-first backward extension on their Burrows-Wheeler transform: the
    boundaries between longer common prefixes follow from those between shorter
    ones, and the search stops at 50 bytes. What no boundary divides is equal.
+3. An anchor in a widespread passage can have a surrounding for every document.
+   Those are not brought together: each block sends the hashes of their strings
+   with its smallest id for each, dealt by hash over all tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from usagelake.llm.packed import blocks_of, documents_of, expand, range_cuts, squeeze
 from usagelake.llm.staging import stage
-from usagelake.llm.textbytes import SLICE_BYTES, Texts, covered, row_of, slices, sums_by_row
+from usagelake.llm.textbytes import SLICE_BYTES, Texts, covered, mix, row_of, slices, sums_by_row
 from usagelake.sources.tables import read_table
 
 LENGTH = 50
@@ -36,6 +39,9 @@ REACH = LENGTH - ANCHOR
 SIDE = REACH // 2
 NAME_BITS = 40
 
+#: If more surroundings of one anchor must be compared, their strings are dealt out.
+MOST_TOGETHER = 1000
+
 _LAST = np.uint64(2**64 - 1)
 _PLACE = np.uint64((1 << 32) - 1)
 
@@ -45,9 +51,9 @@ def _ids(docs: pa.Table | pa.RecordBatch) -> np.ndarray:
     return docs.column("doc_id").fill_null(2**63 - 1).to_numpy()
 
 
-def window_anchors(texts: Texts, range_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all strings of 50 bytes, the place of each one's anchor, and
-    the names of the anchors by place."""
+    the hashes of the anchors by place."""
     n = len(texts.data)
     left = np.repeat(texts.ends[1:], np.diff(texts.ends)) - np.arange(n)
     names = np.full(n, _LAST)
@@ -61,8 +67,7 @@ def window_anchors(texts: Texts, range_bits: int) -> tuple[np.ndarray, np.ndarra
         least[:-step or None] = np.minimum(least[:-step or None], least[step:]) if n > step else least[:-step or None]
         width += step
     starts = np.flatnonzero(left >= LENGTH)
-    unused = np.uint64(64 - NAME_BITS - range_bits)
-    return starts, (least[starts] & _PLACE).astype(np.int64), names >> unused << unused
+    return starts, (least[starts] & _PLACE).astype(np.int64), names
 
 
 class Entries(NamedTuple):
@@ -96,9 +101,10 @@ def entries_of(docs: pa.Table, range_bits: int, wanted: np.ndarray | None = None
     """All entries of a block and the strings that belong to them. ``wanted``
     marks the entries whose surrounding text is needed."""
     found, windows, total = [], [], 0
+    unused = np.uint64(64 - NAME_BITS - range_bits)
     for part in slices(docs.sort_by("doc_id").combine_chunks().to_batches(), "text", SLICE_BYTES):
         texts = Texts(part.column("text"))
-        starts, places, names = window_anchors(texts, range_bits)
+        starts, places, names = window_anchors(texts)
         new = np.ones(len(places), bool)
         new[1:] = places[1:] != places[:-1]
         runs = np.flatnonzero(new)
@@ -108,7 +114,8 @@ def entries_of(docs: pa.Table, range_bits: int, wanted: np.ndarray | None = None
         around = texts.hashes(low, high)
         before = _side_bytes(texts, anchors - SIDE, anchors - low >= SIDE)
         behind = _side_bytes(texts, anchors + ANCHOR, high - anchors - ANCHOR >= SIDE)
-        found.append((names[anchors], around, before.astype(np.uint16) << 8 | behind, _ids(part)[row_of(texts.ends)[low]], low, high, np.full(len(runs), len(windows))))
+        spread = mix(names[anchors]) >> unused << unused  # anchors have small hashes, which would crowd the first ranges
+        found.append((spread, around, before.astype(np.uint16) << 8 | behind, _ids(part)[row_of(texts.ends)[low]], low, high, np.full(len(runs), len(windows))))
         windows.append(Windows(part, texts.data, texts.ends, low, counts, np.arange(total, total + len(runs))))
         total += len(runs)
     names, around, sides, ids, low, high, part = (np.concatenate(x) for x in zip(*found))
@@ -216,6 +223,29 @@ def earlier_windows(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
     return bits
 
 
+def smallest_ids(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different names, sorted; the smallest id of each; and which of them
+    each given name is."""
+    known, which = np.unique(names, return_inverse=True)
+    least = np.full(len(known), 2**63 - 1)
+    np.minimum.at(least, which, ids)
+    return known, least, which
+
+
+def strings_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all 50-byte strings of the texts, the text each one lies in,
+    and where it starts there."""
+    found, total = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    for part in slices([pa.record_batch({"text": pa.array(texts, pa.binary())})], "text", SLICE_BYTES):
+        data = Texts(part.column("text"))
+        owner = row_of(data.ends)
+        starts = np.flatnonzero(data.ends[1:][owner] - np.arange(len(owner)) >= LENGTH)
+        owner = owner[starts]
+        found.append((data.hashes_of_length(LENGTH)[starts], owner + total, starts - data.ends[owner]))
+        total += part.num_rows
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a
     document with a smaller id.
@@ -230,8 +260,8 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     range_bits = min(n_blocks.bit_length() + 1, 20)
     ranges = np.arange(1 << range_bits)
 
-    def rows(block: pa.Table, cuts: np.ndarray, extra: dict[str, pa.Array]) -> pa.Table:
-        sent = pa.table({"range": pa.array(ranges, pa.int32()), "block": pa.array([block.column("block")[0].as_py()] * len(ranges), pa.int64()), **extra})
+    def rows(block: pa.Table, cuts: np.ndarray, extra: dict[str, pa.Array], first_range: int = 0) -> pa.Table:
+        sent = pa.table({"range": pa.array(ranges + first_range, pa.int32()), "block": pa.array([block.column("block")[0].as_py()] * len(ranges), pa.int64()), **extra})
         return sent.filter(pa.array(np.diff(cuts) > 0))
 
     def pieces(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -247,7 +277,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
 
     def judge_anchors(sent: pa.Table) -> pa.Table:
         """Per entry: 1 if an earlier document has the same surroundings, 2 if
-        other surroundings must be compared."""
+        other surroundings must be compared, 3 if those are too many for one task."""
         names = [np.cumsum(expand(x, np.uint64), dtype=np.uint64) for x in sent.column("names").to_pylist()]
         ends = np.cumsum([len(x) for x in names])[:-1]
         names = np.concatenate(names)
@@ -264,24 +294,42 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         shared = np.zeros(len(first) + 1, bool)
         shared[1:-1] = names[first[1:]] == names[first[:-1]]
         first = first[shared[1:] | shared[:-1]]
-        verdict[first[worth_comparing(names[first], around[first], sides[first])]] = 2
+        first = first[worth_comparing(names[first], around[first], sides[first])]
+        _, which, together = np.unique(names[first], return_inverse=True, return_counts=True)
+        verdict[first] = np.where(together[which] > MOST_TOGETHER, 3, 2)
         return pa.table({"block": sent.column("block"), "range": sent.column("range"), "verdicts": pa.array([x.tobytes() for x in np.split(verdict, ends)], pa.binary())})
 
     judged = stage(blocks.groupBy("block").applyInArrow(send_anchors, "range int, block bigint, names binary, around binary, sides binary, ids binary")
                    .groupBy("range").applyInArrow(judge_anchors, "block bigint, range int, verdicts binary"), "anchors")
 
     def verdicts(judged: pa.Table) -> np.ndarray:
-        return np.frombuffer(b"".join(judged.sort_by("range").column("verdicts").to_pylist()), np.uint8)
+        return np.frombuffer(b"".join(judged.sort_by("range").column("verdicts").drop_null().to_pylist()), np.uint8)
 
     def send_surroundings(block: pa.Table, judged: pa.Table) -> pa.Table:
-        open_ = np.flatnonzero(verdicts(judged) == 2)
-        entries, _ = entries_of(documents_of(block), range_bits, wanted=open_)
+        verdict = verdicts(judged)
+        open_, crowded = np.flatnonzero(verdict == 2), np.flatnonzero(verdict == 3)
+        entries, _ = entries_of(documents_of(block), range_bits, wanted=np.concatenate([open_, crowded]))
+        whole, crowded_texts = entries.texts[:len(open_)], entries.texts[len(open_):]
         cuts = range_cuts(entries.names[open_], range_bits)
-        texts = [entries.texts[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-        sizes = np.array([len(t) for t in entries.texts], np.uint8)
-        return rows(block, cuts, {"texts": pa.array([b"".join(t) for t in texts], pa.binary()), "sizes": pieces(sizes, cuts), "ids": pieces(entries.first_doc[open_], cuts)})
+        texts = [whole[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        sizes = np.array([len(t) for t in whole], np.uint8)
+        sent = rows(block, cuts, {"texts": pa.array([b"".join(t) for t in texts], pa.binary()), "sizes": pieces(sizes, cuts), "ids": pieces(entries.first_doc[open_], cuts)})
+        hashes, owner, _ = strings_of(crowded_texts)
+        strings, ids, _ = smallest_ids(hashes, entries.first_doc[crowded][owner])
+        cuts = range_cuts(strings, range_bits)
+        return pa.concat_tables([sent, rows(block, cuts, {"texts": pieces(strings, cuts), "sizes": pa.nulls(len(ranges), pa.binary()), "ids": pieces(ids, cuts)}, len(ranges))])
+
+    def judge_strings(sent: pa.Table) -> pa.Table:
+        """Per string: 1 if another block has it in an earlier document."""
+        strings = [expand(x, np.uint64) for x in sent.column("texts").to_pylist()]
+        ids = np.concatenate([expand(x, np.int64) for x in sent.column("ids").to_pylist()])
+        _, least, which = smallest_ids(np.concatenate(strings), ids)
+        earlier = np.split((least[which] < ids).astype(np.uint8), np.cumsum([len(x) for x in strings])[:-1])
+        return pa.table({"block": sent.column("block"), "range": sent.column("range"), "bits": pa.array([x.tobytes() for x in earlier], pa.binary())})
 
     def judge_surroundings(sent: pa.Table) -> pa.Table:
+        if sent.column("range")[0].as_py() >= len(ranges):
+            return judge_strings(sent)
         texts, counts = [], []
         for data, sizes in zip(sent.column("texts").to_pylist(), sent.column("sizes").to_pylist()):
             ends = np.cumsum(np.frombuffer(sizes, np.uint8), dtype=np.int64).tolist()
@@ -297,10 +345,18 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
 
     def remove(block: pa.Table, judged: pa.Table) -> pa.Table:
         verdict = verdicts(judged)
-        entries, windows = entries_of(documents_of(block), range_bits)
+        crowded = np.flatnonzero(verdict == 3)
+        entries, windows = entries_of(documents_of(block), range_bits, wanted=crowded)
         bits = np.where(verdict == 1, _LAST, np.uint64(0))
-        compared = [expand(x, np.uint64) for x in judged.sort_by("range").column("bits").to_pylist() if x is not None]
-        bits[verdict == 2] = np.concatenate([np.zeros(0, np.uint64), *compared])
+        judged = judged.filter(judged.column("bits").is_valid()).sort_by("range")
+        compared = judged.column("bits").to_pylist()
+        n = int(np.sum(judged.column("range").to_numpy() < len(ranges)))
+        bits[verdict == 2] = np.concatenate([np.zeros(0, np.uint64), *(expand(x, np.uint64) for x in compared[:n])])
+        hashes, owner, start = strings_of(entries.texts)
+        ids = entries.first_doc[crowded][owner]
+        _, least, which = smallest_ids(hashes, ids)
+        earlier = (np.frombuffer(b"".join(compared[n:]), np.uint8) > 0)[which] | (least[which] < ids)
+        np.bitwise_or.at(bits, crowded[owner[earlier]], np.uint64(1) << start[earlier].astype(np.uint64))
         parts = []
         for part, data, ends, low, counts, entry in windows:
             seen = np.where(entries.first_doc[entry] < _ids(part)[row_of(ends)[low]], _LAST, bits[entry])
@@ -317,7 +373,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
                                    "kept": pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(kept.astype(np.int32)), pa.py_buffer(data[~gone])])}))
         return pa.concat_tables(parts)
 
-    both = judged.join(compared, ["block", "range"], "left")
+    both = judged.unionByName(compared, allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
