@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import duck
+from comparing import duck
 from usagelake.operators import generate as G
 from usagelake.plans import generation as P
 

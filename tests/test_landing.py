@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from comparing import assert_same_rows, duck, duck_rows, spark_rows
 from usagelake.operators import landing as LD
 from usagelake.plans import landing_jobs as J
 

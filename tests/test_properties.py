@@ -10,7 +10,7 @@ import json
 import math
 import random
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from test_landing import parse_by_hand
 from test_streaming import decode_by_hand
 from usagelake.functions.measures import mb_to_gb_exact

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from comparing import assert_same_rows, duck, duck_rows, spark_rows
 from usagelake.functions import lists as L
 from usagelake.functions.measures import mb_to_gb_exact
 from usagelake.plans import etl_jobs as E

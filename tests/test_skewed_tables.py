@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from comparing import assert_same_rows, duck, duck_rows, spark_rows
 from usagelake import schemas
 from usagelake.plans import quality_reports as Q
 from usagelake.plans import skew_jobs as S

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from comparing import assert_same_rows, duck, duck_rows, spark_rows
 from usagelake.functions.messages import with_decoded_usage
 from usagelake.sources.tables import table_path
 from usagelake.streaming import alerts as S

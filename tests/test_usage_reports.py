@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from comparing import assert_same_rows, duck, duck_rows, spark_rows
 from usagelake.plans import usage_reports as R
 
 ORACLE_CASES = [
