@@ -4,13 +4,14 @@ steps and time parsing, on rows built here (some of them deliberately odd)."""
 from __future__ import annotations
 
 import datetime as dt
-
+from collections import Counter
 
 from usagelake.functions.timefmt import minutes_between_floor, parse_event_time
 from usagelake.operators import cleaning as C
 from usagelake.operators.generate import generate_subscribers
 from usagelake.operators.joins import fits_broadcast
 from usagelake.operators.quality import cached, empty_input_gate, has_rows
+from usagelake.plans.skew_jobs import cached_clean_counts, salted_keys
 from usagelake.sources.tables import read_table
 from usagelake.streaming import jobs as J
 
@@ -31,17 +32,23 @@ def test_cached_reuse_releases(spark):
     assert not df.is_cached
 
 
-def test_generate_subscribers(spark, sf_small):
-    known = read_table(spark, sf_small, "subscribers")
-    subs = generate_subscribers(known, 3000, seed=5, partitions=4)
-    rows = subs.collect()
-    assert len(rows) == 3000
-    for column in ("name", "city", "plan"):
-        assert {r[column] for r in rows} <= {r[0] for r in known.select(column).distinct().collect()}
-    assert {r.plan for r in rows} == {r.plan for r in known.select("plan").distinct().collect()}
-    again = generate_subscribers(known, 3000, seed=5, partitions=9)
+def test_cached_counts_agree_with_the_salted_rows(spark, sf_small, odd_dir):
+    for data_dir in (sf_small, odd_dir):
+        first, second = cached_clean_counts(spark, data_dir).orderBy("pass").collect()
+        assert first.rows == second.rows == salted_keys(spark, data_dir).count() > 0
+        assert (first["pass"], second["pass"]) == (1, 2) and min(first.seconds, second.seconds) >= 0
+
+
+def test_generate_subscribers(spark):
+    subs = generate_subscribers(spark, 12_000, seed=5, partitions=4)
+    rows = sorted(subs.collect())
+    assert [tuple(r)[:2] for r in rows[:2]] == [("U00001", "Pelanggan_1"), ("U00002", "Pelanggan_2")]
+    pairs = Counter((r.city, r.plan) for r in rows)
+    assert len(rows) == 12_000 and len(pairs) == 15
+    assert all(abs(n / 12_000 - 1 / 15) < 0.015 for n in pairs.values())
+    again = generate_subscribers(spark, 12_000, seed=5, partitions=9)
     assert subs.exceptAll(again).count() == 0
-    assert sorted(r.user_id for r in rows)[:2] == ["U00001", "U00002"]
+    assert generate_subscribers(spark, 12_000, seed=6).exceptAll(subs).count() > 0
 
 
 def test_broadcast_is_bounded_by_rows_and_bytes(spark):
@@ -206,3 +213,10 @@ def test_command_line_daily_load_from_text_files(spark, tmp_path, capsys):
     assert main(["daily-load", "--data", str(data), "--out", out, "--landing-text", str(text),
                  "--business-date", "2026-03-01"]) == 0
     assert '"rows_loaded": 1' in capsys.readouterr().out
+
+
+def test_minutes_do_not_follow_daylight_saving(spark):
+    # The test session runs in a zone whose clocks jump from 02:00 to 03:00 that day.
+    row = spark.createDataFrame([(dt.datetime(2026, 3, 8, 1, 14), dt.datetime(2026, 3, 8, 2, 30, 59))], "a timestamp_ntz, b timestamp_ntz")
+    assert row.select(minutes_between_floor("a", "b"), minutes_between_floor("b", "a")).first() == (76, -77)
+

@@ -47,7 +47,7 @@ def test_injected_defects(spark, sf_medium):
     out = P.inject_defects(spark, sf_medium).cache()
     raw = spark.read.parquet(f"{sf_medium}/usage_raw.parquet")
     n = raw.count()
-    assert out.count() == n
+    assert out.count() == n and out.columns == raw.columns
     first = [r.trx_id for r in raw.orderBy("trx_id").limit(101).collect()]
     marked = out.where(F.col("event_time") == "FORMAT_SALAH_2026")
     marked_first = marked.where(F.col("trx_id").isin(first)).count()

@@ -6,12 +6,16 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import re
+from collections import defaultdict
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from comparing import assert_same_rows, duck, duck_rows, spark_rows
 from usagelake.operators import landing as LD
 from usagelake.plans import landing_jobs as J
+from usagelake.sources.files import read_csv
 
 HEADER = "trx_id,user_id,event_time,usage_mb,network"
 DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
@@ -171,3 +175,81 @@ def test_switch_daily_volume_by_hand(spark, request, which):
             a[4] += Decimal(repr(usage)).quantize(Decimal("0.000001"))
     expected = [(sw, d, a[0], a[1], a[2], a[3], float(a[4])) for (sw, d), a in acc.items()]
     assert_same_rows(spark_rows(J.switch_daily_volume(spark, data_dir)), expected)
+
+
+def _time(text):
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S") if text and len(text) == 19 else None
+    except ValueError:
+        return None
+
+
+def _parsed(con):
+    raw = con.execute("SELECT file_name, line_no, line FROM landing_lines").fetchall()
+    return [(line, row) for *key, line in raw if (row := parse_by_hand(*key, line)) is not None]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_typed_rows_keep_what_does_not_fit(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    expected = []
+    for line, (name, no, trx, user, text, usage, network, ok) in _parsed(duck(data_dir)):
+        if ok and (text is None or _time(text)):
+            expected.append((name, no, trx, user, _time(text), usage, network, None))
+        else:
+            expected.append((name, no, None, None, None, None, None, line[:-1] if line.endswith("\r") else line))
+    assert any(r[-1] for r in expected)
+    assert_same_rows(spark_rows(J.typed_landing_rows(spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_settlement_matches_a_plain_loop(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    arrived = dict(con.execute("SELECT file_name, CAST(arrived_at AS DATE) FROM landing_files").fetchall())
+    days = defaultdict(lambda: defaultdict(list))
+    for _, (name, _, _, _, text, usage, _, ok) in _parsed(con):
+        if ok and name in arrived and usage and usage > 0 and _time(text):
+            days[_time(text).date()][arrived[name]].append(Decimal(repr(usage)))
+    expected = []
+    for day, by_arrival in days.items():
+        total, running = sum(map(sum, by_arrival.values())), Decimal(0)
+        for arrival in sorted(by_arrival):
+            running += sum(by_arrival[arrival])
+            expected.append((day, arrival, len(by_arrival[arrival]), float(sum(by_arrival[arrival])), float(running),
+                             float(running) / float(total)))
+        assert expected[-1][-1] == 1.0
+    assert_same_rows(spark_rows(J.day_total_settlement(spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_medium"])
+def test_outages_match_a_plain_loop(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    files = con.execute("SELECT file_name, switch_code, business_date FROM landing_files").fetchall()
+    switch, listed = {f: s for f, s, _ in files}, {(s, d) for _, s, d in files}
+    start, end = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 31)
+    seen = {s: {start, end} for s in switch.values()}
+    for _, (name, _, _, _, text, _, _, ok) in _parsed(con):
+        at = _time(text)
+        if ok and name in switch and at and start <= at < end:
+            seen[switch[name]].add(at)
+    expected = []
+    for code, times in seen.items():
+        ordered = sorted(times)
+        for a, b in zip(ordered, ordered[1:]):
+            if b - a > dt.timedelta(hours=1):
+                last = (b - dt.timedelta(microseconds=1)).date()
+                days = [a.date() + dt.timedelta(days=i) for i in range((last - a.date()).days + 1)]
+                expected.append((code, a, b, (b - a) // dt.timedelta(minutes=1), any((code, d) not in listed for d in days)))
+    assert expected
+    assert_same_rows(spark_rows(J.switch_outages(spark, data_dir)), expected)
+
+
+def test_csv_records_that_do_not_fit_keep_their_text(spark, tmp_path):
+    # Made-up file with a text in a number column.
+    (tmp_path / "a.csv").write_text("id,mb\n1,2.5\n2,much\n3,\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("mb", T.DoubleType())])
+    rows = read_csv(spark, str(tmp_path), schema, bad_record="bad").orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, 2.5, None), (2, None, "2,much"), (3, None, None)]
+

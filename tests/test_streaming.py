@@ -63,12 +63,15 @@ def test_decode_edge_payloads(spark):
     payloads = [b'{"user_id": "U1", "usage_mb": NaN}', b'{"user_id": "U1", "usage_mb": "12"}',
                 b'{"user_id": "U1", "usage_mb": null}', b'{"user_id": "U1"}', b"{}", b"{bad",
                 b'{"user_id": 7, "usage_mb": 1}', b"\xff\xfe", b"[1]", b'{"user_id": "U1", "usage_mb": true}',
-                b' {"user_id": "U1", "usage_mb": -3, "x": {"y": 1}} ', b'{"user_id": "U1", "usage_mb": 1} x']
+                b' {"user_id": "U1", "usage_mb": -3, "x": {"y": 1}} ', b'{"user_id": "U1", "usage_mb": 1} x',
+                b'{"user_id": "U1", "usage_mb": +INF}', b'{"user_id": "U1", "usage_mb": 1, "x": [-INF]}',
+                b'{"user_id": "U1", "usage_mb": +Infinity}', b'{"user_id": "+INF \\" INF", "usage_mb": 2}',
+                b'{"user_id": "U1", "usage_mb": "x", "usage_mb": 3}', b'{"user_id": "U1", "usage_mb": 3, "usage_mb": "x"}']
     df = spark.createDataFrame([(p,) for p in payloads], "value binary")
     rows = with_decoded_usage(df).collect()
     got = [(r.valid, r.reason is None) for r in rows]
     assert [g[0] for g in got] == [True, False, False, False, False, False, False, False, False, False,
-                                   True, False]
+                                   True, False, False, False, False, True, True, False]
     assert all(v == ok for v, ok in got)
     reasons = [r.reason for r in rows]
     assert reasons[7].startswith("invalid UTF-8") and reasons[5].startswith("invalid JSON")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparing import assert_same_rows, duck, duck_rows, spark_rows
+from usagelake import schemas
 from usagelake.plans import usage_reports as R
 
 ORACLE_CASES = [
@@ -159,3 +160,11 @@ def test_enrichment_on_both_join_plans(spark, odd_dir):
     expected = duck_rows(duck(odd_dir), R.USAGE_WITH_SUBSCRIBER_SQL)
     for max_rows in (500_000, 0):
         assert_same_rows(spark_rows(R.usage_with_subscriber(spark, odd_dir, max_broadcast_rows=max_rows)), expected)
+
+
+def test_mart_keeps_names_with_line_breaks(spark, tmp_path):
+    # Made-up subscriber whose name holds a line break and a quote.
+    mart = spark.createDataFrame([('A\n"B"', "Kota", "Premium", 5.0), ("C", None, "Premium", 4.0)], schemas.MART)
+    assert [tuple(r) for r in R.export_mart(spark, mart, str(tmp_path / "mart")).collect()] == [
+        ('A\n"B"', "Kota", "Premium", 5.0), ("C", None, "Premium", 4.0)]
+

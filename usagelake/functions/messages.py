@@ -5,7 +5,7 @@ the JSON type of each field is known exactly: a user id must be a JSON
 string and usage a JSON number (NaN included, as the producer's JSON
 library writes it), while a quoted number, ``null`` or a missing field is
 rejected.  Invalid UTF-8 is caught before parsing, so a bad byte never
-raises inside a task.
+raises inside a task.  Of a repeated field the last value counts.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 _PARSE_SCHEMA = "array<struct<trx_id variant, user_id variant, event_time variant, usage_mb variant>>"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
+#: Spellings of infinity that Spark's parser takes although no JSON library writes them.
+_ODD_INFINITY = r"INF|\+I"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 #: Reasons a message is rejected, in the order they are checked.
 REASON_UTF8 = "invalid UTF-8"
 REASON_JSON = "invalid JSON or not an object"
@@ -40,6 +44,13 @@ def _string_field(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
+def _has_odd_infinity(text: Column) -> Column:
+    """``INF``, ``+INF``, ``-INF`` or ``+Infinity`` outside a JSON string.
+    Only texts that hold such letters at all are searched closely."""
+    suspect = text.contains("INF") | text.contains("+I")
+    return F.when(suspect, F.regexp_replace(text, F.lit(_JSON_STRING), F.lit("")).rlike(_ODD_INFINITY)).otherwise(False)
+
+
 def with_decoded_usage(df: DataFrame, value: str = "value") -> DataFrame:
     """``df`` plus the decoded message fields of its ``value`` bytes.
 
@@ -60,7 +71,7 @@ def with_decoded_usage(df: DataFrame, value: str = "value") -> DataFrame:
                                                   {"allowSingleQuotes": "false"}))
     j = F.col("_json")
     trimmed = F.btrim(F.col("_text"), F.lit(" \t\n\r"))
-    is_object = F.coalesce(F.col("_utf8") & (F.size(j) == 1) & F.get(j, F.lit(0)).isNotNull()
+    is_object = F.coalesce(F.col("_utf8") & ~_has_odd_infinity(F.col("_text")) & (F.size(j) == 1) & F.get(j, F.lit(0)).isNotNull()
                  & trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")), F.lit(False))
     step3 = step2.withColumn("_object", is_object).withColumn("_obj", F.when(F.col("_object"), F.get(j, F.lit(0))))
     obj = F.col("_obj")

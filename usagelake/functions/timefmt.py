@@ -53,9 +53,19 @@ def format_seconds(c: str | Column) -> Column:
     return F.substring(_col(c).cast("string"), 1, 19)
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds between zoneless timestamps.  Taken from their interval,
+    because ``timestamp_diff`` reads them in the session's time zone and so
+    gains or loses an hour where daylight saving changes."""
+    gap = _col(end) - _col(start)
+    day, hour, minute, second = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    minutes = (day.cast("long") * 24 + hour) * 60 + minute
+    return minutes * 60_000_000 + (second * 1_000_000).cast("long")
+
+
 def minutes_between_floor(start: str | Column, end: str | Column) -> Column:
     """Whole minutes from ``start`` to ``end`` rounded down (negative when
     ``end`` is earlier); both zoneless timestamps."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    micros = micros_between(start, end)
     minute = F.lit(60_000_000)
     return ((micros - F.pmod(micros, minute)) / minute).cast("long")

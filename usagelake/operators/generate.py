@@ -130,19 +130,19 @@ def inject_defects(usage: DataFrame, seed: int = 7, null_share: float = 0.05,
     return mark_first_rows(dirty, "trx_id", marked_rows, "event_time", marker)
 
 
-def generate_subscribers(subscribers: DataFrame, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
-    """``n`` stand-in subscribers ``U00001..`` modelled on existing ones.
-
-    Name, city and plan are each taken from a subscriber drawn at random, so
-    their shares follow the given table while no real row is repeated as
-    such."""
-    spark = subscribers.sparkSession
-    known = dense_index(subscribers.select("user_id", "name", "city", "plan"), "user_id", "_idx")
-    m = known.count()
-    if m == 0:
-        raise ValueError("cannot model subscribers on an empty table")
+#: Cities and plans of stand-in subscribers, drawn uniformly.
+STAND_IN_CITIES = ("Jakarta", "Bandung", "Surabaya", "Medan", "Makassar")
+STAND_IN_PLANS = ("Basic", "Premium", "Pro")
+
+
+def generate_subscribers(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """``n`` stand-in subscribers ``U00001..`` named ``Pelanggan_1..``, each
+    with a city and, independently of it, a plan drawn uniformly."""
     made = spark.range(1, n + 1, numPartitions=partitions or spark.sparkContext.defaultParallelism)
-    for stream, column in enumerate(("name", "city", "plan"), start=21):
-        values = broadcast_if_small(known.select("_idx", column))
-        made = made.withColumn("_idx", F.floor(uniform(seed, stream, F.col("id")) * F.lit(m)).cast("long")).join(values, "_idx").drop("_idx")
-    return made.select(format_id("U", "id", 5).alias("user_id"), "name", "city", "plan")
+
+    def draw(stream: int, values: tuple[str, ...]) -> Column:
+        index = F.floor(uniform(seed, stream, F.col("id")) * len(values)).cast("int")
+        return F.get(F.array(*map(F.lit, values)), index)
+
+    return made.select(format_id("U", "id", 5).alias("user_id"), format_id("Pelanggan_", "id", 1).alias("name"),
+                       draw(21, STAND_IN_CITIES).alias("city"), draw(22, STAND_IN_PLANS).alias("plan"))

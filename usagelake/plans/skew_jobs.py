@@ -8,6 +8,7 @@ groups and become the hot keys.  The sum runs in two salted steps (see
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from usagelake.operators.aggregates import add_salt, salted_sum
 from usagelake.operators.cleaning import clean_for_salted_sum
+from usagelake.operators.quality import cached
 from usagelake.session import run_dir
 from usagelake.sources.tables import read_table
 
@@ -70,3 +72,17 @@ def salted_keys(spark: SparkSession, data_dir: str, buckets: int = SALT_BUCKETS)
     salted grouping key ``<event_time>_<salt>``."""
     salted = add_salt(salted_input(spark, data_dir), "event_time", buckets)
     return salted.select("trx_id", "event_time", "usage_mb", "salt", "salted_key")
+
+
+def cached_clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the cleaned rows twice and report both counts and their elapsed
+    seconds, to see what reuse of a cached table saves.  The first pass
+    reads, cleans and caches the rows; the second reads the cache, which is
+    released afterwards."""
+    passes = []
+    with cached(salted_input(spark, data_dir)) as rows:
+        for number in (1, 2):
+            began = time.perf_counter()
+            found = rows.count()
+            passes.append((number, found, time.perf_counter() - began))
+    return spark.createDataFrame(passes, "pass int, rows bigint, seconds double")

@@ -144,7 +144,7 @@ def export_mart(spark: SparkSession, mart: DataFrame, out_dir: str) -> DataFrame
     """Write a ranked mart as one CSV file with a header, rows in rank order,
     and return it as read back from that file."""
     files.write_single_csv(mart, out_dir)
-    return files.read_csv(spark, out_dir, schema=mart.schema)
+    return files.read_csv(spark, out_dir, schema=mart.schema, multi_line=True)
 
 
 def top_premium(spark: SparkSession, data_dir: str, k: int = 10,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelake import schemas
+from usagelake.functions.timefmt import parse_event_time
 from usagelake.operators import landing as LD
 from usagelake.operators.cleaning import clean_usage, split_valid_times
 from usagelake.plans.landing_jobs import AUDIT_FIRST_DAY, AUDIT_LAST_DAY
@@ -51,21 +52,38 @@ def load_subscriber_dim(spark: SparkSession, data_dir: str, target: str | None =
 class FactLoad:
     """Outcome of an append load of the usage fact."""
 
-    table: str
-    rejects: str
+    table: DataFrame
+    rejects: DataFrame
     rows_written: int
 
 
-def append_usage_fact(usage: DataFrame, table: str, rejects: str) -> FactLoad:
-    """Parse clean usage times and append the rows to ``table`` (created when
-    absent), reporting rows written.  Clean rows with invalid times are
-    appended to ``rejects`` with their text.  Nothing is merged or
-    deduplicated: loading the same input twice doubles it."""
-    good, bad = split_valid_times(clean_usage(usage))
-    written = files.append_counted(good.select(*schemas.USAGE_FACT.fieldNames()), table)
-    bad.write.mode("append").parquet(rejects)
-    log.info("appended %d usage rows to %s", written, table)
-    return FactLoad(table, rejects, written)
+#: Rows of an appended fact as stored: rejected ones keep their time as text.
+APPENDED = T.StructType([*schemas.USAGE_FACT.fields, T.StructField("event_text", T.StringType()),
+                         T.StructField("outcome", T.StringType())])
+
+
+def append_usage_fact(usage: DataFrame, root: str) -> FactLoad:
+    """Parse clean usage times and append the rows to the table at ``root``
+    (created when absent), reporting rows written.  Clean rows with invalid
+    times go to its rejects part with their text.  Nothing is merged or
+    deduplicated: loading the same input twice doubles it.
+
+    Both parts are partitions (``outcome``) of one write, so the input is
+    read and parsed once and a load that fails leaves neither part behind."""
+    parsed = clean_usage(usage).withColumn("_ts", parse_event_time("event_time"))
+    loaded = F.col("_ts").isNotNull()
+    rows = parsed.select("trx_id", "user_id", F.col("_ts").alias("event_time"), "usage_mb", "network",
+                         F.when(~loaded, F.col("event_time")).alias("event_text"),
+                         F.when(loaded, F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"))
+    obs = Observation("rows_written")
+    (rows.observe(obs, F.count(F.when(F.col("outcome") == "loaded", 1)).alias("rows"))
+     .write.mode("append").partitionBy("outcome").parquet(root))
+    written = int(obs.get["rows"])
+    log.info("appended %d usage rows to %s", written, root)
+    stored = usage.sparkSession.read.schema(APPENDED).parquet(root)
+    return FactLoad(stored.where(F.col("outcome") == "loaded").select(*schemas.USAGE_FACT.fieldNames()),
+                    stored.where(F.col("outcome") == "rejected")
+                    .select("trx_id", "user_id", F.col("event_text").alias("event_time"), "usage_mb", "network"), written)
 
 
 LOAD_USAGE_FACT_SQL = """WITH clean AS (
@@ -81,9 +99,7 @@ SELECT trx_id, user_id, ts AS event_time, usage_mb, network FROM t WHERE ts IS N
 def load_usage_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append clean usage with parsed times to a usage fact table; returns
     the table (a fresh one unless ``target`` names an existing table)."""
-    root = target or run_dir(spark, "fact_usage")
-    append_usage_fact(read_table(spark, data_dir, "usage_raw"), f"{root}/fact", f"{root}/rejects")
-    return spark.read.schema(schemas.USAGE_FACT).parquet(f"{root}/fact")
+    return append_usage_fact(read_table(spark, data_dir, "usage_raw"), target or run_dir(spark, "fact_usage")).table
 
 
 def with_day(fact_rows: DataFrame, source_zone: str | None = None,
@@ -266,10 +282,11 @@ def run_daily_cdr_load(spark: SparkSession, landing_files: DataFrame, landing_li
     if "line_no" not in landing_lines.columns:
         # Lines read straight from text files carry no line number.
         landing_lines = landing_lines.withColumn("line_no", F.lit(None).cast("long"))
+    # The switches come from the whole listing: one that sent nothing today is missing, not unknown.
+    expected = LD.expected_file_names(landing_files, first_day, last_day)
     if business_dates:
         landing_files = landing_files.where(F.col("business_date").isin(*business_dates))
         landing_lines = landing_lines.join(landing_files.select("file_name"), "file_name", "left_semi")
-    expected = LD.expected_file_names(landing_files, first_day, last_day)
     listed = landing_lines.join(landing_files.select("file_name"), "file_name", "left_semi")
     staging = f"{root}/_parsed"
     # Independent outputs run as concurrent Spark jobs, so small jobs share

@@ -29,12 +29,17 @@ CSV_READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer: bool = False, multi_line: bool = False) -> DataFrame:
+             infer: bool = False, multi_line: bool = False, bad_record: str | None = None) -> DataFrame:
     """Read CSV with a header; ``multi_line`` allows line breaks inside quoted
     texts, at the price of one task per file.  With ``schema``, malformed values become NULL;
+    ``bad_record`` names a further column that then holds the text of each
+    record that does not fit the schema (NULL for all others).
     ``infer`` samples the data for types instead (one extra pass)."""
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
     if schema is not None:
+        if bad_record:
+            schema = T.StructType([*schema.fields, T.StructField(bad_record, T.StringType())])
+            reader = reader.option("columnNameOfCorruptRecord", bad_record)
         reader = reader.schema(schema)
     elif infer:
         reader = reader.option("inferSchema", "true")

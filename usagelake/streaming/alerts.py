@@ -172,9 +172,10 @@ DAY_KEYS = ["day", "status"]
 SNAPSHOT_EVERY = 20
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
             return None
@@ -191,8 +192,8 @@ def _current_rows(spark: SparkSession, output: str, before: int | None = None) -
     """The newest snapshot (older than batch ``before`` when given) and the
     change folders after it (older change folders are pruned by their
     ``batch_id`` partition), or None."""
-    changes = _read_or_none(spark, f"{output}/changes")
-    snapshots = _read_or_none(spark, f"{output}/snapshots")
+    changes = read_or_none(spark, f"{output}/changes")
+    snapshots = read_or_none(spark, f"{output}/snapshots")
     if snapshots is not None and before is not None:
         snapshots = snapshots.where(F.col("upto") < before)
     upto = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None

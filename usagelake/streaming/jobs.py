@@ -11,18 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelake import schemas
 from usagelake.functions.messages import encode_usage, with_decoded_usage
-from usagelake.functions.timefmt import format_seconds, parse_event_time
+from usagelake.functions.timefmt import format_seconds, micros_between, parse_event_time
 from usagelake.operators.cleaning import clean_usage
 from usagelake.session import run_dir
 from usagelake.sources.tables import read_table
 from usagelake.streaming import alerts as S
+from usagelake.streaming import fact
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.file_source(spark, _stream_path(data_dir, "usage_messages"))
+
+
+def _stream_path(data_dir: str, table: str) -> str:
     # A pattern that matches only its own name: a stream of a path without one
     # must be a folder, and the table may be a folder of part files or one file.
-    return S.file_source(spark, f"{data_dir.rstrip('/')}/usage_messages.parque[t]")
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def run_to_end(query) -> None:
@@ -62,6 +68,14 @@ def stream_daily_alert_totals(spark: SparkSession, data_dir: str, root: str | No
     return S.read_daily_totals(spark, f"{base}/out")
 
 
+def stream_load_usage_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the usage events into a day-partitioned fact, each event once
+    however often and late it was delivered; returns the fact as stored."""
+    base = root or run_dir(spark, "event_fact")
+    run_to_end(fact.start_fact_load(_source(spark, data_dir), base, f"{base}/checkpoint"))
+    return fact.read_event_fact(spark, base)
+
+
 DECODE_USAGE_MESSAGES_FIELDS = ("topic_partition", "msg_offset", "trx_id", "user_id",
                                 "event_time", "usage_mb", "valid")
 
@@ -98,7 +112,7 @@ def message_delivery_lag(spark: SparkSession, data_dir: str, late_after_seconds:
     messages = read_table(spark, data_dir, "usage_messages").select("topic_partition", "broker_ts", "value")
     timed = with_decoded_usage(messages).withColumn(
         "_ts", F.when(F.col("valid"), parse_event_time("event_time")))
-    lag = F.timestamp_diff("SECOND", F.col("_ts"), F.col("broker_ts"))
+    lag = (micros_between("_ts", "broker_ts") / 1_000_000).cast("long")
     grouped = timed.withColumn("_lag", lag).groupBy("topic_partition", F.to_date("_ts").alias("day")).agg(
         F.count("_lag").alias("messages"),
         F.percentile_approx("_lag", [0.5, 0.95], accuracy).alias("_q"),
@@ -137,6 +151,15 @@ def stream_publish_usage(spark: SparkSession, data_dir: str, path: str | None =
     return spark.read.parquet(out)
 
 
+def stream_publish_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the usage rows as a stream and return its delivery report:
+    rows taken up and messages delivered per batch."""
+    base = root or run_dir(spark, "reported_publishing")
+    usage = spark.readStream.schema(schemas.USAGE_RAW).parquet(_stream_path(data_dir, "usage_raw"))
+    run_to_end(fact.start_reported_publishing(usage, base, f"{base}/checkpoint"))
+    return fact.read_publish_report(spark, base)
+
+
 def start_publish_stream(clean_usage_stream: DataFrame, checkpoint: str, path: str | None = None,
                          bootstrap_servers: str | None = None, topic: str | None = None,
                          available_now: bool = False):
