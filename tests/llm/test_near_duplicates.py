@@ -3,9 +3,14 @@
 import random
 import re
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from made_texts import SCHEMA, prose
+from usagelake.llm import near_duplicates as module
 from usagelake.llm.components import components
-from usagelake.llm.near_duplicates import near_duplicates
+from usagelake.llm.near_duplicates import near_duplicates, without_near_duplicates
 
 
 def plain_groups(texts, n):
@@ -53,3 +58,37 @@ def test_empty_and_missing_ids(spark):
     rows = [(None, "a b c", None, None, None), (None, "", None, None, None), (4, "a b C", None, None, None), (4, "a b C", None, None, None)]
     found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True), (0, 4, False), (4, 4, True), (4, 4, True)]
+
+
+def test_groups_equal_all_pairs_when_bands_are_dealt_out(spark, monkeypatch):
+    """Many texts around the limit, none of them a pivot of all others."""
+    monkeypatch.setattr(module, "BLOCK_NODES", 7)
+    monkeypatch.setattr(module, "BUCKET_ROWS", 50)
+    monkeypatch.setattr(module, "PIVOT_ROUNDS", 1)
+    rng, texts = random.Random(12), {}
+    bases = [[f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(3)]
+    for i in range(150):
+        copy = list(bases[i % 3])
+        for at in rng.sample(range(60), rng.randrange(2, 7)):
+            copy[at] = f"n{rng.randrange(10**6)}"
+        texts[i] = " ".join(copy)
+    docs = spark.createDataFrame([(d, t, None, None, None) for d, t in texts.items()], SCHEMA).repartition(4)
+    expected = plain_groups(texts, 2)
+    assert 5 < len({g[1] for g in expected.values()}) < 150
+    assert {r[0]: tuple(r[1:]) for r in near_duplicates(docs, words=2).collect()} == expected
+
+
+def test_rows_without_an_id_of_their_own_are_judged_by_their_texts(spark):
+    rng = random.Random(2)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(None, a), (None, b), (None, c), (None, c), (None, c + " more"), (3, a), (3, d), (3, d), (3, b + " more"), (4, ""), (4, ""), (None, None)]
+    names = "_id id hash document node root doc place own_id n_shingles kept stays n".split()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({n: F.lit(n) for n in names})
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = Counter((r.doc_id, r.text) for r in kept.collect())
+    last = found.keys() & {(None, c), (None, c + " more")}
+    assert len(last) == 1
+    assert found == Counter([(3, a), (3, d), (3, b + " more"), (4, ""), (4, ""), (None, None), *last])
+    assert all(r[n] == n for r in kept.collect() for n in names)
+

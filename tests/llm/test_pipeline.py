@@ -19,6 +19,6 @@ def test_stages_apply_their_decisions(spark, odd_documents, tmp_path):
         kept = apply(spark, kept, str(tmp_path)).cache()
         assert kept.columns == docs.columns
         ids.append(sorted(r.doc_id for r in kept.collect() if r.doc_id >= 500))
-    assert ids[:3] == [[500, 501, 502, 504, 504], [500, 501, 504], [501, 504]] and set(ids[3]) == {501, 504}
+    assert ids[:3] == [[500, 501, 502, 504, 504], [500, 501, 504, 504], [501, 504, 504]] and set(ids[3]) == {501, 504}
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert {501, 504} <= {r.doc_id for r in run(spark, str(tmp_path)).collect()}

@@ -10,8 +10,10 @@ verified on their full sets.
 Groups of near copies may be large, so a band does not emit all its pairs.
 Documents with equal sets are one node. In each round every node of a band is
 compared with one pivot of the band, and linked nodes merge. Where a band still
-holds several groups after that, the nodes outside the largest are compared
-with all others in blocks, so that no link between groups is lost.
+holds several groups after that, registers are compared throughout the band, in
+blocks. Most such texts share the band by chance and are done with; only those
+that may be similar are gathered, and their full sets decide, so that no link
+between groups is lost.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ PIVOT_ROUNDS = 2
 #: Nodes per side that one task compares at a time in the last round.
 BLOCK_NODES = 2000
 
+#: Rows of registers that one task holds at a time, on average.
+BUCKET_ROWS = 50_000
+
 _FACTORS = np.random.default_rng(6).integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: Buckets of 32,768 bits in the filter for documents with candidates (8 MB).
@@ -88,8 +93,8 @@ def registers(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, size and name of its shingle set, and its registers (NULL
-    for an empty set)."""
+    """``doc_id``, a hash of its text, size and name of its shingle set, and
+    its registers (NULL for an empty set)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             shingles, ends = shingle_sets(part.column("text"), words)
@@ -97,11 +102,12 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             filled = np.diff(ends) > 0
             place = np.append(0, np.cumsum(filled) * REGISTERS)
             lists = pa.ListArray.from_arrays(pa.array(place, pa.int32()), pa.array(found.ravel(), pa.int16()))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(ends), pa.int64()),
-                                              pa.array(set_names(shingles, ends)), lists], ["doc_id", "n_shingles", "node", "registers"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), pa.array(np.diff(ends), pa.int64()),
+                                              pa.array(set_names(shingles, ends)), lists],
+                                             ["doc_id", "text_hash", "n_shingles", "node", "registers"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(sign, "doc_id bigint, n_shingles bigint, node bigint, registers array<smallint>"))
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+            .mapInArrow(sign, "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, registers array<smallint>"))
 
 
 def estimated_jaccard(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
@@ -159,16 +165,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents that are linked by similar pairs.
-
-    Needs ``doc_id`` and ``text``. Two documents are linked when their sets of
-    ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
-    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id
-    that links lead to) and ``kept`` (it is that document). Texts without
-    words are linked with nothing. A NULL doc_id counts as greater than all
-    others; rows that share a doc_id each keep a row of their own.
-    """
+def _with_roots(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The signatures of all rows with ``root``, equal for linked rows."""
     bound_batches(docs)
     signed = stage(signatures(docs, words), "signatures")
     nodes = (signed.filter("n_shingles > 0").groupBy("node")
@@ -197,30 +195,100 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                      .filter("root != root_a").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
             new = stage(_verified(worth_verifying(pairs), sets, percent), "links")
         else:
-            new = stage(_between_groups(groups, stage(mixed, "mixed-bands"), sets, percent), "links")
+            likely = components(stage(_likely_links(groups, stage(mixed.select("band"), "mixed-bands"), candidates, close, percent), "likely-links"))
+            new = stage(_between_groups(groups, likely, sets, percent), "links")
         links = new if links is None else links.union(new)
         roots = components(links)
         groups = stage(members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")), "groups")
 
-    found = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return signed.drop("registers").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents that are linked by similar pairs.
+
+    Needs ``doc_id`` and ``text``. Two documents are linked when their sets of
+    ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
+    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id
+    that links lead to) and ``kept`` (it is that document). Texts without
+    words are linked with nothing. A NULL doc_id counts as greater than all
+    others; rows that share a doc_id each keep a row of their own.
+    """
+    found = _with_roots(docs, words, percent)
     smallest = found.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (found.join(smallest, "root", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def _between_groups(members: DataFrame, mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All links between nodes of different groups that share a band.
+def _likely_links(members: DataFrame, mixed: DataFrame, candidates: DataFrame, close: float, percent: int) -> DataFrame:
+    """Links between nodes of different groups that share a mixed band and may
+    be similar by their sizes and registers.
 
-    Groups that share bands form a cluster. Its nodes outside the largest group
-    are compared with all its nodes, block by block, inside the tasks; only
-    links leave them.
+    Not all such links leave a task, but enough to connect the same nodes. A
+    band of more than ``BLOCK_NODES`` is dealt out in blocks, of which the
+    nodes outside its largest group are compared with all.
     """
-    near = members.join(mixed.select("band", "low"), "band")
-    clusters = components(near.select(F.col("root").alias("a"), F.col("low").alias("b")).distinct())
-    nodes = (near.select("node", "root").distinct()
-             .join(clusters.select(F.col("node").alias("_group"), F.col("root").alias("cluster")), F.col("root") == F.col("_group"), "left")
-             .select("node", "root", F.coalesce("cluster", "root").alias("cluster")))
+    near = members.join(mixed, "band")
+    sizes = (near.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
+             .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("n").alias("n_all"), F.max("n").alias("n_largest")))
+    blocks = F.ceil(F.col("n_all") / BLOCK_NODES).cast("int")
+    query_blocks = F.ceil((F.col("n_all") - F.col("n_largest")) / BLOCK_NODES).cast("int")
+
+    def place(side: int, query_block: Column, block: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), query_block.alias("query_block"), block.alias("block"))
+
+    def own(blocks: Column) -> Column:
+        return F.pmod(F.xxhash64("node"), blocks).cast("int")
+
+    alone = F.array(place(0, F.lit(0), F.lit(0)))
+    queries = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: place(0, own(query_blocks), b))
+    against = F.transform(F.sequence(F.lit(0), query_blocks - 1), lambda b: place(1, b, own(blocks)))
+    places = F.when(blocks == 1, alone).when(F.col("root") == F.col("largest"), against).otherwise(F.concat(queries, against))
+    rows = stage(near.join(sizes, "band").select("band", "node", "root", F.explode(places).alias("at"))
+                 .select(F.xxhash64("band", "at.query_block", "at.block").alias("unit"), "at.side", "node", "root"), "band-blocks")
+    bucket = F.pmod("unit", F.lit(rows.count() // BUCKET_ROWS + 1)).alias("bucket")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("unit", "ascending"), ("side", "ascending")]).combine_chunks()
+        unit, side, node, root, size = (table.column(c).to_numpy() for c in ("unit", "side", "node", "root", "size"))
+        signs = table.column("registers").combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS)
+        ends = np.searchsorted(unit, unit, "right")
+        above: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while above.setdefault(x, x) != x:
+                above[x] = x = above[above[x]]
+            return x
+
+        links = []
+        for i in np.flatnonzero((side == 0) & (ends > np.arange(len(unit)) + 1)):
+            others = slice(i + 1, ends[i])
+            fits = (root[others] != root[i]) & (100 * np.minimum(size[others], size[i]) >= percent * np.maximum(size[others], size[i]))
+            others = np.flatnonzero(fits) + i + 1
+            equal = (signs[others] == signs[i]).mean(axis=1)
+            chance = 0.72 / 1024 * size[others] * size[i] / (size[others] + size[i]) ** 2.0
+            for j in others[(equal - chance) / (1 - chance) >= close]:
+                a, b = top(int(node[i])), top(int(node[j]))
+                if a != b:
+                    above[a] = b
+                    links.append((int(node[i]), int(node[j])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return (rows.join(candidates.select("node", "size", "registers"), "node").withColumn("bucket", bucket)
+            .groupBy("bucket").applyInArrow(compare, "a bigint, b bigint"))
+
+
+def _between_groups(members: DataFrame, likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between nodes of different groups in one cluster of nodes that
+    may be similar (``likely``: each node and the root of its cluster).
+
+    A cluster's nodes outside its largest group are compared with all its
+    nodes, block by block, inside the tasks; only links leave them.
+    """
+    clusters = likely.select("node", F.col("root").alias("cluster"))
+    clusters = clusters.unionByName(clusters.select(F.col("cluster").alias("node"), "cluster").distinct())
+    nodes = members.select("node", "root").distinct().join(clusters, "node")
     sizes = (nodes.groupBy("cluster", "root").agg(F.count("*").alias("n")).groupBy("cluster")
              .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("n").alias("n_all"), F.max("n").alias("n_largest"))
              .withColumn("blocks", F.ceil(F.col("n_all") / BLOCK_NODES).cast("int"))
@@ -237,7 +305,7 @@ def _between_groups(members: DataFrame, mixed: DataFrame, sets: DataFrame, perce
 
     def compare(queries: pa.Table, against: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in against.column("shingles")]
-        sizes = np.array([len(x) for x in sets])
+        sizes = np.array([len(x) for x in sets], np.int64)
         nodes, roots = (against.column(c).to_numpy() for c in ("node", "root"))
         items = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
         order = np.argsort(items, kind="stable")
@@ -259,14 +327,24 @@ def _between_groups(members: DataFrame, mixed: DataFrame, sets: DataFrame, perce
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near copies, unchanged: the one with the
-    smallest doc_id. Rows that share a doc_id are one document, and one of
-    them stays."""
-    found = near_duplicates(docs, words, percent).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
-    found = stage(found.filter("not kept or n > 1"), "removed")
-    once = docs.join(found.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
-    repeated = docs.join(found.filter("kept").select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return once.unionByName(repeated.dropDuplicates(["doc_id"]))
+    """One document of each group of near copies, with all its columns: the
+    one with the smallest doc_id, NULL last.
+
+    Every row is judged by its own text. Rows that share a doc_id, or have
+    none, replace each other only if their texts are near copies; of rows equal
+    in id and text one stays. Texts without words all stay.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "text_hash")
+    found = _with_roots(docs, words, percent).filter("n_shingles > 0").withColumn("place", place)
+    best = stage(found.groupBy("root").agg(F.min("place").alias("best"), F.count("*").alias("n")).filter("n > 1").drop("n"), "kept-copies")
+    # For each text that has near copies: does it stay, and how often is it there?
+    judged = stage(found.join(best, "root").groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+                   .agg(F.max(F.col("place") == F.col("best")).alias("stays"), F.count("*").alias("n")).filter("not stays or n > 1"), "removed")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("hash"))
+    once = rows.join(judged, same, "left_anti")
+    repeated = rows.join(judged.filter("stays"), same, "left_semi").dropDuplicates(["own_id", "own_hash"])
+    return once.unionByName(repeated).select("document.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
