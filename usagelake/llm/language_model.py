@@ -2,8 +2,8 @@
 
 The model mixes the bigram's relative frequency with a smoothed word
 frequency. The weight of the bigram depends on how often its first word occurs
-and is learned by expectation-maximisation on deleted documents: documents
-whose own counts are taken out of the totals before they are scored.
+and is learned by expectation-maximisation over all documents with counts,
+each scored as deleted: its own counts are taken out of the totals first.
 
 Counts are exchanged in packed form. Documents are dealt into blocks of a few
 megabytes. A block sends each of its words and bigrams once, with its count, to
@@ -26,9 +26,6 @@ from usagelake.llm.staging import stage
 from usagelake.llm.textbytes import Texts, mix, row_of, sums_by_row
 from usagelake.sources.tables import read_table
 
-#: One block in so many gives the deleted documents for the weights.
-DELETED_SHARE = 16
-
 #: Added to every word count.
 SMOOTHING = 0.1
 
@@ -191,8 +188,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def together(docs: DataFrame, totals: DataFrame, apply, schema: str) -> DataFrame:
         return docs.groupBy("block").cogroup(totals.filter("block >= 0").groupBy("block")).applyInArrow(apply, schema)
 
-    deleted = f"block % {DELETED_SHARE} = 0"
-    cells = together(blocks.filter(deleted), totals.filter(deleted), compare, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+    cells = together(blocks, totals, compare, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect()
     histogram = np.zeros((66, _RATIOS))
     for row in cells:
         histogram[divmod(row.cell, _RATIOS)] = row.n
