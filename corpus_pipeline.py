@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from usagelake.llm.decontamination import without_leaks
 from usagelake.llm.mixing import mixed_documents
 from usagelake.llm.near_duplicates import without_near_duplicates
-from usagelake.llm.quality_rules import with_repetition
+from usagelake.llm.quality_rules import without_repetitive
 from usagelake.llm.staging import stage
 from usagelake.llm.token_files import encode_documents
 from usagelake.sources.tables import read_table
@@ -23,7 +23,7 @@ from usagelake.sources.tables import read_table
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves."""
-    return with_repetition(docs).filter("kept").select(*docs.columns)
+    return without_repetitive(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,8 +2,12 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, run
 from made_texts import SCHEMA, prose
+from usagelake.llm.exact_dedup import without_exact_copies
+from usagelake.llm.line_dedup import without_repeated_lines
 
 
 def test_stages_apply_their_decisions(spark, odd_documents, tmp_path):
@@ -22,3 +26,18 @@ def test_stages_apply_their_decisions(spark, odd_documents, tmp_path):
     assert ids[:3] == [[500, 501, 502, 504, 504], [500, 501, 504, 504], [501, 504, 504]] and set(ids[3]) == {501, 504}
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert {501, 504} <= {r.doc_id for r in run(spark, str(tmp_path)).collect()}
+
+
+def test_no_column_of_the_caller_is_changed(spark, odd_documents, tmp_path):
+    """Columns named like those that the operators make for themselves."""
+    names = ("_id runs document size source_size target taken n_words kept base_failed longest_repeat text_hash node root band "
+             "block bit leaks item_id copies _copy _key row keep_id name rounds left at removed").split()
+    docs = odd_documents.withColumns({n: F.lit(f"own {n}") for n in names})
+    spark.createDataFrame([(1, "made up " * 30)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    steps = [lambda d, f=f: f(spark, d, str(tmp_path)) for _, f in STAGES[:-1]] + [without_exact_copies, without_repeated_lines]
+    for apply in steps:
+        found = apply(docs)
+        assert found.columns[:len(docs.columns)] == docs.columns
+        rows = found.collect()
+        assert rows and all(r[n] == f"own {n}" for r in rows for n in names)
+

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagelake.llm.staging import stage
+from usagelake.llm.staging import numbered_columns, stage
 from usagelake.sources.tables import read_table
 
 #: A line of so many words, or of so many characters (not every script divides
@@ -82,16 +82,17 @@ def document_name() -> Column:
 def without_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """The documents with later copies of line runs and long lines deleted from ``text``, and
     ``removed_lines``. NULL and empty texts stay as they are."""
+    names = [c for c in docs.columns if c != "removed_lines"]
+    docs = numbered_columns(docs.select(*names), "doc_id", "text")
     repeated = repeated_runs(docs, min_lines)
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~line.rlike(r"[^\x20\x09-\x0D]")
                     | ~F.exists("runs", lambda r: (i >= r["start"]) & (i < r["stop"])))
     changed = F.col("runs").isNotNull()
-    columns = [c for c in docs.columns if c != "removed_lines"]
-    return (docs.select(*columns).withColumn("_document", document_name()).join(repeated, F.col("_document") == F.col("document"), "left")
+    return (docs.withColumn("_document", document_name()).join(repeated, F.col("_document") == F.col("document"), "left")
             .withColumn("removed_lines", F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).cast("long"))
             .withColumn("text", F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text")))
-            .select(*columns, "removed_lines"))
+            .select(*docs.columns, "removed_lines").toDF(*names, "removed_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

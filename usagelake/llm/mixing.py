@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagelake.llm.staging import stage
+from usagelake.llm.staging import numbered_columns, stage
 from usagelake.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -98,13 +98,13 @@ def first_words(text: Column, n: Column) -> Column:
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``: a document
     taken twice is there twice, and the one at a source's cut is cut too."""
-    columns = docs.columns
-    plan = plan_mix(docs.withColumn("size", word_count(F.col("text"))), seed)
+    plain = numbered_columns(docs, "doc_id", "source", "text")
+    plan = plan_mix(plain.withColumn("size", word_count(F.col("text"))), seed)
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
     copy = F.explode(F.sequence(F.lit(1), copies)).alias("_copy")
     part = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
     text = F.when(part < F.col("size"), first_words(F.col("text"), part)).otherwise(F.col("text"))
-    return plan.filter("taken > 0").select("*", copy).withColumn("text", text).select(*columns)
+    return plan.filter("taken > 0").select("*", copy).withColumn("text", text).select(*plain.columns).toDF(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelake.llm.staging import bound_batches
+from usagelake.llm.staging import bound_batches, numbered_columns
 from usagelake.llm.textbytes import SPACES, Texts, covered, row_of, run_hashes, slices, sums_by_row
 from usagelake.sources.tables import read_table
 
@@ -162,6 +162,12 @@ def with_repetition(docs: DataFrame, shortest: int = SHORTEST_REPEAT, most_cover
             .withColumn("base_failed", failed).withColumn("kept", ~failed & ~repetitive))
 
 
+def without_repetitive(docs: DataFrame) -> DataFrame:
+    """The documents that pass the rules, with all their columns."""
+    plain = numbered_columns(docs, "text")
+    return with_repetition(plain).filter("kept").select(*plain.columns).toDF(*docs.columns)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repetition measures and the verdict for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

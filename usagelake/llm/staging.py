@@ -19,6 +19,12 @@ def bound_batches(df: DataFrame) -> None:
         conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def numbered_columns(df: DataFrame, *needed: str) -> DataFrame:
+    """``df`` with all columns but the ``needed`` ones renamed by position, so
+    that no name of the caller's can clash with an operator's own."""
+    return df.toDF(*[c if c in needed else f"_column_{i}" for i, c in enumerate(df.columns)])
+
+
 def stage(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a table to the shared folder and read it back. This cuts the
     lineage: a lost executor costs its running tasks only."""
