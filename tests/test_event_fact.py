@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import defaultdict
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -141,3 +143,23 @@ def test_publish_report_of_a_table(spark, sf_small, tmp_path):
     report = J.stream_publish_report(spark, sf_small, str(tmp_path / "p")).collect()
     assert sum(r.rows_read for r in report) == read_table(spark, sf_small, "usage_raw").count()
     assert all(0 < r.published <= r.rows_read for r in report)
+
+
+@pytest.mark.parametrize("which, quiet", [("sf_medium", 24), ("odd_dir", 24), ("sf_medium", 2)])
+def test_episodes_match_a_plain_loop(spark, request, which, quiet, tmp_path):
+    data_dir = request.getfixturevalue(which)
+    users = defaultdict(list)
+    for _, _, user, at, usage in _expected(_values(data_dir))[0]:
+        if usage > 450:
+            users[user].append((at, Decimal(repr(usage))))
+    expected = []
+    for user, alerts in users.items():
+        alerts.sort()
+        episodes = [[alerts[0]]]
+        for before, alert in zip(alerts, alerts[1:]):
+            if alert[0] - before[0] > dt.timedelta(hours=quiet):
+                episodes.append([])
+            episodes[-1].append(alert)
+        expected += [(user, e[0][0], e[-1][0], len(e), float(sum(mb for _, mb in e))) for e in episodes]
+    assert any(r[3] > 1 for r in expected)
+    assert_same_rows(spark_rows(J.stream_alert_episodes(spark, data_dir, quiet, str(tmp_path / "e"))), expected)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import defaultdict
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +105,72 @@ def test_profile_matches_plain_loops(spark, request, which):
     assert any(r[4] == 0 for r in got) or which == "odd_dir"
 
 
+@BOTH
+def test_alert_context_matches_plain_loops(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    records = defaultdict(list)
+    for user, at, mb in con.execute(f"WITH {R._RECORDS_SQL} SELECT user_id, ts, usage_mb FROM records ORDER BY ts").fetchall():
+        records[user].append((at, Decimal(repr(mb))))
+    people = {r[0]: r[1:] for r in con.execute("SELECT user_id, name, city, plan FROM subscribers").fetchall()}
+    expected = []
+    for part, offset, value in con.execute("SELECT topic_partition, msg_offset, value FROM usage_messages").fetchall():
+        _, user, text, usage, valid = decode_by_hand(value)
+        if not valid or status_of(usage) != "ALERT":
+            continue
+        try:
+            at = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S") if text and len(text) == 19 else None
+        except ValueError:
+            at = None
+        figures = (None, None, None)
+        if at:
+            before = [r for r in records[user] if r[0] < at]
+            recent = [mb for t, mb in before if t >= at - dt.timedelta(days=1)]
+            figures = (len(recent), float(sum(recent)), before[-1][0] if before else None)
+        expected.append((part, offset, user, at, usage, *people.get(user, (None,) * 3), *figures))
+    assert any(r[-3] for r in expected)
+    assert_same_rows(spark_rows(R.alert_context(spark, data_dir)), expected)
+
+
+def test_alert_context_at_the_edges(spark, tmp_path):
+    # Made-up alerts: without a valid time, at a record's own time, and long after the last record.
+    folder = _stored(spark, tmp_path, [(None, "A", "2026-03-01 10:00:00", 1.0), (None, "A", "2026-03-02 10:00:00", 2.0)])
+    texts = ["2026-02-30 10:00:00", "2026-03-02 10:00:00", "2026-04-01 00:00:00", "2026-03-01 10:00:00"]
+    events = [(0, i, dt.datetime(2026, 3, 1), f'{{"user_id":"A","event_time":"{t}","usage_mb":500}}'.encode()) for i, t in enumerate(texts)]
+    spark.createDataFrame(events, schemas.USAGE_MESSAGES).write.parquet(f"{folder}/usage_messages.parquet")
+    spark.createDataFrame([], schemas.SUBSCRIBERS).write.parquet(f"{folder}/subscribers.parquet")
+    got = [tuple(r)[-3:] for r in R.alert_context(spark, folder).orderBy("msg_offset").collect()]
+    first, second = dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 2, 10)
+    assert got == [(None, None, None), (1, 1.0, first), (0, 0.0, second), (0, 0.0, None)]
+
+
+def test_segments_are_near_their_centres(spark, sf_medium):
+    found = R.subscriber_segments(spark, sf_medium).collect()
+    assert sorted(found) == sorted(R.subscriber_segments(spark, sf_medium).collect())
+    x = np.array([[math.log(r.rows), math.log1p(r.total_usage_mb), r.evening_share] for r in found])
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    segment = np.array([r.segment for r in found])
+    assert set(segment) == {1, 2, 3, 4, 5}
+
+    def distances(labels):
+        centres = np.array([x[labels == i].mean(axis=0) for i in np.unique(labels)])
+        return ((x[:, None] - centres) ** 2).sum(axis=2)
+
+    own = distances(segment)
+    assert (own.argmin(axis=1) == segment - 1).mean() >= 0.99
+    usage = np.array([r.total_usage_mb for r in found])
+    means = [usage[segment == i].mean() for i in range(1, 6)]
+    assert means == sorted(means, reverse=True)
+    rng, costs = np.random.default_rng(0), []
+    for _ in range(10):
+        centres = x[rng.choice(len(x), 5, replace=False)]
+        for _ in range(60):
+            labels = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([x[labels == i].mean(axis=0) if (labels == i).any() else centres[i] for i in range(5)])
+        costs.append(((x - centres[labels]) ** 2).sum())
+    assert own[np.arange(len(x)), segment - 1].sum() <= 1.1 * min(costs)
+
+
 # --------------------------------------------------------------- forecasts
 
 def test_weekly_pattern_is_repeated(spark):

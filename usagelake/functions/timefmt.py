@@ -53,6 +53,13 @@ def format_seconds(c: str | Column) -> Column:
     return F.substring(_col(c).cast("string"), 1, 19)
 
 
+def second_number(c: str | Column) -> Column:
+    """Seconds of a zoneless timestamp since 1970, fractions cut off, for
+    ordering and window ranges; no time zone is involved."""
+    c = _col(c)
+    return ((F.unix_date(F.to_date(c)).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)) * 60 + F.second(c)
+
+
 def micros_between(start: str | Column, end: str | Column) -> Column:
     """Microseconds between zoneless timestamps.  Taken from their interval,
     because ``timestamp_diff`` reads them in the session's time zone and so

@@ -18,13 +18,14 @@ import logging
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from usagelake.functions.measures import as_exact
 from usagelake.functions.messages import encode_usage
 from usagelake.functions.predicates import positive
-from usagelake.functions.timefmt import parse_event_time
+from usagelake.functions.timefmt import parse_event_time, second_number
 from usagelake.operators.cleaning import clean_usage
 from usagelake.operators.quality import cached
 from usagelake.streaming.alerts import decode_messages, read_or_none
@@ -54,15 +55,16 @@ def unseen_events(events: DataFrame, stored: DataFrame) -> DataFrame:
     return events.join(again, _same_event(events, again), "left_anti")
 
 
-def load_events(decoded: DataFrame, root: str, batch_id: int) -> None:
-    """Add one micro-batch of decoded messages to the fact below ``root``."""
+def load_events(decoded: DataFrame, root: str, batch_id: int, wanted: Column | None = None) -> None:
+    """Add one micro-batch of decoded messages to the fact below ``root``:
+    events with positive usage, or those that ``wanted`` picks."""
     spark = decoded.sparkSession
     timed = decoded.withColumn("_at", F.when(F.col("valid"), parse_event_time("event_time")))
     judged = timed.withColumn("reason", F.coalesce("reason", F.when(F.col("_at").isNull(), F.lit(REASON_TIME))))
     with cached(judged) as rows:
         (rows.where(F.col("reason").isNotNull()).select("topic_partition", "msg_offset", "value", "reason")
          .write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}"))
-        events = rows.where(F.col("reason").isNull() & positive("usage_mb")).select(
+        events = rows.where(F.col("reason").isNull() & (positive("usage_mb") if wanted is None else wanted)).select(
             F.to_date("_at").alias("day"), "trx_id", "user_id", F.col("_at").alias("event_time"), "usage_mb").distinct()
         with cached(events) as events:
             # One value per calendar day in the batch; only these days of the table are read.
@@ -72,7 +74,8 @@ def load_events(decoded: DataFrame, root: str, batch_id: int) -> None:
             fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(f"{root}/fact")
 
 
-def start_fact_load(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_fact_load(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                    wanted: Column | None = None) -> StreamingQuery:
     """Load a message stream into the day-partitioned fact at ``root/fact``,
     each event once however often and late it is delivered.  Rejected
     messages and events without a valid time go to ``root/rejects`` with
@@ -80,7 +83,7 @@ def start_fact_load(messages: DataFrame, root: str, checkpoint: str, available_n
     writer = decode_messages(messages).writeStream.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, batch_id: load_events(batch, root, batch_id)).start()
+    return writer.foreachBatch(lambda batch, batch_id: load_events(batch, root, batch_id, wanted)).start()
 
 
 def read_event_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -91,6 +94,34 @@ def read_event_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(EVENT_REJECTS).parquet(f"{root}/rejects").drop("batch_id")
 
 
+# --------------------------------------------------------------- episodes
+
+def _joined(runs: DataFrame, within: list[str], quiet_seconds: int) -> DataFrame:
+    """Runs of events (``started_at``, ``last_at``, ``alerts``, ``usage``) of
+    one group joined where at most ``quiet_seconds`` lie between them."""
+    in_order = Window.partitionBy(*within).orderBy("started_at")
+    pause = second_number("started_at") - second_number(F.lag("last_at").over(in_order))
+    numbered = (runs.withColumn("_new", F.coalesce(pause > quiet_seconds, F.lit(True)).cast("int"))
+                .withColumn("_run", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return numbered.groupBy(*within, "_run").agg(
+        F.min("started_at").alias("started_at"), F.max("last_at").alias("last_at"),
+        F.sum("alerts").alias("alerts"), F.sum("usage").cast("decimal(38,6)").alias("usage")).drop("_run")
+
+
+def alert_episodes(alerts: DataFrame, quiet_hours: float = 24) -> DataFrame:
+    """Alerts of each user gathered into episodes, between which more than
+    ``quiet_hours`` pass.
+
+    Alerts are totalled per second, then joined within each day, and only
+    then over the days, so a user with very many alerts is ordered in pieces
+    bounded by the clock."""
+    quiet = round(quiet_hours * 3600)
+    moments = alerts.groupBy("user_id", "day", F.col("event_time").alias("started_at")).agg(
+        F.max("event_time").alias("last_at"), F.count(F.lit(1)).alias("alerts"), F.sum(as_exact("usage_mb")).alias("usage"))
+    episodes = _joined(_joined(moments, ["user_id", "day"], quiet), ["user_id"], quiet)
+    return episodes.select("user_id", "started_at", "last_at", "alerts", F.col("usage").cast("double").alias("total_usage_mb"))
+
+
 # ------------------------------------------------------------- publishing
 
 def deliver_to_files(root: str) -> Callable[[DataFrame, int], None]:

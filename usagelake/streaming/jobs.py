@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from usagelake import schemas
 from usagelake.functions.messages import encode_usage, with_decoded_usage
+from usagelake.functions.predicates import alert_condition
 from usagelake.functions.timefmt import format_seconds, micros_between, parse_event_time
 from usagelake.operators.cleaning import clean_usage
 from usagelake.session import run_dir
@@ -76,6 +77,15 @@ def stream_load_usage_fact(spark: SparkSession, data_dir: str, root: str | None
     return fact.read_event_fact(spark, base)
 
 
+def stream_alert_episodes(spark: SparkSession, data_dir: str, quiet_hours: float = 24, root: str | None = None) -> DataFrame:
+    """Gather each user's alerts into episodes, so that the fraud team gets
+    one case instead of many alerts.  The stream keeps a table of alerts, each
+    once; episodes follow from it, so a late alert may join or link them."""
+    base = root or run_dir(spark, "alert_episodes")
+    run_to_end(fact.start_fact_load(_source(spark, data_dir), base, f"{base}/checkpoint", wanted=alert_condition()))
+    return fact.alert_episodes(fact.read_event_fact(spark, base), quiet_hours)
+
+
 DECODE_USAGE_MESSAGES_FIELDS = ("topic_partition", "msg_offset", "trx_id", "user_id",
                                 "event_time", "usage_mb", "valid")
 
