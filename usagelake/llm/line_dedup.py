@@ -1,14 +1,20 @@
 """Removing runs of lines that occur before, in DataFrame operations only.
 
-Lines are named by hashes, and a run of ``min_lines`` lines by a hash of its
-lines' names. Runs are grouped by name; in each group the first copy stays, and
-what the later ones cover is deleted. Longer repeats consist of repeated runs of
-that length, so they need no comparison of their own. Short lines recur by
-chance and need a repeated neighbour to go; a long line is a run by itself.
+A document is a sequence of line ids. Its suffixes are ranked by prefix
+doubling: once all suffixes are ranked by their first n lines, the ranks of a
+suffix and of the one n lines further on rank it by 2n lines. Only suffixes that
+still share their rank go on, so text without repeats is done after one round.
+
+Suffixes of equal rank are an interval of the suffix array with a common prefix
+of that length. The first copy of each interval stays, and what the later ones
+cover is deleted. Short lines recur by chance and need a repeated neighbour to
+go; a long line is a run by itself.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,57 +27,56 @@ LONG_WORDS = 20
 LONG_CHARS = 100
 
 
-def run_names(names: Column, length: int) -> Column:
-    """Names of all runs of ``length`` items of an array, by start."""
-    known = 1
-    while known < length:
-        step = min(known, length - known)  # two runs may overlap in the last round
-        names = F.zip_with(names, F.slice(names, F.lit(step + 1), F.greatest(F.size(names) - step, F.lit(0))),
-                           lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-        names = F.filter(names, lambda x: x.isNotNull())
-        known += step
-    return names
-
-
 def is_long(line: Column) -> Column:
     words = rf"\A[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{LONG_WORDS - 1}}}[^\x20\x09-\x0D]"
     return (F.length(line) >= LONG_CHARS) | line.rlike(words)
 
 
+def filled_lines(text: Column) -> Column:
+    """The lines that hold a word, with their numbers from 0."""
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("line"), line.alias("text")))
+    return F.filter(lines, lambda x: x["text"].rlike(r"[^\x20\x09-\x0D]"))
+
+
+def _tied(suffixes: DataFrame, by: list[str]) -> DataFrame:
+    """The suffixes that share the values ``by`` with others, with their
+    ``rank`` by them and whether they are a ``later`` copy."""
+    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "document", "start")
+    intervals = suffixes.groupBy(*by).agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    ranks = stage(intervals.drop("last").repartitionByRange(*by).sortWithinPartitions(*by)
+                  .withColumn("new_rank", F.monotonically_increasing_id()), "line-ranks")
+    return stage(suffixes.join(ranks, by).select("doc_id", "document", "start", "long", F.col("new_rank").alias("rank"),
+                                                 (place != F.col("first")).alias("later")), "tied-suffixes")
+
+
 def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """``document`` and its ``runs`` (first line and the line behind the last,
-    from 0) of at least ``min_lines`` lines, or of one long line, that start
+    """``document`` and its ``runs`` (``start`` and ``stop``, the line behind
+    the last) of at least ``min_lines`` lines, or of one long line, that start
     earlier elsewhere: in a document with a smaller doc_id, or further up.
 
-    Lines without a word neither count nor divide a run. ``document`` is a
-    hash of doc_id and text; rows equal in both are one document.
+    Only lines with a word count, from 0; others do not divide a run.
+    ``document`` is a hash of doc_id and text; rows equal in both are one
+    document.
     """
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), line.alias("text"))),
-                     lambda x: x["text"].rlike(r"[^\x20\x09-\x0D]"))
-    named = (docs.select("doc_id", document_name(), lines.alias("lines"))
-             .select("doc_id", "document", F.transform("lines", lambda x: x["line"]).alias("at"),
-                     F.transform("lines", lambda x: F.xxhash64(x["text"])).alias("names"),
-                     F.transform("lines", lambda x: is_long(x["text"])).alias("long")))
-
-    def run(name: Column, start: Column, length: int) -> Column:
-        return F.struct(name.alias("name"), start.alias("start"), F.lit(length).alias("length"))
-
-    found = F.transform(run_names(F.col("names"), min_lines), lambda name, i: run(name, i, min_lines))
-    if min_lines > 1:
-        alone = F.transform("names", lambda name, i: F.when(F.get("long", i), run(name, i, 1)))
-        found = F.concat(found, F.filter(alone, lambda x: x.isNotNull()))
-    runs = stage(named.select("doc_id", "document", "at", F.inline(found))
-                 .select("doc_id", "document", "start", "length", "name", F.get("at", F.col("start")).alias("first"),
-                         F.get("at", F.col("start") + F.col("length") - 1).alias("last")), "line-runs")
-    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "document", "start")
-    intervals = (runs.groupBy("name").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
-                 .filter("kept != latest").drop("latest"))
-    later = runs.join(intervals, "name").filter(place != F.col("kept")).select("document", "start", "length", "first", "last").distinct()
+    lines = F.transform(filled_lines(F.col("text")), lambda x: F.struct(F.xxhash64(x["text"]).alias("id"), is_long(x["text"]).alias("long")))
+    suffixes = (docs.select("doc_id", document_name(), F.posexplode(lines).alias("start", "line"))
+                .select("doc_id", "document", "start", "line.id", "line.long").distinct())
+    tied, length, found = _tied(suffixes, ["id"]), 1, []
+    while not tied.isEmpty():
+        copies = tied.filter("later") if length >= min_lines else tied.filter("later and long")
+        found.append(copies.select("document", "start", F.lit(length).alias("length")))
+        # Two prefixes may overlap, so that runs of exactly min_lines lines are found too.
+        step = min(length, min_lines - length) if length < min_lines else length
+        further = tied.select("document", (F.col("start") - step).alias("start"), F.col("rank").alias("next"))
+        tied, length = _tied(tied.join(further, ["document", "start"]), ["rank", "next"]), length + step
+    if not found:
+        return docs.select(document_name(), F.array().cast("array<struct<start:int,stop:int>>").alias("runs")).limit(0)
+    later = reduce(DataFrame.unionByName, found).groupBy("document", "start").agg(F.max("length").alias("length"))
     in_order = Window.partitionBy("document").orderBy("start")
     reached = F.max(F.col("start") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
     return (later.withColumn("new", new).withColumn("run", F.sum("new").over(in_order))
-            .groupBy("document", "run").agg(F.min("first").alias("start"), (F.max("last") + 1).alias("stop"))
+            .groupBy("document", "run").agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("stop"))
             .groupBy("document").agg(F.collect_list(F.struct("start", "stop")).alias("runs")))
 
 
@@ -86,10 +91,13 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     docs = numbered_columns(docs.select(*names), "doc_id", "text")
     repeated = repeated_runs(docs, min_lines)
     lines = F.split("text", "\n")
+    at = F.transform(filled_lines(F.col("text")), lambda x: x["line"])
+    runs = F.transform("runs", lambda r: F.struct(F.get("_at", r["start"]).alias("start"), F.get("_at", r["stop"] - 1).alias("last")))
     kept = F.filter(lines, lambda line, i: ~line.rlike(r"[^\x20\x09-\x0D]")
-                    | ~F.exists("runs", lambda r: (i >= r["start"]) & (i < r["stop"])))
+                    | ~F.exists("runs", lambda r: i.between(r["start"], r["last"])))
     changed = F.col("runs").isNotNull()
     return (docs.withColumn("_document", document_name()).join(repeated, F.col("_document") == F.col("document"), "left")
+            .withColumn("_at", F.when(changed, at)).withColumn("runs", runs)
             .withColumn("removed_lines", F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).cast("long"))
             .withColumn("text", F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text")))
             .select(*docs.columns, "removed_lines").toDF(*names, "removed_lines"))
