@@ -195,7 +195,7 @@ def _with_roots(docs: DataFrame, words: int, percent: int) -> DataFrame:
                      .filter("root != root_a").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
             new = stage(_verified(worth_verifying(pairs), sets, percent), "links")
         else:
-            likely = components(stage(_likely_links(groups, stage(mixed.select("band"), "mixed-bands"), candidates, close, percent), "likely-links"))
+            likely = components(stage(_likely_links(groups, mixed.select("band"), candidates, close, percent), "likely-links"))
             new = stage(_between_groups(groups, likely, sets, percent), "links")
         links = new if links is None else links.union(new)
         roots = components(links)
@@ -229,9 +229,10 @@ def _likely_links(members: DataFrame, mixed: DataFrame, candidates: DataFrame, c
     band of more than ``BLOCK_NODES`` is dealt out in blocks, of which the
     nodes outside its largest group are compared with all.
     """
-    near = members.join(mixed, "band")
-    sizes = (near.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
+    sizes = (members.join(mixed, "band").groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
              .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("n").alias("n_all"), F.max("n").alias("n_largest")))
+    # Stored, so that the join below is free to split a large band.
+    sizes = stage(sizes, "band-sizes")
     blocks = F.ceil(F.col("n_all") / BLOCK_NODES).cast("int")
     query_blocks = F.ceil((F.col("n_all") - F.col("n_largest")) / BLOCK_NODES).cast("int")
 
@@ -245,7 +246,7 @@ def _likely_links(members: DataFrame, mixed: DataFrame, candidates: DataFrame, c
     queries = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: place(0, own(query_blocks), b))
     against = F.transform(F.sequence(F.lit(0), query_blocks - 1), lambda b: place(1, b, own(blocks)))
     places = F.when(blocks == 1, alone).when(F.col("root") == F.col("largest"), against).otherwise(F.concat(queries, against))
-    rows = stage(near.join(sizes, "band").select("band", "node", "root", F.explode(places).alias("at"))
+    rows = stage(members.join(sizes, "band").select("band", "node", "root", F.explode(places).alias("at"))
                  .select(F.xxhash64("band", "at.query_block", "at.block").alias("unit"), "at.side", "node", "root"), "band-blocks")
     bucket = F.pmod("unit", F.lit(rows.count() // BUCKET_ROWS + 1)).alias("bucket")
 
