@@ -254,26 +254,21 @@ def _likely_links(members: DataFrame, mixed: DataFrame, candidates: DataFrame, c
         table = table.sort_by([("unit", "ascending"), ("side", "ascending")]).combine_chunks()
         unit, side, node, root, size = (table.column(c).to_numpy() for c in ("unit", "side", "node", "root", "size"))
         signs = table.column("registers").combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS)
-        ends = np.searchsorted(unit, unit, "right")
-        above: dict[int, int] = {}
-
-        def top(x: int) -> int:
-            while above.setdefault(x, x) != x:
-                above[x] = x = above[above[x]]
-            return x
-
         links = []
-        for i in np.flatnonzero((side == 0) & (ends > np.arange(len(unit)) + 1)):
-            others = slice(i + 1, ends[i])
-            fits = (root[others] != root[i]) & (100 * np.minimum(size[others], size[i]) >= percent * np.maximum(size[others], size[i]))
-            others = np.flatnonzero(fits) + i + 1
-            equal = (signs[others] == signs[i]).mean(axis=1)
-            chance = 0.72 / 1024 * size[others] * size[i] / (size[others] + size[i]) ** 2.0
-            for j in others[(equal - chance) / (1 - chance) >= close]:
-                a, b = top(int(node[i])), top(int(node[j]))
-                if a != b:
-                    above[a] = b
-                    links.append((int(node[i]), int(node[j])))
+        borders = np.append(np.flatnonzero(np.diff(unit, prepend=unit[0] - 1)), len(unit)) if len(unit) else []
+        for low, high in zip(borders[:-1], borders[1:]):
+            group = np.arange(low, high)  # rows of this unit that links connect already, by one of them
+            for i in range(low, min(high - 1, low + np.searchsorted(side[low:high], 1))):
+                fits = (root[i + 1:high] != root[i]) & (group[i + 1 - low:] != group[i - low])
+                others = np.flatnonzero(fits) + i + 1
+                others = others[100 * np.minimum(size[others], size[i]) >= percent * np.maximum(size[others], size[i])]
+                equal = (signs[others] == signs[i]).mean(axis=1)
+                chance = 0.72 / 1024 * size[others] * size[i] / (size[others] + size[i]) ** 2.0
+                others = others[(equal - chance) / (1 - chance) >= close]
+                if len(others):
+                    groups, first = np.unique(group[others - low], return_index=True)
+                    links += [(node[i], node[j]) for j in others[first]]
+                    group[np.isin(group, groups)] = group[i - low]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return (rows.join(candidates.select("node", "size", "registers"), "node").withColumn("bucket", bucket)
