@@ -15,8 +15,9 @@ over, so each string is looked up by its anchor, the smallest hash among its
    boundaries between longer common prefixes follow from those between shorter
    ones, and the search stops at 50 bytes. What no boundary divides is equal.
 3. An anchor in a widespread passage can have a surrounding for every document.
-   Those are not brought together: each block sends the hashes of their strings
-   with its smallest id for each, dealt by hash over all tasks.
+   Those would not fit into one task, so each block cuts them into their strings
+   of 50 bytes, and sends every string once, with its smallest id. Dealt over all
+   tasks by their hashes, the strings are compared by the same search.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ REACH = LENGTH - ANCHOR
 SIDE = REACH // 2
 NAME_BITS = 40
 
-#: If more surroundings of one anchor must be compared, their strings are dealt out.
+#: If more surroundings of one anchor must be compared, they are cut into strings and dealt out.
 MOST_TOGETHER = 1000
 
 _LAST = np.uint64(2**64 - 1)
@@ -223,6 +224,18 @@ def earlier_windows(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
     return bits
 
 
+def earlier_strings(strings: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """The same for texts of exactly 50 bytes. They are compared in parts of
+    about 500, dealt by their hashes, so that memory does not grow with them."""
+    texts = Texts(pa.array(strings, pa.binary()))
+    part = texts.hashes(texts.ends[:-1], texts.ends[1:]) % np.uint64(len(strings) // 500 + 1)
+    order = np.argsort(part, kind="stable")
+    bits = np.zeros(len(strings), np.uint64)
+    for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        bits[at] = earlier_windows([strings[i] for i in at.tolist()], ids[at])
+    return bits
+
+
 def smallest_ids(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different names, sorted; the smallest id of each; and which of them
     each given name is."""
@@ -275,6 +288,11 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         steps[inner] = entries.names[inner]
         return rows(block, cuts, {"names": pieces(steps, cuts), "around": pieces(entries.around, cuts), "sides": pieces(entries.sides, cuts), "ids": pieces(entries.first_doc, cuts)})
 
+    def send_texts(block: pa.Table, texts: list[bytes], names: np.ndarray, ids: np.ndarray, first_range: int = 0) -> pa.Table:
+        cuts = range_cuts(names, range_bits)
+        joined = pa.array([b"".join(texts[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+        return rows(block, cuts, {"texts": joined, "sizes": pieces(np.array([len(t) for t in texts], np.uint8), cuts), "ids": pieces(ids, cuts)}, first_range)
+
     def judge_anchors(sent: pa.Table) -> pa.Table:
         """Per entry: 1 if an earlier document has the same surroundings, 2 if
         other surroundings must be compared, 3 if those are too many for one task."""
@@ -309,34 +327,22 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         verdict = verdicts(judged)
         open_, crowded = np.flatnonzero(verdict == 2), np.flatnonzero(verdict == 3)
         entries, _ = entries_of(documents_of(block), range_bits, wanted=np.concatenate([open_, crowded]))
-        whole, crowded_texts = entries.texts[:len(open_)], entries.texts[len(open_):]
-        cuts = range_cuts(entries.names[open_], range_bits)
-        texts = [whole[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-        sizes = np.array([len(t) for t in whole], np.uint8)
-        sent = rows(block, cuts, {"texts": pa.array([b"".join(t) for t in texts], pa.binary()), "sizes": pieces(sizes, cuts), "ids": pieces(entries.first_doc[open_], cuts)})
-        hashes, owner, _ = strings_of(crowded_texts)
-        strings, ids, _ = smallest_ids(hashes, entries.first_doc[crowded][owner])
-        cuts = range_cuts(strings, range_bits)
-        return pa.concat_tables([sent, rows(block, cuts, {"texts": pieces(strings, cuts), "sizes": pa.nulls(len(ranges), pa.binary()), "ids": pieces(ids, cuts)}, len(ranges))])
-
-    def judge_strings(sent: pa.Table) -> pa.Table:
-        """Per string: 1 if another block has it in an earlier document."""
-        strings = [expand(x, np.uint64) for x in sent.column("texts").to_pylist()]
-        ids = np.concatenate([expand(x, np.int64) for x in sent.column("ids").to_pylist()])
-        _, least, which = smallest_ids(np.concatenate(strings), ids)
-        earlier = np.split((least[which] < ids).astype(np.uint8), np.cumsum([len(x) for x in strings])[:-1])
-        return pa.table({"block": sent.column("block"), "range": sent.column("range"), "bits": pa.array([x.tobytes() for x in earlier], pa.binary())})
+        whole, widespread = entries.texts[:len(open_)], entries.texts[len(open_):]
+        hashes, owner, start = strings_of(widespread)
+        names, ids, _ = smallest_ids(hashes, entries.first_doc[crowded][owner])
+        first = np.unique(hashes, return_index=True)[1]
+        strings = [widespread[i][at:at + LENGTH] for i, at in zip(owner[first].tolist(), start[first].tolist())]
+        return pa.concat_tables([send_texts(block, whole, entries.names[open_], entries.first_doc[open_]),
+                                 send_texts(block, strings, names, ids, len(ranges))])
 
     def judge_surroundings(sent: pa.Table) -> pa.Table:
-        if sent.column("range")[0].as_py() >= len(ranges):
-            return judge_strings(sent)
         texts, counts = [], []
         for data, sizes in zip(sent.column("texts").to_pylist(), sent.column("sizes").to_pylist()):
             ends = np.cumsum(np.frombuffer(sizes, np.uint8), dtype=np.int64).tolist()
             texts += [data[a:b] for a, b in zip([0, *ends], ends)]
             counts.append(len(ends))
         ids = np.concatenate([expand(x, np.int64) for x in sent.column("ids").to_pylist()])
-        bits = earlier_windows(texts, ids)
+        bits = (earlier_windows if sent.column("range")[0].as_py() < len(ranges) else earlier_strings)(texts, ids)
         return pa.table({"block": sent.column("block"), "range": sent.column("range"),
                          "bits": pa.array([squeeze(x) for x in np.split(bits, np.cumsum(counts)[:-1])], pa.binary())})
 
@@ -355,7 +361,8 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         hashes, owner, start = strings_of(entries.texts)
         ids = entries.first_doc[crowded][owner]
         _, least, which = smallest_ids(hashes, ids)
-        earlier = (np.frombuffer(b"".join(compared[n:]), np.uint8) > 0)[which] | (least[which] < ids)
+        elsewhere = np.concatenate([np.zeros(0, np.uint64), *(expand(x, np.uint64) for x in compared[n:])]) > 0
+        earlier = elsewhere[which] | (least[which] < ids)
         np.bitwise_or.at(bits, crowded[owner[earlier]], np.uint64(1) << start[earlier].astype(np.uint64))
         parts = []
         for part, data, ends, low, counts, entry in windows:
