@@ -175,9 +175,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 5 == 0
     features = stage(document_features(docs).withColumn("held_out", held_out), "features")
-    sample = (labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("_label"))
-              .join(features.filter("not held_out"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select("_label", *FEATURES).toPandas())
+    labelled = stage(labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("_label"))
+                     .join(features.filter("not held_out"), "doc_id"), "labelled")
+    # Only hashes that may be among the smallest are sorted, or every partition would hand over a sample's worth of rows.
+    share = (SAMPLE_ROWS + 10 * SAMPLE_ROWS ** 0.5) / max(labelled.count(), 1)
+    near = labelled if share >= 1 else labelled.filter(F.xxhash64("doc_id") < int((share - 0.5) * 2**64))
+    sample = near.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select("_label", *FEATURES).toPandas()
     model = fit(sample[list(FEATURES)].to_numpy(float).T, sample["_label"].to_numpy(float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
