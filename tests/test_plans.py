@@ -79,6 +79,12 @@ def test_flagship_shape_with_a_large_dimension(spark, sf_small):
     assert first_agg_keys
 
 
+def test_enrichment_never_sorts_usage_rows(spark, sf_small):
+    for max_rows, join in ((500_000, "BroadcastHashJoin"), (0, "ShuffledHashJoin")):
+        plan = plan_of(usage_reports.usage_with_subscriber(spark, sf_small, max_broadcast_rows=max_rows))
+        assert nodes(plan, join) == 1 and nodes(plan, "Sort") == 0
+
+
 def test_top_k_per_city_limits_before_the_shuffle(spark, sf_small):
     plan = plan_of(usage_reports.premium_top_by_city(spark, sf_small))
     first_limit = plan.index("WindowGroupLimit")

@@ -3,7 +3,9 @@
 The dimension grows with the subscriber base, so it is broadcast only after
 a count of its rows and bytes shows it is small; otherwise Spark shuffles both sides
 and adaptive execution splits the partitions of hot subscribers (one
-subscriber may hold a large share of all usage rows).
+subscriber may hold a large share of all usage rows).  Each task then keeps
+its part of the dimension in memory and streams the usage rows past it: a
+sort would hold all rows of a hot subscriber at once.
 """
 
 from __future__ import annotations
@@ -43,8 +45,7 @@ def join_subscribers(fact: DataFrame, subscribers: DataFrame,
     keys would multiply rows, as in SQL.  NULL keys are removed from the
     dimension before the join (they can never match)."""
     dim = subscribers.where(F.col(key).isNotNull()).select(key, *columns)
-    dim = broadcast_if_small(dim, max_broadcast_rows)
-    return fact.join(dim, on=key, how=how)
+    return fact.join(dim.hint("broadcast" if fits_broadcast(dim, max_broadcast_rows) else "shuffle_hash"), on=key, how=how)
 
 
 def without_subscriber(fact: DataFrame, subscribers: DataFrame,

@@ -348,8 +348,8 @@ FROM clean JOIN subscribers USING (user_id)"""
 def usage_with_subscriber(spark: SparkSession, data_dir: str,
                           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Clean usage rows enriched with the subscriber's name, city and plan:
-    a broadcast join when the dimension is proven small, else a sort-merge
-    join whose hot-subscriber partitions adaptive execution splits."""
+    a broadcast join when the dimension is proven small, else a shuffled hash
+    join that keeps subscribers in memory, never the usage rows."""
     joined = join_subscribers(clean_rows(_usage(spark, data_dir)), _subscribers(spark, data_dir),
                               max_broadcast_rows=max_broadcast_rows)
     return joined.select("trx_id", "user_id", "event_time", "usage_mb", "network", "name", "city", "plan")
