@@ -54,6 +54,27 @@ def test_removal_equals_plain_search(spark, odd_documents, monkeypatch, together
     assert found == plain_removal(texts)
 
 
+def test_rows_sent_and_texts_searched_stay_few(monkeypatch):
+    assert all(2 << passage_dedup.bits_of_ranges(n) <= n for n in (128, 204, 1500, 2500, 10_000))
+    rng = random.Random(3)
+    passage = prose(rng, 30).encode()[:50]
+    texts = [prose(rng, 30).encode()[:60] for _ in range(3000)]
+    texts[10], texts[2000] = (c * 5 + passage for c in (b"a", b"b"))
+    searched = []
+    compare = passage_dedup.earlier_windows
+    monkeypatch.setattr(passage_dedup, "earlier_windows", lambda texts, ids: searched.extend(texts) or compare(texts, ids))
+    bits = passage_dedup.earlier_in_parts(texts, np.arange(3000), np.zeros(3000, np.int64))
+    assert np.flatnonzero(bits).tolist() == [2000] and bits[2000] == 1 << 5
+    assert len(searched) < 100
+
+
+def test_order_by_several_keys():
+    rng = np.random.default_rng(2)
+    for n, most in ((0, 5), (1, 5), (1000, 5), (1000, 2000)):
+        names, around, ids = rng.integers(0, most, (3, n)).astype(np.uint64)
+        assert passage_dedup.order_of(names, around, ids).tolist() == np.lexsort((ids, around, names)).tolist()
+
+
 def test_empty_and_repeated_ids(spark):
     assert remove_earlier_passages(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(3, "x y" * 30, None, None, None)] * 2 + [(None, "x y" * 30, None, None, None), (None, None, None, None, None)]

@@ -18,6 +18,10 @@ over, so each string is looked up by its anchor, the smallest hash among its
    Those would not fit into one task, so each block cuts them into their strings
    of 50 bytes, and sends every string once, with its smallest id. Dealt over all
    tasks by their hashes, the strings are compared by the same search.
+
+Every block sends a row to every range of anchors, so there are few, large ranges.
+What must be compared in one is searched in small parts, whose arrays stay in the
+processor's cache.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from pyspark.sql import functions as F
 
 from usagelake.llm.packed import blocks_of, documents_of, expand, range_cuts, squeeze
 from usagelake.llm.staging import stage
-from usagelake.llm.textbytes import SLICE_BYTES, Texts, covered, mix, row_of, slices, sums_by_row
+from usagelake.llm.textbytes import Texts, covered, mix, row_of, slices, sums_by_row
 from usagelake.sources.tables import read_table
 
 LENGTH = 50
@@ -40,6 +44,12 @@ REACH = LENGTH - ANCHOR
 SIDE = REACH // 2
 NAME_BITS = 40
 
+#: Bytes of text hashed at once.
+SLICE_BYTES = 1 << 18
+
+#: Texts searched together, apart from those of one anchor, which always are.
+PART_TEXTS = 500
+
 #: If more surroundings of one anchor must be compared, they are cut into strings and dealt out.
 MOST_TOGETHER = 1000
 
@@ -52,6 +62,17 @@ def _ids(docs: pa.Table | pa.RecordBatch) -> np.ndarray:
     return docs.column("doc_id").fill_null(2**63 - 1).to_numpy()
 
 
+def order_of(names: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """The stable order by names, then by the other keys. Only rows that share
+    their name need the slower sort by several keys."""
+    order = np.argsort(names)
+    same = names[order[1:]] == names[order[:-1]]
+    at = np.flatnonzero(np.append(same, False) | np.append(False, same)) if len(names) else order
+    rows = np.sort(order[at])
+    order[at] = rows[np.lexsort((*(x[rows] for x in reversed(others)), names[rows]))]
+    return order
+
+
 def window_anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all strings of 50 bytes, the place of each one's anchor, and
     the hashes of the anchors by place."""
@@ -65,7 +86,8 @@ def window_anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     width = 1
     while width <= REACH:
         step = min(width, REACH + 1 - width)
-        least[:-step or None] = np.minimum(least[:-step or None], least[step:]) if n > step else least[:-step or None]
+        if n > step:
+            least[:-step] = np.minimum(least[:-step], least[step:])
         width += step
     starts = np.flatnonzero(left >= LENGTH)
     return starts, (least[starts] & _PLACE).astype(np.int64), names
@@ -100,7 +122,7 @@ def _side_bytes(texts: Texts, starts: np.ndarray, long_enough: np.ndarray) -> np
 
 def entries_of(docs: pa.Table, range_bits: int, wanted: np.ndarray | None = None) -> tuple[Entries, list[Windows]]:
     """All entries of a block and the strings that belong to them. ``wanted``
-    marks the entries whose surrounding text is needed."""
+    marks the entries whose surrounding text is needed, in place of the sides."""
     found, windows, total = [], [], 0
     unused = np.uint64(64 - NAME_BITS - range_bits)
     for part in slices(docs.sort_by("doc_id").combine_chunks().to_batches(), "text", SLICE_BYTES):
@@ -113,14 +135,17 @@ def entries_of(docs: pa.Table, range_bits: int, wanted: np.ndarray | None = None
         low, anchors = starts[runs], places[runs]
         high = low + counts - 1 + LENGTH
         around = texts.hashes(low, high)
-        before = _side_bytes(texts, anchors - SIDE, anchors - low >= SIDE)
-        behind = _side_bytes(texts, anchors + ANCHOR, high - anchors - ANCHOR >= SIDE)
+        if wanted is None:
+            before = _side_bytes(texts, anchors - SIDE, anchors - low >= SIDE)
+            behind = _side_bytes(texts, anchors + ANCHOR, high - anchors - ANCHOR >= SIDE)
+        else:
+            before = behind = np.zeros(len(runs), np.uint8)
         spread = mix(names[anchors]) >> unused << unused  # anchors have small hashes, which would crowd the first ranges
         found.append((spread, around, before.astype(np.uint16) << 8 | behind, _ids(part)[row_of(texts.ends)[low]], low, high, np.full(len(runs), len(windows))))
         windows.append(Windows(part, texts.data, texts.ends, low, counts, np.arange(total, total + len(runs))))
         total += len(runs)
     names, around, sides, ids, low, high, part = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((around, names))  # stable: smaller ids stay in front, NULL last
+    order = order_of(names, around)  # stable: smaller ids stay in front, NULL last
     new = np.ones(total, bool)
     new[1:] = (names[order[1:]] != names[order[:-1]]) | (around[order[1:]] != around[order[:-1]])
     place = np.empty(total, np.int64)
@@ -224,18 +249,6 @@ def earlier_windows(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
     return bits
 
 
-def earlier_strings(strings: list[bytes], ids: np.ndarray) -> np.ndarray:
-    """The same for texts of exactly 50 bytes. They are compared in parts of
-    about 500, dealt by their hashes, so that memory does not grow with them."""
-    texts = Texts(pa.array(strings, pa.binary()))
-    part = texts.hashes(texts.ends[:-1], texts.ends[1:]) % np.uint64(len(strings) // 500 + 1)
-    order = np.argsort(part, kind="stable")
-    bits = np.zeros(len(strings), np.uint64)
-    for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        bits[at] = earlier_windows([strings[i] for i in at.tolist()], ids[at])
-    return bits
-
-
 def smallest_ids(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different names, sorted; the smallest id of each; and which of them
     each given name is."""
@@ -259,6 +272,35 @@ def strings_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def with_repeated_strings(texts: list[bytes]) -> np.ndarray:
+    """Which texts have a 50-byte string whose hash occurs more than once."""
+    hashes, owner, _ = strings_of(texts)
+    order = np.argsort(hashes)
+    again = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    found = np.zeros(len(texts), bool)
+    found[owner[order[again]]] = found[owner[order[again + 1]]] = True
+    return found
+
+
+def earlier_in_parts(texts: list[bytes], ids: np.ndarray, dealt: np.ndarray) -> np.ndarray:
+    """The same, where only texts dealt the same number can have a string in
+    common. Those without a string whose hash occurs again are not searched."""
+    likely = np.flatnonzero(with_repeated_strings(texts))
+    order = likely[np.argsort(dealt[likely], kind="stable")]
+    first = np.flatnonzero(np.diff(dealt[order], prepend=-1))
+    bits = np.zeros(len(texts), np.uint64)
+    for at in np.split(order, first[1:][np.diff(first // PART_TEXTS) > 0]):
+        if len(at):
+            bits[at] = earlier_windows([texts[i] for i in at.tolist()], ids[at])
+    return bits
+
+
+def bits_of_ranges(n_blocks: int) -> int:
+    """Binary logarithm of the number of ranges. Every block sends a row to
+    every range, so beyond 64 there are at most half as many as blocks."""
+    return min(max(n_blocks.bit_length() - 2, 6), 20)
+
+
 def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a
     document with a smaller id.
@@ -270,7 +312,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     blocks, n_blocks = blocks_of(docs)
-    range_bits = min(n_blocks.bit_length() + 1, 20)
+    range_bits = bits_of_ranges(n_blocks)
     ranges = np.arange(1 << range_bits)
 
     def rows(block: pa.Table, cuts: np.ndarray, extra: dict[str, pa.Array], first_range: int = 0) -> pa.Table:
@@ -291,7 +333,8 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     def send_texts(block: pa.Table, texts: list[bytes], names: np.ndarray, ids: np.ndarray, first_range: int = 0) -> pa.Table:
         cuts = range_cuts(names, range_bits)
         joined = pa.array([b"".join(texts[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-        return rows(block, cuts, {"texts": joined, "sizes": pieces(np.array([len(t) for t in texts], np.uint8), cuts), "ids": pieces(ids, cuts)}, first_range)
+        dealt = (names << np.uint64(range_bits) >> np.uint64(48)).astype(np.uint16)
+        return rows(block, cuts, {"texts": joined, "sizes": pieces(np.array([len(t) for t in texts], np.uint8), cuts), "dealt": pieces(dealt, cuts), "ids": pieces(ids, cuts)}, first_range)
 
     def judge_anchors(sent: pa.Table) -> pa.Table:
         """Per entry: 1 if an earlier document has the same surroundings, 2 if
@@ -302,7 +345,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         around = np.concatenate([expand(x, np.uint64) for x in sent.column("around").to_pylist()])
         sides = np.concatenate([expand(x, np.uint16) for x in sent.column("sides").to_pylist()])
         ids = np.concatenate([expand(x, np.int64) for x in sent.column("ids").to_pylist()])
-        order = np.lexsort((ids, around, names))
+        order = order_of(names, around, ids)
         new = np.ones(len(order), bool)
         new[1:] = (names[order[1:]] != names[order[:-1]]) | (around[order[1:]] != around[order[:-1]])
         earlier = ids[order] > ids[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
@@ -342,11 +385,12 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
             texts += [data[a:b] for a, b in zip([0, *ends], ends)]
             counts.append(len(ends))
         ids = np.concatenate([expand(x, np.int64) for x in sent.column("ids").to_pylist()])
-        bits = (earlier_windows if sent.column("range")[0].as_py() < len(ranges) else earlier_strings)(texts, ids)
+        dealt = np.concatenate([expand(x, np.uint16) for x in sent.column("dealt").to_pylist()]).astype(np.int64)
+        bits = earlier_in_parts(texts, ids, dealt)
         return pa.table({"block": sent.column("block"), "range": sent.column("range"),
                          "bits": pa.array([squeeze(x) for x in np.split(bits, np.cumsum(counts)[:-1])], pa.binary())})
 
-    compared = stage(blocks.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(send_surroundings, "range int, block bigint, texts binary, sizes binary, ids binary")
+    compared = stage(blocks.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(send_surroundings, "range int, block bigint, texts binary, sizes binary, dealt binary, ids binary")
                      .groupBy("range").applyInArrow(judge_surroundings, "block bigint, range int, bits binary"), "surroundings")
 
     def remove(block: pa.Table, judged: pa.Table) -> pa.Table:
