@@ -83,7 +83,8 @@ def start_fact_load(messages: DataFrame, root: str, checkpoint: str, available_n
     writer = decode_messages(messages).writeStream.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, batch_id: load_events(batch, root, batch_id, wanted)).start()
+    options = {} if wanted is None else {"wanted": wanted}
+    return writer.foreachBatch(lambda batch, batch_id: load_events(batch, root, batch_id, **options)).start()
 
 
 def read_event_fact(spark: SparkSession, root: str) -> DataFrame:
