@@ -144,6 +144,33 @@ def test_alert_context_at_the_edges(spark, tmp_path):
     assert got == [(None, None, None), (1, 1.0, first), (0, 0.0, second), (0, 0.0, None)]
 
 
+def test_alert_context_around_midnight(spark, tmp_path):
+    # Made-up records and alerts: copies, equal times, exactly 24 hours, the turn of a day, and before 1970.
+    folder = _stored(spark, tmp_path, [
+        ("X", "A", "2026-03-01 00:00:00", 1.0), ("X", "A", "2026-03-01 00:00:00", 1.0), (None, "A", "2026-03-01 23:59:59", 2.0),
+        (None, "A", "2026-03-01 23:59:59", 4.0), (None, "A", "2026-03-02 00:00:00", 8.0), (None, "", "2026-03-01 12:00:00", 16.0),
+        (None, None, "2026-03-01 12:00:00", 32.0), (None, "A", "1969-12-30 12:00:00", 64.0)])
+    alerts = [("A", "2026-03-02 00:00:00"), ("A", "2026-03-02 00:00:00"), ("A", "2026-03-02 00:00:01"), ("A", "2026-03-02 23:59:59"),
+              ("A", "2026-03-03 00:00:00"), ("A", "2026-03-03 00:00:01"), ("", "2026-03-02 12:00:00"), ("B", "2026-03-02 12:00:00"),
+              ("A", "1969-12-31 12:00:00"), ("A", "2026-03-01 00:00:00")]
+    events = [(0, i, dt.datetime(2026, 3, 1), f'{{"user_id":"{u}","event_time":"{t}","usage_mb":500}}'.encode()) for i, (u, t) in enumerate(alerts)]
+    spark.createDataFrame(events, schemas.USAGE_MESSAGES).write.parquet(f"{folder}/usage_messages.parquet")
+    spark.createDataFrame([], schemas.SUBSCRIBERS).write.parquet(f"{folder}/subscribers.parquet")
+    got = [tuple(r)[-3:] for r in R.alert_context(spark, folder).orderBy("msg_offset").collect()]
+    evening, midnight, noon = dt.datetime(2026, 3, 1, 23, 59, 59), dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 1, 12)
+    first = dt.datetime(1969, 12, 30, 12)
+    assert got == [(3, 7.0, evening), (3, 7.0, evening), (3, 14.0, midnight), (3, 14.0, midnight), (1, 8.0, midnight),
+                   (0, 0.0, midnight), (1, 16.0, noon), (0, 0.0, None), (1, 64.0, first), (0, 0.0, first)]
+
+
+def test_totals_are_sent_to_one_day_only(spark):
+    # Made-up totals of one user, far more than the times asked for.
+    at = F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz").alias("at")
+    moments = spark.range(100).select(F.lit("A").alias("user_id"), at, F.lit(1).alias("n"), F.lit(1).alias("mb"))
+    times = spark.range(50, 53).select(F.lit("A").alias("user_id"), at)
+    assert R.days_in_order(times, moments).groupBy("back").count().orderBy("back").collect() == [(None, 100), (0, 3), (1, 3)]
+
+
 def test_segments_are_near_their_centres(spark, sf_medium):
     found = R.subscriber_segments(spark, sf_medium).collect()
     assert sorted(found) == sorted(R.subscriber_segments(spark, sf_medium).collect())
