@@ -278,7 +278,9 @@ def prefix_tree(conversations: DataFrame, range_turns: int = RANGE_TURNS, keys:
     when each node is read once) and ``ends_sha256``, a checksum of the ids of
     conversations that end there. Without conversations there are no nodes.
     """
-    sequences = stage(turn_sequences(conversations.filter("conv_id is not null"), keys), "turn-sequences")
+    # Stored first: they are read several times, and gathering them from single turns shuffles all texts.
+    own = stage(conversations.select("conv_id", "turns").filter("conv_id is not null"), "conversations")
+    sequences = stage(turn_sequences(own, keys), "turn-sequences")
     distinct = stage(_distinct_sequences(sequences), "distinct-sequences")
     turns = distinct.agg(F.sum(F.size("ids") + 1)).first()[0] or 0
     ranged = stage(distinct.repartitionByRange(turns // range_turns + 1, "ids").withColumn("range", F.spark_partition_id()), "sequence-ranges")
