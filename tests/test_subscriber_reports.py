@@ -80,6 +80,11 @@ def test_spikes_count_missing_days_as_zero(spark, tmp_path):
     assert got == ("A", dt.date(2026, 3, 8), 150.0, 30.0)
 
 
+def test_spikes_sort_the_days_once(spark, sf_small):
+    plan = R.usage_spikes(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [user_id") == 1
+
+
 @BOTH
 def test_profile_matches_plain_loops(spark, request, which):
     data_dir = request.getfixturevalue(which)
